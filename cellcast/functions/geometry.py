@@ -13,7 +13,7 @@ Python.  Callers name x and y explicitly; nothing swaps axes implicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Web Mercator (EPSG:3857) sphere radius in metres.
@@ -105,16 +105,19 @@ def ring_count(parts) -> Column:
 
 # --- WKT ---------------------------------------------------------------------
 
-def parse_wkt(wkt) -> Column:
-    """Parse POLYGON / MULTIPOLYGON text.
+def parse_wkt(df: DataFrame, wkt: str, prefix: str = "_wkt") -> DataFrame:
+    """Parse POLYGON / MULTIPOLYGON text in column ``wkt``.
 
-    Returns ``STRUCT<parts, valid BOOLEAN, reason STRING>``.  A record is
-    valid when it parses, is not empty, every vertex is two finite numbers and
-    every ring has at least four vertices with the last equal to the first.
-    ``reason`` names the first rule broken (null, empty, unparsable,
-    short_ring, unclosed).  Self-crossing rings are valid.
+    Adds ``{prefix}_parts`` (null unless valid) and ``{prefix}_reason``: null
+    for a valid record, else the first rule broken (null, empty, unparsable,
+    short_ring, unclosed).  A record is valid when it parses, is not empty,
+    every vertex is two finite numbers and every ring has at least four
+    vertices with the last equal to the first.  Self-crossing rings are valid.
+
+    The steps are separate projections, so each nested array is built once
+    and then only read.
     """
-    raw = _col(wkt)
+    raw = F.col(wkt)
     s = F.regexp_replace(raw, r"^\s+|\s+$", "")
     u = F.upper(s)
     is_poly = u.rlike(r"(?s)^POLYGON\s*\(\s*\(.*\)\s*\)$")
@@ -123,31 +126,35 @@ def parse_wkt(wkt) -> Column:
     inner = F.regexp_extract(s, r"(?s)^[A-Za-z]+\s*\((.*)\)$", 1)
     part_texts = (F.when(is_poly, F.array(inner))
                   .when(is_multi, F.split(inner, r"\)\s*\)\s*,\s*\(\s*\(")))
-    vertex_texts = F.transform(part_texts, lambda p: F.transform(
-        F.split(F.regexp_replace(p, r"^[\s(]+|[\s)]+$", ""), r"\)\s*,\s*\("),
-        lambda r: F.split(F.regexp_replace(r, r"^\s+|\s+$", ""), r"\s*,\s*")))
-    vertices_ok = F.forall(F.flatten(vertex_texts), lambda ring: F.forall(
-        ring, lambda v: v.rlike(WKT_VERTEX_RE)))
+    shape = (F.when(raw.isNull(), F.lit("null")).when(is_empty, F.lit("empty"))
+             .when(~(is_poly | is_multi), F.lit("unparsable")))
+    step1 = df.withColumn(f"{prefix}_reason", shape).withColumn(f"{prefix}_texts", F.transform(
+        part_texts, lambda p: F.transform(
+            F.split(F.regexp_replace(p, r"^[\s(]+|[\s)]+$", ""), r"\)\s*,\s*\("),
+            lambda r: F.split(F.regexp_replace(r, r"^\s+|\s+$", ""), r"\s*,\s*"))))
+    texts = F.col(f"{prefix}_texts")
+    vertices_ok = F.forall(F.flatten(texts), lambda ring: F.forall(ring, lambda v: v.rlike(WKT_VERTEX_RE)))
 
     def to_point(v):
         toks = F.split(v, r"\s+")
         return F.struct(F.get(toks, 0).try_cast("double").alias("x"),
                         F.get(toks, 1).try_cast("double").alias("y"))
 
-    parts = F.transform(vertex_texts, lambda p: F.transform(p, lambda r: F.transform(r, to_point)))
-    finite_ok = F.forall(F.flatten(F.flatten(parts)),
-                         lambda v: is_finite(v["x"]) & is_finite(v["y"]))
+    step2 = step1.withColumn(f"{prefix}_ok", vertices_ok).withColumn(
+        f"{prefix}_parts", F.transform(texts, lambda p: F.transform(p, lambda r: F.transform(r, to_point))))
+    parts = F.col(f"{prefix}_parts")
     rings = F.flatten(parts)
+    finite_ok = F.forall(F.flatten(rings), lambda v: is_finite(v["x"]) & is_finite(v["y"]))
     long_ok = F.forall(rings, lambda r: F.size(r) >= 4)
     closed_ok = F.forall(rings, lambda r: F.element_at(r, 1) == F.element_at(r, -1))
-    reason = (F.when(raw.isNull(), F.lit("null"))
-              .when(is_empty, F.lit("empty"))
-              .when(~(is_poly | is_multi), F.lit("unparsable"))
-              .when(~F.coalesce(vertices_ok & finite_ok, F.lit(False)), F.lit("unparsable"))
+    reason_col = F.col(f"{prefix}_reason")
+    reason = (F.when(reason_col.isNotNull(), reason_col)
+              .when(~F.coalesce(F.col(f"{prefix}_ok") & finite_ok, F.lit(False)), F.lit("unparsable"))
               .when(~long_ok, F.lit("short_ring"))
               .when(~closed_ok, F.lit("unclosed")))
-    valid = reason.isNull()
-    return F.struct(F.when(valid, parts).alias("parts"), valid.alias("valid"), reason.alias("reason"))
+    step3 = step2.withColumn(f"{prefix}_reason", reason)
+    return (step3.withColumn(f"{prefix}_parts", F.when(F.col(f"{prefix}_reason").isNull(), parts))
+            .drop(f"{prefix}_texts", f"{prefix}_ok"))
 
 
 def _num_text(c: Column) -> Column:

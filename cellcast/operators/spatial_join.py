@@ -127,7 +127,8 @@ def polygon_bands(shapes: DataFrame, key: str, parts: str = "parts", band: float
         _tile_index(F.least("y1", "y2"), h), _tile_index(F.greatest("y1", "y2"), h))))
     bands = e.groupBy("_key", "_part", "_band", "_bx0", "_bx1", "_by0", "_by1").agg(
         F.collect_list(F.struct("_ring", "x1", "y1", "x2", "y2")).alias("_edges"))
-    return bands, h
+    # Built once and read twice (size check, join): cut the lineage.
+    return bands.checkpoint(eager=True), h
 
 
 def _on_edge(e, px: Column, py: Column) -> Column:

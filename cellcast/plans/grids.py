@@ -17,6 +17,7 @@ from cellcast.operators.sizing import bounded
 from cellcast.operators.spatial_join import group_points, polygon_join, rect_join, rect_tile
 from cellcast.operators.typing import type_incidents, type_positions
 from cellcast.plans import inputs
+from cellcast.plans import reference_sql as R
 from cellcast.session import join_path, new_run_dir
 from cellcast.sources.csv import read_csv, write_csv
 from cellcast.sources.tables import read_table
@@ -316,3 +317,175 @@ def daily_counts_in_derived_grid(spark: SparkSession, folder: str, nx: int = GRI
     return inside.groupBy(local_date("createddatetime").alias("createddatetime")).agg(
         F.count(F.lit(1)).cast("double").alias("count")).select("count", "createddatetime").where(
         F.col("createddatetime").isNotNull())
+
+
+# --- Reference SQL (DuckDB) stating each result; the tests compare the jobs with it.
+
+def _equal_edges(ext: str, lo: str, hi: str, name: str, n: int = GRID_SIDE) -> str:
+    return (f"{name} AS (SELECT i, {R.grid_edge(lo, hi, 'i', n)} AS lo, {R.grid_edge(lo, hi, 'i + 1', n)} AS hi "
+            f"FROM {ext}, range({n}) AS t(i))")
+
+
+INCIDENT_CSV_LOAD_SQL = f"WITH {R.TYPED_INCIDENTS} SELECT * FROM typed"
+
+RAW_POSITION_LOAD_SQL = f"WITH {R.TYPED_POSITIONS} SELECT * FROM pos"
+
+INCIDENT_CELL_TAGGING_SQL = f"""
+WITH {R.TYPED_INCIDENTS}, {R.CELLS}
+SELECT c.cell_id, c.min_x, c.max_x, c.min_y, c.max_y, t.id, t.latitude, t.longitude, t.addresstext, t.createddatetime
+FROM typed t JOIN cells c ON c.min_x < t.latitude AND t.latitude < c.max_x AND c.min_y < t.longitude AND t.longitude < c.max_y
+"""
+
+DAILY_JOINED_COUNTS_SQL = f"""
+WITH {R.TYPED_INCIDENTS}, {R.CELLS}
+SELECT CAST(count(*) AS DOUBLE) AS count, {R.local_date('t.createddatetime')} AS createddatetime
+FROM typed t JOIN cells c ON c.min_x < t.latitude AND t.latitude < c.max_x AND c.min_y < t.longitude AND t.longitude < c.max_y
+WHERE t.createddatetime IS NOT NULL GROUP BY 2
+"""
+
+GRID_CELL_RECTANGLES_SQL = f"""
+WITH {R.CELLS}
+SELECT cell_id, [{{'x': min_x, 'y': min_y}}, {{'x': max_x, 'y': min_y}}, {{'x': max_x, 'y': max_y}},
+                 {{'x': min_x, 'y': max_y}}, {{'x': min_x, 'y': min_y}}] AS ring, min_x, max_x, min_y, max_y
+FROM cells
+"""
+
+CELL_RINGS_FROM_CORNERS_SQL = f"""
+WITH {R.CELLS}
+SELECT cell_id, [{{'x': min_x, 'y': min_y}}, {{'x': max_x, 'y': min_y}}, {{'x': min_x, 'y': max_y}},
+                 {{'x': max_x, 'y': max_y}}, {{'x': min_x, 'y': min_y}}] AS ring,
+       (max_x > min_x AND max_y > min_y) AS self_crossing
+FROM cells
+"""
+
+CELL_JOIN_WITHIN_SQL = f"""
+WITH {R.CELLS}, {R.POINTS}
+SELECT c.cell_id, p.id, p.latitude, p.longitude FROM pts p JOIN cells c
+  ON c.min_x < p.latitude AND p.latitude < c.max_x AND c.min_y < p.longitude AND p.longitude < c.max_y
+"""
+
+CELL_JOIN_INTERSECTS_SQL = f"""
+WITH {R.CELLS}, {R.POINTS}
+SELECT c.cell_id, p.id, p.latitude, p.longitude FROM pts p JOIN cells c
+  ON c.min_x <= p.latitude AND p.latitude <= c.max_x AND c.min_y <= p.longitude AND p.longitude <= c.max_y
+"""
+
+_CELL_PAIRS_ALL_ROWS = f"""
+WITH {R.CELLS},
+pairs AS (SELECT c.cell_id, {{'x': g.latitude, 'y': g.longitude, 'id': g.id}} AS pt
+  FROM card_coordinates g JOIN cells c
+    ON c.min_x <= g.latitude AND g.latitude <= c.max_x AND c.min_y <= g.longitude AND g.longitude <= c.max_y
+  WHERE isfinite(g.latitude) AND isfinite(g.longitude))"""
+
+CELL_POINT_SETS_SQL = _CELL_PAIRS_ALL_ROWS + """
+SELECT cell_id, list_sort(list(DISTINCT pt)) AS points, CAST(count(DISTINCT pt) AS BIGINT) AS n_points
+FROM pairs GROUP BY cell_id
+"""
+
+CELL_POINT_LISTS_SQL = _CELL_PAIRS_ALL_ROWS + """
+SELECT cell_id, list_sort(list(pt)) AS points, CAST(count(*) AS BIGINT) AS n_points FROM pairs GROUP BY cell_id
+"""
+
+CELL_INCIDENT_COUNTS_SQL = f"""
+WITH {R.CELLS}, {R.POINTS}
+SELECT c.cell_id, count(DISTINCT p.id) AS n_cards FROM pts p JOIN cells c
+  ON c.min_x < p.latitude AND p.latitude < c.max_x AND c.min_y < p.longitude AND p.longitude < c.max_y
+WHERE p.id IN (SELECT id FROM call_cards) GROUP BY c.cell_id
+"""
+
+CELL_VICTIM_COUNTS_SQL = f"""
+WITH {R.CELLS}, {R.POINTS},
+v AS (SELECT cardid, count(*) AS n FROM card_victims GROUP BY cardid)
+SELECT c.cell_id, count(DISTINCT p.id) AS n_cards, CAST(sum(v.n) AS BIGINT) AS n_victims
+FROM pts p JOIN v ON v.cardid = p.id JOIN cells c
+  ON c.min_x < p.latitude AND p.latitude < c.max_x AND c.min_y < p.longitude AND p.longitude < c.max_y
+WHERE p.id IN (SELECT id FROM call_cards) GROUP BY c.cell_id
+"""
+
+LAYER_EXTENT_SQL = """
+SELECT min(latitude) AS min_x, max(latitude) AS max_x, min(longitude) AS min_y, max(longitude) AS max_y,
+       count(*) AS n_points
+FROM card_coordinates WHERE isfinite(latitude) AND isfinite(longitude)
+"""
+
+CITY_POINT_EXTENT_SQL = """
+SELECT min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y, count(*) AS n_points
+FROM city_points WHERE isfinite(x) AND isfinite(y)
+"""
+
+LAYER_ROW_COUNTS_SQL = f"""
+WITH {R.CELLS}, {R.POINTS}
+SELECT 'call_cards' AS layer, count(*) AS n_rows FROM call_cards
+UNION ALL SELECT 'card_coordinates', count(*) FROM card_coordinates
+UNION ALL SELECT 'planning_grid', count(*) FROM planning_grid
+UNION ALL SELECT 'district_shapes', count(*) FROM district_shapes
+UNION ALL SELECT 'city_points', count(*) FROM city_points
+UNION ALL SELECT 'incident_export', count(*) FROM incident_export
+UNION ALL SELECT 'cell_join_within', count(*) FROM pts p JOIN cells c
+  ON c.min_x < p.latitude AND p.latitude < c.max_x AND c.min_y < p.longitude AND p.longitude < c.max_y
+"""
+
+_CITY_EXTENT = "ext AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM city_points)"
+
+EQUAL_GRID_CELLS_SQL = f"""
+WITH {_CITY_EXTENT}, {_equal_edges('ext', 'x0', 'x1', 'xs')}, {_equal_edges('ext', 'y0', 'y1', 'ys')}
+SELECT CAST(xs.i * {GRID_SIDE} + ys.i AS BIGINT) AS cell_id, CAST(xs.i AS INT) AS ix, CAST(ys.i AS INT) AS iy,
+       xs.lo AS min_x, xs.hi AS max_x, ys.lo AS min_y, ys.hi AS max_y
+FROM xs, ys
+"""
+
+POINT_CELL_ASSIGNMENT_SQL = f"""
+WITH {_CITY_EXTENT}, {_equal_edges('ext', 'x0', 'x1', 'xs')}, {_equal_edges('ext', 'y0', 'y1', 'ys')}
+SELECT p.point_id, CAST(xs.i * {GRID_SIDE} + ys.i AS BIGINT) AS cell_id, CAST(xs.i AS INT) AS ix, CAST(ys.i AS INT) AS iy
+FROM city_points p
+JOIN xs ON p.x >= xs.lo AND (p.x < xs.hi OR (xs.i = {GRID_SIDE - 1} AND p.x <= xs.hi))
+JOIN ys ON p.y >= ys.lo AND (p.y < ys.hi OR (ys.i = {GRID_SIDE - 1} AND p.y <= ys.hi))
+"""
+
+_POSITION_GRID = f"""
+WITH {R.TYPED_POSITIONS},
+ext AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM pos),
+{_equal_edges('ext', 'x0', 'x1', 'xs')}, {_equal_edges('ext', 'y0', 'y1', 'ys')},
+grid AS (SELECT CAST(xs.i * {GRID_SIDE} + ys.i AS BIGINT) AS cell_id,
+                xs.lo AS min_x, xs.hi AS max_x, ys.lo AS min_y, ys.hi AS max_y FROM xs, ys)"""
+
+GRID_OCCUPANCY_SQL = _POSITION_GRID + """
+SELECT g.cell_id, g.min_x, g.max_x, g.min_y, g.max_y, count(*) AS n_positions
+FROM pos p JOIN grid g ON g.min_x <= p.x AND p.x <= g.max_x AND g.min_y <= p.y AND p.y <= g.max_y
+GROUP BY ALL
+"""
+
+GRID_CSV_EXPORT_SQL = _POSITION_GRID + """
+SELECT min_x AS "minX", max_x AS "maxX", min_y AS "minY", max_y AS "maxY" FROM grid
+"""
+
+# Even-odd crossings of a ray towards +x, half-open in y, and an exact on-edge test.
+_BOWTIE_EDGES = """
+edges AS (
+  SELECT cell_id, min_x, max_x, min_y, max_y, e.* FROM grid, (VALUES (0), (1), (2), (3)) AS k(k),
+  LATERAL (SELECT CASE k WHEN 0 THEN min_x WHEN 1 THEN max_x WHEN 2 THEN min_x ELSE max_x END AS x1,
+                  CASE k WHEN 0 THEN min_y WHEN 1 THEN min_y WHEN 2 THEN max_y ELSE max_y END AS y1,
+                  CASE k WHEN 0 THEN max_x WHEN 1 THEN min_x WHEN 2 THEN max_x ELSE min_x END AS x2,
+                  CASE k WHEN 0 THEN min_y WHEN 1 THEN max_y WHEN 2 THEN max_y ELSE min_y END AS y2) AS e)"""
+
+BOWTIE_CELL_JOIN_SQL = _POSITION_GRID + "," + _BOWTIE_EDGES + """
+SELECT e.cell_id, p.call_id, p.x, p.y
+FROM pos p JOIN edges e ON e.min_x <= p.x AND p.x <= e.max_x AND e.min_y <= p.y AND p.y <= e.max_y
+GROUP BY e.cell_id, p.call_id, p.x, p.y
+HAVING bool_or((x2 - x1) * (p.y - y1) - (y2 - y1) * (p.x - x1) = 0
+               AND least(x1, x2) <= p.x AND p.x <= greatest(x1, x2)
+               AND least(y1, y2) <= p.y AND p.y <= greatest(y1, y2))
+    OR sum(CASE WHEN (y1 > p.y) <> (y2 > p.y)
+                 AND p.x < x1 + (p.y - y1) * (x2 - x1) / (y2 - y1) THEN 1 ELSE 0 END) % 2 = 1
+"""
+
+DAILY_COUNTS_IN_DERIVED_GRID_SQL = f"""
+WITH {R.CURRENT_CARDS},
+rows AS (SELECT g.latitude AS x, g.longitude AS y, c.createddatetime FROM card_coordinates g JOIN cur c ON g.id = c.id
+         WHERE isfinite(g.latitude) AND isfinite(g.longitude)),
+ext AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM rows),
+{_equal_edges('ext', 'x0', 'x1', 'xs')}, {_equal_edges('ext', 'y0', 'y1', 'ys')}
+SELECT CAST(count(*) AS DOUBLE) AS count, {R.local_date('r.createddatetime')} AS createddatetime
+FROM rows r JOIN xs ON xs.lo < r.x AND r.x < xs.hi JOIN ys ON ys.lo < r.y AND r.y < ys.hi
+GROUP BY 2
+"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite, point
 from cellcast.functions.timecols import hour_floor, local_date, period
-from cellcast.operators.cards import (DEFAULT_CUTOFF, DEFAULT_EXCLUDED_IDS, attach_cards, exclude_ids, in_city,
+from cellcast.operators.cards import (CITY_NAME, DEFAULT_CUTOFF, DEFAULT_EXCLUDED_IDS, attach_cards, exclude_ids, in_city,
                                       modified_after, with_victims)
 from cellcast.operators.series import count_by_period
 from cellcast.plans import inputs
+from cellcast.plans import reference_sql as R
 from cellcast.sources.ranges import read_in_ranges
 from cellcast.sources.tables import read_table
 
@@ -135,3 +136,95 @@ def incident_time_buckets(spark: SparkSession, folder: str) -> DataFrame:
     cur = inputs.current(spark, folder)
     return cur.select("id", period("createddatetime", "hour").alias("created_hour"),
                       period("createddatetime", "day").alias("created_day"))
+
+
+# --- Reference SQL (DuckDB) stating each result; the tests compare the jobs with it.
+
+_EXCLUDED = ", ".join(str(i) for i in DEFAULT_EXCLUDED_IDS)
+_CUTOFF = "TIMESTAMPTZ '2017-07-23 21:00:00+00'"
+
+HOURLY_INCIDENT_EXTRACT_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT DISTINCT g.latitude, g.longitude, g.id, c.addresstext, {R.hour_floor('c.modifieddatetime')} AS createddatetime
+FROM card_coordinates g JOIN cur c ON g.id = c.id
+WHERE c.modifieddatetime IS NOT NULL AND c.modifieddatetime > {_CUTOFF} AND g.id NOT IN ({_EXCLUDED})
+"""
+
+VICTIM_DAILY_EXTRACT_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT DISTINCT g.latitude, g.longitude, g.id, c.addresstext, {R.local_date('c.modifieddatetime')} AS createddatetime
+FROM card_coordinates g JOIN cur c ON g.id = c.id
+WHERE c.modifieddatetime IS NOT NULL AND c.modifieddatetime > {_CUTOFF} AND g.id NOT IN ({_EXCLUDED})
+  AND c.id IN (SELECT cardid FROM card_victims)
+"""
+
+CARD_LOCATION_EXTRACT_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT c.id, g.id AS gps_id, c.createddatetime, c.addresstext, c.applicantlocation, g.longitude, g.latitude
+FROM card_coordinates g LEFT JOIN cur c ON g.id = c.id
+"""
+
+GPS_CARD_INNER_JOIN_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT g.id, g.latitude, g.longitude, c.addresstext, c.createddatetime, c.modifieddatetime
+FROM card_coordinates g JOIN cur c ON g.id = c.id
+"""
+
+INCIDENT_SAMPLE_EXTRACT_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT c.id, g.id AS gps_id, c.addresstext, g.longitude, g.latitude,
+       {R.hour_floor('c.createddatetime')} AS createddatetime
+FROM card_coordinates g LEFT JOIN cur c ON g.id = c.id
+ORDER BY g.id LIMIT {SAMPLE_ROWS}
+"""
+
+OFFENDER_CARD_EXTRACT_SQL = "SELECT offender_id, cardid, status FROM card_offenders"
+
+CARD_SOURCE_EXTRACT_SQL = """
+SELECT id, addresscode, addresstext, applicantlocation, datetime, createddatetime, modifieddatetime FROM call_cards
+"""
+
+VICTIM_CARDS_IN_CITY_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT id, addresscode, addresstext, {R.local_date('datetime')} AS day
+FROM cur WHERE contains(addresstext, '{CITY_NAME}') AND id IN (SELECT cardid FROM card_victims)
+ORDER BY id
+"""
+
+VICTIM_CARD_SEMI_JOIN_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT * FROM cur WHERE id IN (SELECT cardid FROM card_victims)
+"""
+
+CITY_ADDRESS_FILTER_SQL = f"SELECT * FROM call_cards WHERE contains(addresstext, '{CITY_NAME}')"
+
+MODIFIED_SINCE_FILTER_SQL = f"SELECT * FROM call_cards WHERE modifieddatetime > {_CUTOFF}"
+
+EXCLUDED_ID_FILTER_SQL = f"SELECT * FROM card_coordinates WHERE id NOT IN ({_EXCLUDED})"
+
+POINT_LAYER_BUILD_SQL = """
+SELECT id, {'x': latitude, 'y': longitude} AS pt FROM card_coordinates
+WHERE isfinite(latitude) AND isfinite(longitude)
+"""
+
+VICTIM_DAILY_COUNTS_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT CAST(count(*) AS DOUBLE) AS count, {R.local_date('datetime')} AS datetime
+FROM cur WHERE contains(addresstext, '{CITY_NAME}') AND id IN (SELECT cardid FROM card_victims)
+GROUP BY 2
+"""
+
+DAILY_INCIDENT_COUNTS_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT CAST(count(*) AS DOUBLE) AS count, {R.local_date('datetime')} AS datetime FROM cur GROUP BY 2
+"""
+
+HOURLY_INCIDENT_COUNTS_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT {R.hour_floor('datetime')} AS hour, count(*) AS n_cards FROM cur GROUP BY 1
+"""
+
+INCIDENT_TIME_BUCKETS_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT id, {R.hour_floor('createddatetime')} AS created_hour, {R.local_date('createddatetime')} AS created_day FROM cur
+"""
