@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite
+from cellcast.operators.state_table import latest_per_key
 
 CARD_COLUMNS = ["id", "addresscode", "addresstext", "applicantlocation",
                 "datetime", "createddatetime", "modifieddatetime"]
@@ -33,9 +34,7 @@ def current_cards(cards: DataFrame, key: str = "id", version: str = "modifieddat
     shuffle on the id and a sort within each partition; the window keeps
     the first row per id.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
-    return (cards.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    return latest_per_key(cards, key, version)
 
 
 def in_city(df: DataFrame, city: str = CITY_NAME, column: str = "addresstext") -> DataFrame:
