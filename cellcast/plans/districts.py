@@ -12,6 +12,7 @@ from cellcast.functions.timecols import local_date
 from cellcast.operators.shapes import parse_shapes, shape_summary, to_degrees, vertex_table
 from cellcast.operators.spatial_join import polygon_join
 from cellcast.plans import inputs
+from cellcast.plans import reference_sql as R
 from cellcast.session import join_path, new_run_dir
 from cellcast.sources.geotext import write_lines
 from cellcast.sources.tables import read_table
@@ -118,3 +119,77 @@ def landmark_district_join(spark: SparkSession, folder: str) -> DataFrame:
     pts = read_table(spark, folder, inputs.CITY_POINTS)
     return polygon_join(pts, deg.select("shape_id", "parts"), "shape_id", "x", "y", boundary=False).select(
         "shape_id", "point_id", "kind")
+
+
+# --- Reference SQL (DuckDB) stating each result; the tests compare the jobs with it.
+
+_CARDED_POINTS = """
+pts AS (SELECT DISTINCT id, latitude, longitude FROM card_coordinates
+        WHERE isfinite(latitude) AND isfinite(longitude) AND id IN (SELECT id FROM call_cards))"""
+
+SHAPE_BOUNDS_SQL = f"""
+WITH {R.SHAPE_VERTICES}
+SELECT shape_id, min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y FROM verts GROUP BY shape_id
+"""
+
+SHAPE_FIRST_VERTEX_SQL = f"""
+WITH {R.SHAPE_VERTICES}
+SELECT shape_id, x, y FROM verts WHERE part = 0 AND ring = 0 AND seq = 0
+"""
+
+DISTRICT_REPROJECT_SQL = f"""
+WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES}
+SELECT shape_id, part, ring, seq, x AS lon, y AS lat FROM dverts
+"""
+
+DISTRICT_SHAPE_INGEST_SQL = f"""
+WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES},
+agg AS (SELECT shape_id, CAST(count(DISTINCT part) AS INT) AS n_parts,
+               CAST(count(DISTINCT (part, ring)) AS INT) AS n_rings, CAST(count(*) AS INT) AS n_vertices,
+               min(x) AS min_lon, max(x) AS max_lon, min(y) AS min_lat, max(y) AS max_lat
+        FROM dverts GROUP BY shape_id)
+SELECT v.shape_id, v.layer, v.record_no, trim(v.name) AS name, a.n_parts, a.n_rings, a.n_vertices,
+       a.min_lon, a.max_lon, a.min_lat, a.max_lat
+FROM valid v JOIN agg a USING (shape_id)
+"""
+
+SHAPE_CELL_COVER_SQL = f"""
+WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES}, {R.CELLS},
+box AS (SELECT shape_id, min(x) AS min_lon, max(x) AS max_lon, min(y) AS min_lat, max(y) AS max_lat
+        FROM dverts GROUP BY shape_id)
+SELECT b.shape_id, c.cell_id FROM box b JOIN cells c
+  ON c.min_x <= b.max_lat AND c.max_x >= b.min_lat AND c.min_y <= b.max_lon AND c.max_y >= b.min_lon
+"""
+
+
+def _district_join_sql(boundary: bool) -> str:
+    return f"""
+WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES}, {_CARDED_POINTS}, {R.point_in_shapes('pts', 'longitude', 'latitude', boundary)}
+SELECT h.shape_id, v.layer, p.id, p.latitude, p.longitude
+FROM hits h JOIN pts p ON p.longitude = h.px AND p.latitude = h.py JOIN valid v ON v.shape_id = h.shape_id
+"""
+
+
+DISTRICT_INCIDENT_JOIN_SQL = _district_join_sql(False)
+DISTRICT_INCIDENT_TOUCH_SQL = _district_join_sql(True)
+
+DISTRICT_INCIDENT_COUNTS_SQL = f"""
+WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES}, {_CARDED_POINTS}, {R.point_in_shapes('pts', 'longitude', 'latitude', False)},
+m AS (SELECT h.shape_id, count(DISTINCT p.id) AS n FROM hits h JOIN pts p ON p.longitude = h.px AND p.latitude = h.py
+      GROUP BY h.shape_id)
+SELECT v.shape_id, v.layer, trim(v.name) AS name, CAST(coalesce(m.n, 0) AS BIGINT) AS n_cards
+FROM valid v LEFT JOIN m USING (shape_id)
+"""
+
+DISTRICT_DAILY_COUNTS_SQL = f"""
+WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES}, {_CARDED_POINTS}, {R.CURRENT_CARDS},
+{R.point_in_shapes('pts', 'longitude', 'latitude', False)}
+SELECT h.shape_id, {R.local_date('c.datetime')} AS day, count(DISTINCT p.id) AS n_cards
+FROM hits h JOIN pts p ON p.longitude = h.px AND p.latitude = h.py JOIN cur c ON c.id = p.id
+GROUP BY 1, 2
+"""
+
+LANDMARK_DISTRICT_JOIN_SQL = f"""
+WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES}, {R.point_in_shapes('city_points', 'x', 'y', False)}
+SELECT h.shape_id, p.point_id, p.kind FROM hits h JOIN city_points p ON p.x = h.px AND p.y = h.py
+"""
