@@ -78,20 +78,24 @@ def equal_grid(spark: SparkSession, ext: Extent, nx: int = 10, ny: int = 10, pad
                     edge(y0, y1, F.col("iy"), ny).alias("min_y"), edge(y0, y1, F.col("iy") + 1, ny).alias("max_y")))
 
 
-def _axis_index(v: Column, lo: float, hi: float, n: int) -> Column:
-    """Half-open cell index along one axis, the last range closed; null outside."""
+def _axis_guess(v: Column, lo: float, hi: float, n: int) -> Column:
+    """Cell index along one axis by division, clamped to the grid; exact up to one step."""
     width = hi - lo
-    if width > 0:
-        guess = F.floor((v - F.lit(lo)) / F.lit(width) * F.lit(float(n))).cast("int")
-        guess = F.least(F.greatest(guess, F.lit(0)), F.lit(n - 1))
-        # Correct the guess against the stored edges by one step either way.
+    if width <= 0:
+        return F.lit(n - 1)
+    g = F.floor((v - F.lit(lo)) / F.lit(width) * F.lit(float(n))).cast("int")
+    return F.least(F.greatest(g, F.lit(0)), F.lit(n - 1))
+
+
+def _axis_fix(v: Column, guess: Column, lo: float, hi: float, n: int) -> Column:
+    """Half-open index ``X_i <= v < X_i+1`` (last range closed) from a guess; null outside."""
+    if hi - lo > 0:
         down = v < edge(lo, hi, guess, n)
         up = (guess < F.lit(n - 1)) & (v >= edge(lo, hi, guess + 1, n))
         idx = F.when(down, guess - 1).when(up, guess + 1).otherwise(guess)
     else:
         idx = F.lit(n - 1)
-    inside = (v >= F.lit(lo)) & (v <= F.lit(hi))
-    return F.when(inside, idx)
+    return F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), idx)
 
 
 def assign_cells(df: DataFrame, x: str, y: str, ext: Extent, nx: int = 10, ny: int = 10) -> DataFrame:
@@ -100,23 +104,29 @@ def assign_cells(df: DataFrame, x: str, y: str, ext: Extent, nx: int = 10, ny: i
     Ranges are half-open ``X_ix <= x < X_ix+1`` except the last, which is
     closed, so every point of the extent gets exactly one cell.  Rows outside
     the grid or with missing coordinates get null ``ix``, ``iy`` and ``cell_id``.
+    The division's guess is projected once and then corrected against the
+    stored edges.
     """
     if ext.empty:
         return df.select("*", F.lit(None).cast("int").alias("ix"), F.lit(None).cast("int").alias("iy"),
                          F.lit(None).cast("bigint").alias("cell_id"))
     ok = is_finite(x) & is_finite(y)
-    ix = F.when(ok, _axis_index(F.col(x), ext.min_x, ext.max_x, nx))
-    iy = F.when(ok, _axis_index(F.col(y), ext.min_y, ext.max_y, ny))
-    return (df.select("*", ix.alias("ix"), iy.alias("iy"))
+    g = df.select("*", F.when(ok, _axis_guess(F.col(x), ext.min_x, ext.max_x, nx)).alias("_gx"),
+                  F.when(ok, _axis_guess(F.col(y), ext.min_y, ext.max_y, ny)).alias("_gy"))
+    ix = _axis_fix(F.col(x), F.col("_gx"), ext.min_x, ext.max_x, nx)
+    iy = _axis_fix(F.col(y), F.col("_gy"), ext.min_y, ext.max_y, ny)
+    return (g.select(*[F.col(c) for c in df.columns], ix.alias("ix"), iy.alias("iy"))
             .withColumn("cell_id", (F.col("ix").cast("bigint") * F.lit(ny) + F.col("iy"))))
 
 
 def _closed_candidates(v: Column, idx: Column, lo: float, hi: float, n: int) -> Column:
-    """Indices of every cell whose closed range holds ``v`` (1 or 2, all if zero width)."""
-    first = F.lit(0) if hi - lo <= 0 else F.greatest(idx - 1, F.lit(0))
-    last = F.lit(n - 1) if hi - lo <= 0 else idx
-    return F.filter(F.sequence(first, last),
-                    lambda k: (edge(lo, hi, k, n) <= v) & (v <= edge(lo, hi, k + 1, n)))
+    """Indices of every cell whose closed range holds ``v``: the half-open cell,
+    plus the one below when ``v`` sits on its lower edge (all cells if the
+    extent has zero width)."""
+    if hi - lo <= 0:
+        return F.when(idx.isNotNull(), F.sequence(F.lit(0), F.lit(n - 1)))
+    on_lower = (idx > 0) & (v == edge(lo, hi, idx, n))
+    return F.when(idx.isNotNull(), F.when(on_lower, F.array(idx - 1, idx)).otherwise(F.array(idx)))
 
 
 def cells_touching(df: DataFrame, x: str, y: str, ext: Extent, nx: int = 10, ny: int = 10) -> DataFrame:
@@ -125,7 +135,7 @@ def cells_touching(df: DataFrame, x: str, y: str, ext: Extent, nx: int = 10, ny:
     A point on a shared edge lands in both cells and on a shared corner in
     up to four.  Only arithmetic: no join, no shuffle.
     """
-    a = assign_cells(df, x, y, ext, nx, ny).where(F.col("cell_id").isNotNull())
+    a = assign_cells(df, x, y, ext, nx, ny)
     cx = _closed_candidates(F.col(x), F.col("ix"), ext.min_x, ext.max_x, nx)
     cy = _closed_candidates(F.col(y), F.col("iy"), ext.min_y, ext.max_y, ny)
     return (a.withColumn("ix", F.explode(cx)).withColumn("iy", F.explode(cy))

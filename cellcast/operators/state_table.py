@@ -9,12 +9,20 @@ copies), applying batches in any order, in any grouping, or twice gives the
 same table, and a batch written by a run that stopped before committing is
 simply ignored.
 
-Layout under ``path``: ``deltas/<id>/``, ``snapshots/<id>/`` and ``log/``
-(parquet rows ``seq, kind, name, covers``).
+With ``buckets``, a merge also records how the batch moves keys between
+buckets (for example a card's incident day): -1 for the bucket a key leaves
+and +1 for the one it enters, summed per bucket.  The moves are written in
+the same commit as the rows, so counts per bucket (the sums of all committed
+moves) never miss or double a batch, even when a batch is replayed.
+
+Layout under ``path``: ``deltas/<id>/rows/``, ``deltas/<id>/moves/``,
+``snapshots/<id>/`` and ``log/`` (parquet rows ``seq, kind, name, covers``).
+Commits assume one writer at a time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -34,12 +42,13 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
 
 class StateTable:
     def __init__(self, spark: SparkSession, path: str, key: str = "id", version: str = "modifieddatetime",
-                 schema=None):
+                 schema=None, buckets: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.version = version
         self.schema = schema
+        self.buckets = list(buckets or [])
 
     def _log(self) -> list:
         try:
@@ -60,16 +69,48 @@ class StateTable:
         if self.schema is None:
             self.schema = changes.schema
         name = uuid.uuid4().hex
-        latest_per_key(changes, self.key, self.version).write.parquet(join_path(self.path, "deltas", name))
+        latest = latest_per_key(changes, self.key, self.version)
+        if self.buckets:
+            latest = latest.checkpoint(eager=True)
+            self._moves_of(latest).write.parquet(join_path(self.path, "deltas", name, "moves"))
+        latest.write.parquet(join_path(self.path, "deltas", name, "rows"))
         return self._commit("delta", name, None)
 
+    def _moves_of(self, latest: DataFrame) -> DataFrame:
+        """Signed bucket moves of a reduced batch against the committed table."""
+        k, v = self.key, self.version
+        ids = latest.select(F.col(k).alias("_k"))
+        before = self.current()
+        before = before.join(ids, before[k] == ids["_k"], "left_semi").select(
+            F.col(k).alias("_pk"), F.col(v).alias("_pv"), *[F.col(b).alias(f"_old_{b}") for b in self.buckets])
+        j = latest.join(before, latest[k] == before["_pk"], "left")
+        # Newer than the stored version, a missing version counting as earliest.
+        newer = j.where(F.col("_pk").isNull()
+                        | (F.col(v).isNotNull() & (F.col("_pv").isNull() | (F.col(v) > F.col("_pv")))))
+        plus = newer.select(*[F.col(b) for b in self.buckets], F.lit(1).alias("delta"))
+        minus = newer.where(F.col("_pk").isNotNull()).select(
+            *[F.col(f"_old_{b}").alias(b) for b in self.buckets], F.lit(-1).alias("delta"))
+        placed = reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in self.buckets])
+        moves = plus.unionByName(minus).where(placed)
+        return moves.groupBy(*self.buckets).agg(F.sum("delta").cast("bigint").alias("delta")).where(
+            F.col("delta") != 0)
+
+    def moves(self) -> DataFrame:
+        """Every committed bucket move (bucket columns, delta)."""
+        paths = [join_path(self.path, "deltas", r["name"], "moves") for r in self._log() if r["kind"] == "delta"]
+        types = dict((f.name, f.dataType.simpleString()) for f in self.schema.fields)
+        schema = ", ".join([f"{b} {types[b]}" for b in self.buckets] + ["delta bigint"])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def current(self) -> DataFrame:
         """The table now: one row per key, the newest version seen."""
         log = self._log()
         snaps = [r for r in log if r["kind"] == "snapshot"]
         base = max(snaps, key=lambda r: r["seq"]) if snaps else None
         covered = base["covers"] if base else 0
-        paths = [join_path(self.path, "deltas", r["name"]) for r in log
+        paths = [join_path(self.path, "deltas", r["name"], "rows") for r in log
                  if r["kind"] == "delta" and r["seq"] > covered]
         if base:
             paths.insert(0, join_path(self.path, "snapshots", base["name"]))

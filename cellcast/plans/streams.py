@@ -39,23 +39,12 @@ def streaming_card_upsert(spark: SparkSession, folder: str, root: str | None = N
     return table.current()
 
 
-def _read_counts(spark: SparkSession, sink: str, names: list[str]) -> DataFrame | None:
-    try:
-        return counts_from_moves(spark, sink, names)
-    except AnalysisException:
-        return None
-
-
 def streaming_daily_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Cards per local incident day from the card stream; late cards and new versions move counts."""
     root = root or new_run_dir(spark, "streaming_daily_counts")
     changes = stream_table(spark, folder, inputs.CARDS)
-    sink = join_path(root, "moves")
-    count_stream(changes, {"day": local_day_number("datetime")}, sink, join_path(root, "checkpoint"))
-    counts = _read_counts(spark, sink, ["day"])
-    if counts is None:
-        return spark.createDataFrame([], "day date, n_cards bigint")
-    return counts.select(F.date_from_unix_date(F.col("b_day").cast("int")).alias("day"), "n_cards")
+    table = count_stream(changes, {"day": local_day_number("datetime")}, root, join_path(root, "checkpoint"))
+    return counts_from_moves(table).select(F.date_from_unix_date(F.col("b_day").cast("int")).alias("day"), "n_cards")
 
 
 def streaming_hourly_cell_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -65,13 +54,9 @@ def streaming_hourly_cell_counts(spark: SparkSession, folder: str, root: str | N
                        "latitude", "longitude", boundary=False).select(F.col("id").alias("_pid"), "cell_id")
     changes = stream_table(spark, folder, inputs.CARDS)
     located = changes.join(placed, changes["id"] == placed["_pid"])
-    sink = join_path(root, "moves")
-    count_stream(located, {"cell": F.col("cell_id"), "hour": hour_number("datetime")}, sink,
-                 join_path(root, "checkpoint"))
-    counts = _read_counts(spark, sink, ["cell", "hour"])
-    if counts is None:
-        return spark.createDataFrame([], "cell_id bigint, hour timestamp, n_cards bigint")
-    return counts.select(F.col("b_cell").alias("cell_id"),
+    table = count_stream(located, {"cell": F.col("cell_id"), "hour": hour_number("datetime")}, root,
+                         join_path(root, "checkpoint"))
+    return counts_from_moves(table).select(F.col("b_cell").alias("cell_id"),
                          F.timestamp_micros(F.col("b_hour") * F.lit(MICROS_PER_HOUR)).alias("hour"), "n_cards")
 
 

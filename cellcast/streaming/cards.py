@@ -4,12 +4,12 @@
   merged into a ``StateTable`` by id (``foreachBatch``).  Merges are
   idempotent, so a batch replayed after a restart changes nothing.
 * ``count_stream`` keeps counts of current cards per bucket (local day, or
-  stored cell and hour).  A stateful operator keyed by card id
-  (``applyInPandasWithState``) remembers each card's newest version and its
-  bucket; when a newer version moves a card, it emits -1 for the old bucket
-  and +1 for the new one.  The signed rows go to a parquet sink under the
-  query's checkpoint, exactly once, and the counts are their sums.  Late
-  cards and versions are applied whenever they arrive; nothing is dropped.
+  stored cell and hour).  Each micro-batch is merged into a state table of
+  (id, version, buckets); a card whose newer version changes its bucket adds
+  -1 to the old bucket and +1 to the new one, committed together with the
+  rows.  The counts are the sums of the committed moves.  Late cards and
+  versions are applied whenever they arrive; nothing is dropped, and a
+  replayed batch finds nothing newer and moves nothing.
 * ``tag_stream`` tags each arriving coordinate row with its stored cell once
   per id (streaming de-duplication) and appends the tags to a folder.
 
@@ -19,21 +19,15 @@ All three run until the available input is processed
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cellcast.executors import ship_by_value
 from cellcast.functions.geometry import is_finite
 from cellcast.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, LOCAL_OFFSET_HOURS
 from cellcast.operators.spatial_join import rect_join
 from cellcast.operators.state_table import StateTable
 from cellcast.session import join_path
 
-ship_by_value(__name__)
 
 # Version number of a card row: its modification time in microseconds; a
 # missing time counts as earliest.
@@ -58,53 +52,30 @@ def upsert_stream(changes: DataFrame, table: StateTable, checkpoint: str, once:
     return _run(changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), once)
 
 
-def _moves(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per card: keep the newest version's bucket; emit -1/+1 when it moves."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["ver"].idxmax()]
-    cols = [c for c in rows.columns if c.startswith("b_")]
-    new_bucket = tuple(None if pd.isna(best[c]) else int(best[c]) for c in cols)
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= int(best["ver"]):
-        return
-    out = []
-    if old is not None:
-        old_bucket = tuple(old[1:])
-        if old_bucket == new_bucket:
-            state.update((int(best["ver"]), *new_bucket))
-            return
-        if all(v is not None for v in old_bucket):
-            out.append((*old_bucket, -1))
-    if all(v is not None for v in new_bucket):
-        out.append((*new_bucket, 1))
-    state.update((int(best["ver"]), *new_bucket))
-    if out:
-        yield pd.DataFrame(out, columns=cols + ["delta"])
-
-
-def count_stream(changes: DataFrame, buckets: dict[str, object], sink: str, checkpoint: str, once: bool = True):
-    """Signed moves of current cards between buckets, appended to ``sink``.
+def count_stream(changes: DataFrame, buckets: dict[str, object], root: str, checkpoint: str, once: bool = True):
+    """Keep counts of current cards per bucket as the change log streams in.
 
     ``buckets`` maps bucket names to bigint Column expressions over the change
     rows (for example the local day number); a null bucket is not counted.
+    Each micro-batch is merged into a ``StateTable`` keyed by id whose rows
+    hold the version and the buckets; the merge records the -1/+1 moves of
+    the cards the batch changes, in the same commit.
     """
-    cols = {f"b_{k}": v for k, v in buckets.items()}
     ver = F.coalesce(F.unix_micros("modifieddatetime"), F.lit(EARLIEST))
-    prepared = changes.select("id", ver.alias("ver"), *[c.cast("bigint").alias(n) for n, c in cols.items()])
-    out_schema = ", ".join([f"{n} bigint" for n in cols] + ["delta int"])
-    state_schema = ", ".join(["ver bigint"] + [f"{n} bigint" for n in cols])
-    moves = prepared.groupBy("id").applyInPandasWithState(
-        _moves, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    writer = moves.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return _run(writer, once)
+    prepared = changes.select("id", ver.alias("ver"), *[c.cast("bigint").alias(f"b_{n}") for n, c in buckets.items()])
+    table = StateTable(changes.sparkSession, join_path(root, "state"), key="id", version="ver",
+                       schema=prepared.schema, buckets=[f"b_{n}" for n in buckets])
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        table.merge(batch)
+
+    _run(prepared.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), once)
+    return table
 
 
-def counts_from_moves(spark: SparkSession, sink: str, names: list[str]) -> DataFrame:
-    """Current counts per bucket: the sums of the signed moves, positive only."""
-    cols = [f"b_{n}" for n in names]
-    schema = ", ".join([f"{c} bigint" for c in cols] + ["delta int"])
-    moves = spark.read.schema(schema).parquet(sink)
-    return (moves.groupBy(*cols).agg(F.sum("delta").cast("bigint").alias("n_cards"))
+def counts_from_moves(table: StateTable) -> DataFrame:
+    """Current counts per bucket: the sums of the committed moves, positive only."""
+    return (table.moves().groupBy(*table.buckets).agg(F.sum("delta").cast("bigint").alias("n_cards"))
             .where(F.col("n_cards") > 0))
 
 

@@ -68,13 +68,18 @@ def test_streaming_upsert_survives_restart(spark, folders, scratch_dir):
     assert rows(table.current()) == rows(current_cards(cards))
 
 
-def test_streaming_daily_counts_match_batch(spark, folders, scratch_dir):
+def test_streaming_daily_counts_resume_with_late_files(spark, folders, scratch_dir):
     folder = folders["odd"]
-    landing = _landing(spark, folder, scratch_dir, "call_cards")
-    sink, ckpt = os.path.join(scratch_dir, "moves"), os.path.join(scratch_dir, "ckpt")
-    count_stream(_stream(spark, landing, "call_cards"), {"day": local_day_number("datetime")}, sink, ckpt)
-    count_stream(_stream(spark, landing, "call_cards"), {"day": local_day_number("datetime")}, sink, ckpt)
-    got = counts_from_moves(spark, sink, ["day"]).select(
+    cards = inputs.cards(spark, folder)
+    early, late = cards.randomSplit([1.0, 1.0], seed=5)
+    landing = os.path.join(scratch_dir, "landing")
+    land(early, landing, 3, seed=1)
+    root, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
+    count_stream(_stream(spark, landing, "call_cards"), {"day": local_day_number("datetime")}, root, ckpt)
+    # The job stops; later files (older versions and late cards among them) land; it resumes.
+    late.repartition(2).write.mode("append").parquet(landing)
+    table = count_stream(_stream(spark, landing, "call_cards"), {"day": local_day_number("datetime")}, root, ckpt)
+    got = counts_from_moves(table).select(
         F.date_from_unix_date(F.col("b_day").cast("int")).alias("day"), "n_cards")
     cur = current_cards(inputs.cards(spark, folder))
     want = cur.groupBy(local_date("datetime").alias("day")).agg(F.count(F.lit(1)).alias("n_cards"))
