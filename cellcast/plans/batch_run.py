@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cellcast.plans import districts, grids, incidents, inputs
 from cellcast.session import join_path, new_run_dir
@@ -21,10 +22,9 @@ log = logging.getLogger("cellcast")
 
 
 def _stage(name: str, out: str, produce: Callable[[], DataFrame]) -> int:
-    df = produce()
-    path = join_path(out, name)
-    df.write.parquet(path)
-    n = df.sparkSession.read.parquet(path).count()
+    rows = Observation(name)
+    produce().observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(join_path(out, name))
+    n = int(rows.get["rows"])
     log.info("stage %s: %d rows", name, n)
     return n
 

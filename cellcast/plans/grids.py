@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import corner_ring, is_finite, point_wkt, rectangle_ring, ring_wkt, self_crossing
@@ -71,7 +71,11 @@ def grid_occupancy_job(spark: SparkSession, raw_positions: DataFrame, out_dir: s
     if out_dir:
         res.grid_path = write_csv(grid_csv_frame(grid), join_path(out_dir, "grid"), header=True, single_file=True)
         res.quarantine_path = write_csv(quarantine, join_path(out_dir, "quarantine"))
-        log.info("grid_occupancy: %d occupied cells", res.occupied.count())
+        occupied = Observation("occupied")
+        path = join_path(out_dir, "occupied")
+        res.occupied.observe(occupied, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        log.info("grid_occupancy: %d occupied cells", occupied.get["rows"])
+        res.occupied = spark.read.parquet(path)
     return res
 
 
@@ -127,9 +131,10 @@ def incident_cell_tagging_job(spark: SparkSession, raw_incidents: DataFrame, gri
     valid, quarantine = type_incidents(raw_incidents)
     tagged = tag_incidents(valid, stored_cells(grid))
     if out_dir:
-        write_csv(tagged, join_path(out_dir, "tagged"))
+        rows = Observation("tagged")
+        write_csv(tagged.observe(rows, F.count(F.lit(1)).alias("rows")), join_path(out_dir, "tagged"))
         write_csv(quarantine, join_path(out_dir, "quarantine"))
-        log.info("incident_cell_tagging: %d tagged rows", tagged.count())
+        log.info("incident_cell_tagging: %d tagged rows", rows.get["rows"])
     return tagged
 
 
@@ -309,14 +314,17 @@ def daily_counts_in_derived_grid(spark: SparkSession, folder: str, nx: int = GRI
     if ext.empty:
         return spark.createDataFrame([], "count double, createddatetime date")
     a = assign_cells(rows, "latitude", "longitude", ext, nx, ny)
-    strict = ((edge(ext.min_x, ext.max_x, F.col("ix"), nx) < F.col("latitude"))
-              & (F.col("latitude") < edge(ext.min_x, ext.max_x, F.col("ix") + 1, nx))
-              & (edge(ext.min_y, ext.max_y, F.col("iy"), ny) < F.col("longitude"))
-              & (F.col("longitude") < edge(ext.min_y, ext.max_y, F.col("iy") + 1, ny)))
-    inside = a.where(F.col("cell_id").isNotNull() & strict)
-    return inside.groupBy(local_date("createddatetime").alias("createddatetime")).agg(
-        F.count(F.lit(1)).cast("double").alias("count")).select("count", "createddatetime").where(
-        F.col("createddatetime").isNotNull())
+    # A point strictly inside its half-open cell is on neither of its edges.
+    strict = (F.col("cell_id").isNotNull()
+              & (F.col("latitude") != edge(ext.min_x, ext.max_x, F.col("ix"), nx))
+              & (F.col("latitude") != edge(ext.min_x, ext.max_x, F.col("ix") + 1, nx))
+              & (F.col("longitude") != edge(ext.min_y, ext.max_y, F.col("iy"), ny))
+              & (F.col("longitude") != edge(ext.min_y, ext.max_y, F.col("iy") + 1, ny)))
+    # Counting with a condition, rather than filtering first, keeps the cell
+    # arithmetic in one projection instead of copying it into a pushed filter.
+    counts = a.groupBy(local_date("createddatetime").alias("createddatetime")).agg(
+        F.count(F.when(strict, F.lit(1))).cast("double").alias("count"))
+    return counts.where((F.col("count") > 0) & F.col("createddatetime").isNotNull()).select("count", "createddatetime")
 
 
 # --- Reference SQL (DuckDB) stating each result; the tests compare the jobs with it.
