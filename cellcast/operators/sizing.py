@@ -22,3 +22,14 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 def bounded(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` as is."""
     return F.broadcast(df) if row_count_at_most(df, limit) else df
+
+
+def cpu_partitions(spark) -> int:
+    """Partitions for a CPU-heavy stage: at least one per core.
+
+    Adaptive execution merges small shuffle partitions by bytes, which would
+    put a small but costly input (distinct locations, whole series) into one
+    task; an explicit count keeps every core busy.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)

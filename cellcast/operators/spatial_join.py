@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite
-from cellcast.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded
+from cellcast.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded, cpu_partitions
 
 RECT_BOUNDS = ("min_x", "max_x", "min_y", "max_y")
 # A rectangle spans at most this many tiles along an axis.
@@ -175,17 +175,21 @@ def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y
     """
     bands, h = polygon_bands(shapes, key, parts, band)
     locs = (points.where(is_finite(x) & is_finite(y))
-            .select(F.col(x).alias("_px"), F.col(y).alias("_py")).distinct()
+            .select(F.col(x).alias("_px"), F.col(y).alias("_py"))
+            .repartition(cpu_partitions(points.sparkSession), "_px", "_py").distinct()
             .withColumn("_band", _tile_index(F.col("_py"), h)))
     px, py = F.col("_px"), F.col("_py")
     cand = (locs.join(bounded(bands, broadcast_rows), "_band")
             .where((F.col("_bx0") <= px) & (px <= F.col("_bx1")) & (F.col("_by0") <= py) & (py <= F.col("_by1"))))
-    pos = cand.select("_px", "_py", "_key", part_position(F.col("_edges"), px, py).alias("_pos"))
+    pos = part_position(F.col("_edges"), px, py)
     if boundary:
-        hit = F.col("_pos.on_edge") | F.col("_pos.inside")
+        hit = pos["on_edge"] | pos["inside"]
     else:
-        hit = ~F.col("_pos.on_edge") & F.col("_pos.inside")
-    matches = pos.where(hit).select("_px", "_py", F.col("_key").alias(key)).distinct()
+        hit = ~pos["on_edge"] & pos["inside"]
+    # Aggregating the flag (rather than filtering on it) evaluates the edge
+    # scan once per candidate; a filter would be copied below the projection.
+    matches = (cand.groupBy("_px", "_py", "_key").agg(F.max(hit.cast("int")).alias("_hit"))
+               .where(F.col("_hit") == 1).select("_px", "_py", F.col("_key").alias(key)))
     pts = points.where(is_finite(x) & is_finite(y))
     # The match table is derived, so its size is known only at run time:
     # adaptive execution turns this join into a broadcast when it is small.
