@@ -41,21 +41,31 @@ def to_series(counts: DataFrame, keys: Sequence[str], day: str = "day", value: s
 
     The calendar runs from ``first`` to ``last`` (by default the first and last
     day over the whole input), one entry per day; days without a row get
-    ``fill``.  Input order never matters.
+    ``fill`` (``None`` leaves them null).  Input order never matters.
+
+    The counts are checkpointed first: the calendar span is a one-row summary
+    taken before the series are built, and the counts' upstream (scans,
+    joins) should run once.  The calendar is joined to the counts, then each
+    key's values are collected in day order; a series has one value per day,
+    so its size is bounded by the calendar whatever the data volume.
     """
+    keys = list(keys)
+    counts = counts.select(*keys, day, F.col(value).cast("double").alias(value)).checkpoint(eager=True)
     if first is None or last is None:
         span = counts.agg(F.min(day).alias("a"), F.max(day).alias("b")).first()
         first = span["a"] if first is None else first
         last = span["b"] if last is None else last
     if first is None:
-        schema = ", ".join([f"{k} {dict(counts.dtypes)[k]}" for k in keys] + ["start date", "values array<double>"])
+        types = dict(counts.dtypes)
+        schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["start date", "values array<double>"])
         return counts.sparkSession.createDataFrame([], schema)
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.col(day), F.col(value).cast("double"))))
-    cal = F.sequence(F.lit(first), F.lit(last))
-    fill_col = F.lit(fill).cast("double")
-    grouped = counts.where(F.col(day).between(F.lit(first), F.lit(last))).groupBy(*keys).agg(by_day.alias("_m"))
-    return grouped.select(*keys, F.lit(first).alias("start"),
-                          F.transform(cal, lambda d: F.coalesce(F.element_at("_m", d), fill_col)).alias("values"))
+    days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias(day)
+    calendar = (counts.select(*keys).distinct() if keys else counts.sparkSession.range(1)).select(*keys, days)
+    dense = calendar.join(counts.where(F.col(day).between(F.lit(first), F.lit(last))), [*keys, day], "left")
+    filled = F.coalesce(F.col(value), F.lit(fill).cast("double")).alias(value)
+    entries = F.sort_array(F.collect_list(F.struct(F.col(day), filled))).alias("_s")
+    return dense.groupBy(*keys).agg(entries).select(*keys, F.lit(first).alias("start"),
+                                                    F.col("_s")[value].alias("values"))
 
 
 def explode_series(series: DataFrame, keys: Sequence[str], day: str = "day", value: str = "value") -> DataFrame:
