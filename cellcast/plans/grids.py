@@ -63,8 +63,13 @@ def occupancy(valid: DataFrame, grid: DataFrame, ext: Extent, nx: int, ny: int)
 
 def grid_occupancy_job(spark: SparkSession, raw_positions: DataFrame, out_dir: str | None,
                        nx: int = GRID_SIDE, ny: int = GRID_SIDE) -> GridOccupancy:
-    """Type positions, grid their extent, write the grid, count occupied cells (E1)."""
+    """Type positions, grid their extent, write the grid, count occupied cells (E1).
+
+    The typed coordinates are checkpointed once: the extent needs a full pass
+    before the grid exists, and the count needs another.
+    """
     valid, quarantine = type_positions(raw_positions)
+    valid = valid.select("x", "y").checkpoint(eager=True)
     ext = extent_of(valid, "x", "y")
     grid = equal_grid(spark, ext, nx, ny)
     res = GridOccupancy(grid=grid, occupied=occupancy(valid, grid, ext, nx, ny), extent=ext)
@@ -309,7 +314,10 @@ def daily_counts_in_derived_grid(spark: SparkSession, folder: str, nx: int = GRI
     """
     cur = inputs.current(spark, folder)
     rows = attach_cards(inputs.coordinates(spark, folder), cur, "inner", ("createddatetime",))
-    rows = rows.where(is_finite("latitude") & is_finite("longitude"))
+    # Two passes (the extent, then the counts) read one narrow checkpoint
+    # instead of repeating the version reduction and the join.
+    rows = (rows.where(is_finite("latitude") & is_finite("longitude"))
+            .select("latitude", "longitude", "createddatetime").checkpoint(eager=True))
     ext = extent_of(rows, "latitude", "longitude")
     if ext.empty:
         return spark.createDataFrame([], "count double, createddatetime date")
