@@ -174,9 +174,12 @@ def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y
     Output: every point column plus ``key``.
     """
     bands, h = polygon_bands(shapes, key, parts, band)
+    # distinct() collapses repeats map-side before its shuffle, so a location
+    # shared by a third of all rows costs one row; the distinct locations are
+    # then spread over every core for the edge scans.
     locs = (points.where(is_finite(x) & is_finite(y))
-            .select(F.col(x).alias("_px"), F.col(y).alias("_py"))
-            .repartition(cpu_partitions(points.sparkSession), "_px", "_py").distinct()
+            .select(F.col(x).alias("_px"), F.col(y).alias("_py")).distinct()
+            .repartition(cpu_partitions(points.sparkSession))
             .withColumn("_band", _tile_index(F.col("_py"), h)))
     px, py = F.col("_px"), F.col("_py")
     cand = (locs.join(bounded(bands, broadcast_rows), "_band")

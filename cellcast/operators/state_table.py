@@ -42,13 +42,14 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
 
 class StateTable:
     def __init__(self, spark: SparkSession, path: str, key: str = "id", version: str = "modifieddatetime",
-                 schema=None, buckets: list[str] | None = None):
+                 schema=None, buckets: list[str] | None = None, compact_every: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.version = version
         self.schema = schema
         self.buckets = list(buckets or [])
+        self.compact_every = compact_every
 
     def _log(self) -> list:
         try:
@@ -74,7 +75,16 @@ class StateTable:
             latest = latest.checkpoint(eager=True)
             self._moves_of(latest).write.parquet(join_path(self.path, "deltas", name, "moves"))
         latest.write.parquet(join_path(self.path, "deltas", name, "rows"))
-        return self._commit("delta", name, None)
+        seq = self._commit("delta", name, None)
+        if self.compact_every and self._pending() >= self.compact_every:
+            self.compact()
+        return seq
+
+    def _pending(self) -> int:
+        """Committed deltas not yet folded into a snapshot."""
+        log = self._log()
+        covered = max((r["covers"] for r in log if r["kind"] == "snapshot"), default=0)
+        return sum(1 for r in log if r["kind"] == "delta" and r["seq"] > covered)
 
     def _moves_of(self, latest: DataFrame) -> DataFrame:
         """Signed bucket moves of a reduced batch against the committed table."""

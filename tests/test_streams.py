@@ -100,3 +100,12 @@ def test_streaming_jobs_match_batch(spark, folders):
     want_tags = placed.select("id", "cell_id", "latitude", "longitude")
     assert rows(streams.streaming_cell_tagging(spark, folder)) == rows(want_tags)
     assert rows(streams.streaming_card_upsert(spark, folder)) == rows(cur)
+
+
+def test_state_table_compacts_itself(spark, folders, scratch_dir):
+    cards = inputs.cards(spark, folders["odd"])
+    table = StateTable(spark, os.path.join(scratch_dir, "state"), schema=cards.schema, compact_every=2)
+    for piece in cards.randomSplit([1.0] * 5, seed=9):
+        table.merge(piece)
+    assert table.snapshot_path() is not None
+    assert rows(table.current()) == rows(current_cards(cards))
