@@ -42,7 +42,7 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
 
 class StateTable:
     def __init__(self, spark: SparkSession, path: str, key: str = "id", version: str = "modifieddatetime",
-                 schema=None, buckets: list[str] | None = None, compact_every: int = 32):
+                 schema=None, buckets: list[str] | None = None, compact_every: int = 32, create: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
@@ -50,6 +50,9 @@ class StateTable:
         self.schema = schema
         self.buckets = list(buckets or [])
         self.compact_every = compact_every
+        if create:
+            # A new table starts with an empty commit log.
+            spark.createDataFrame([], LOG_SCHEMA).write.parquet(join_path(self.path, "log"))
 
     def _log(self) -> list:
         try:

@@ -25,37 +25,41 @@ def card_state_upsert(spark: SparkSession, folder: str, table_path: str | None =
     """
     path = table_path or join_path(new_run_dir(spark, "card_state_upsert"), "cards")
     cards = inputs.cards(spark, folder)
-    table = StateTable(spark, path, schema=cards.schema)
+    table = StateTable(spark, path, schema=cards.schema, create=table_path is None)
     table.merge(cards)
     return table.current()
 
 
 def streaming_card_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Follow the card log as a stream and keep the current-state table up to date."""
+    fresh = root is None
     root = root or new_run_dir(spark, "streaming_card_upsert")
     schema = table_schema(spark, folder, inputs.CARDS)
-    table = StateTable(spark, join_path(root, "state"), schema=schema)
+    table = StateTable(spark, join_path(root, "state"), schema=schema, create=fresh)
     upsert_stream(stream_table(spark, folder, inputs.CARDS, schema), table, join_path(root, "checkpoint"))
     return table.current()
 
 
 def streaming_daily_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Cards per local incident day from the card stream; late cards and new versions move counts."""
+    fresh = root is None
     root = root or new_run_dir(spark, "streaming_daily_counts")
     changes = stream_table(spark, folder, inputs.CARDS)
-    table = count_stream(changes, {"day": local_day_number("datetime")}, root, join_path(root, "checkpoint"))
+    table = count_stream(changes, {"day": local_day_number("datetime")}, root, join_path(root, "checkpoint"),
+                         create=fresh)
     return counts_from_moves(table).select(F.date_from_unix_date(F.col("b_day").cast("int")).alias("day"), "n_cards")
 
 
 def streaming_hourly_cell_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Cards per stored cell and incident hour from the card stream."""
+    fresh = root is None
     root = root or new_run_dir(spark, "streaming_hourly_cell_counts")
     placed = rect_join(inputs.located_points(spark, folder), inputs.cells(spark, folder),
                        "latitude", "longitude", boundary=False).select(F.col("id").alias("_pid"), "cell_id")
     changes = stream_table(spark, folder, inputs.CARDS)
     located = changes.join(placed, changes["id"] == placed["_pid"])
     table = count_stream(located, {"cell": F.col("cell_id"), "hour": hour_number("datetime")}, root,
-                         join_path(root, "checkpoint"))
+                         join_path(root, "checkpoint"), create=fresh)
     return counts_from_moves(table).select(F.col("b_cell").alias("cell_id"),
                          F.timestamp_micros(F.col("b_hour") * F.lit(MICROS_PER_HOUR)).alias("hour"), "n_cards")
 

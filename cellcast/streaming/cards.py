@@ -52,7 +52,8 @@ def upsert_stream(changes: DataFrame, table: StateTable, checkpoint: str, once:
     return _run(changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), once)
 
 
-def count_stream(changes: DataFrame, buckets: dict[str, object], root: str, checkpoint: str, once: bool = True):
+def count_stream(changes: DataFrame, buckets: dict[str, object], root: str, checkpoint: str, once: bool = True,
+                 create: bool = False):
     """Keep counts of current cards per bucket as the change log streams in.
 
     ``buckets`` maps bucket names to bigint Column expressions over the change
@@ -64,7 +65,7 @@ def count_stream(changes: DataFrame, buckets: dict[str, object], root: str, chec
     ver = F.coalesce(F.unix_micros("modifieddatetime"), F.lit(EARLIEST))
     prepared = changes.select("id", ver.alias("ver"), *[c.cast("bigint").alias(f"b_{n}") for n, c in buckets.items()])
     table = StateTable(changes.sparkSession, join_path(root, "state"), key="id", version="ver",
-                       schema=prepared.schema, buckets=[f"b_{n}" for n in buckets])
+                       schema=prepared.schema, buckets=[f"b_{n}" for n in buckets], create=create)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         table.merge(batch)
