@@ -42,8 +42,12 @@ def positions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def raw_position_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The position file typed by column position: x, y, call_id, source (S2)."""
-    valid, _ = positions(spark, folder)
+    """The position file typed by column position: x, y, call_id, source (S2).
+
+    Rows whose coordinates do not parse are written to a quarantine.
+    """
+    valid, quarantine = positions(spark, folder)
+    write_csv(quarantine, join_path(new_run_dir(spark, "raw_position_load"), "quarantine"))
     return valid
 
 
@@ -114,8 +118,12 @@ def bowtie_cell_join(spark: SparkSession, folder: str) -> DataFrame:
 # --- the stored grid ---------------------------------------------------------
 
 def incident_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The incident export typed and validated; failing rows are left out (S1, X2)."""
-    valid, _ = type_incidents(read_table(spark, folder, inputs.INCIDENT_EXPORT))
+    """The incident export typed and validated (S1, X2).
+
+    Rows that fail a rule are written to a quarantine with the failing column.
+    """
+    valid, quarantine = type_incidents(read_table(spark, folder, inputs.INCIDENT_EXPORT))
+    write_csv(quarantine, join_path(new_run_dir(spark, "incident_csv_load"), "quarantine"))
     return valid
 
 
