@@ -175,6 +175,19 @@ def ordinal(df: DataFrame, order: list[str], name: str = "ordinal", single_task_
             .drop("_bucket", "_local", "_offset"))
 
 
+def with_row_id(df: DataFrame, order_by: list[str] | None = None, name: str = "row_id") -> DataFrame:
+    """Give every row a unique id (P6).
+
+    Without ``order_by`` the id comes from the partition and position of the
+    row (``monotonically_increasing_id``): unique and free, but it changes with
+    the input's partitioning.  With ``order_by`` the id is the row's 0-based
+    position in that order, repeatable across runs.
+    """
+    if order_by:
+        return ordinal(df, list(order_by), name)
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
 def stored_cells(grid: DataFrame) -> DataFrame:
     """Number a stored grid's rows by ascending ``minx``, then ``miny``.
 

@@ -55,3 +55,26 @@ def vertex_table(valid: DataFrame, key: str = "shape_id", parts: str = "parts")
     v = r.select(key, "part", "ring", F.posexplode("_ring").alias("seq", "_v"))
     return v.select(key, F.col("part").cast("int"), F.col("ring").cast("int"), F.col("seq").cast("int"),
                     F.col("_v.x").alias("x"), F.col("_v.y").alias("y"))
+
+
+def polygons_from_vertices(vertices: DataFrame, key: str, order: str = "seq", x: str = "x", y: str = "y",
+                           ring: str | None = None, part: str | None = None) -> DataFrame:
+    """Build a geometry table from ordered vertex rows (P3): ``key, parts``.
+
+    Vertices are grouped per key (and part and ring when given), put in
+    ``order`` and each ring is closed when its last vertex differs from the
+    first.  Ring 0 of a part is its shell.  A ring's vertices are one group,
+    bounded by the geometry, not by the table.
+    """
+    from cellcast.functions.geometry import close_ring
+    part_col = F.col(part) if part else F.lit(0)
+    ring_col = F.col(ring) if ring else F.lit(0)
+    v = vertices.select(F.col(key).alias(key), part_col.alias("_part"), ring_col.alias("_ring"),
+                        F.col(order).alias("_seq"), F.struct(F.col(x).cast("double").alias("x"),
+                                                             F.col(y).cast("double").alias("y")).alias("_v"))
+    rings = v.groupBy(key, "_part", "_ring").agg(F.sort_array(F.collect_list(F.struct("_seq", "_v"))).alias("_r"))
+    rings = rings.select(key, "_part", "_ring", close_ring(F.col("_r")["_v"]).alias("_ring_pts"))
+    polys = rings.groupBy(key, "_part").agg(F.sort_array(F.collect_list(F.struct("_ring", "_ring_pts"))).alias("_p"))
+    polys = polys.select(key, "_part", F.col("_p")["_ring_pts"].alias("_poly"))
+    return polys.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_part", "_poly"))).alias("_g")).select(
+        key, F.col("_g")["_poly"].alias("parts"))

@@ -116,3 +116,26 @@ def test_spatial_joins_plan_as_equi_joins(spark, cells, points, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "NestedLoop" not in plan and "Cartesian" not in plan and "Python" not in plan
+
+
+def test_polygons_from_vertices_close_rings_and_keep_order(spark):
+    from cellcast.operators.shapes import polygons_from_vertices
+    # Made-up vertices: an open square in shuffled row order, and a closed triangle.
+    rows = [(1, 2, 4.0, 4.0), (1, 0, 0.0, 0.0), (1, 3, 0.0, 4.0), (1, 1, 4.0, 0.0),
+            (2, 0, 0.0, 0.0), (2, 1, 1.0, 0.0), (2, 2, 0.0, 1.0), (2, 3, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "k int, seq int, x double, y double")
+    got = {r["k"]: [[[(v["x"], v["y"]) for v in ring] for ring in poly] for poly in r["parts"]]
+           for r in polygons_from_vertices(df, "k").collect()}
+    assert got[1] == [[[(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0), (0.0, 0.0)]]]
+    assert got[2] == [[[(0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)]]]
+
+
+def test_row_ids_and_casts(spark):
+    from cellcast.functions.parsing import cast_columns
+    from cellcast.operators.grid import with_row_id
+    df = spark.createDataFrame([("3.5", "x"), ("bad", "y"), ("99999.5", "z")], "v string, s string")
+    typed = cast_columns(df, {"v": "decimal(24,20)"}).collect()
+    assert [r["v"] for r in typed][1:] == [None, None]
+    ids = [r["row_id"] for r in with_row_id(df, ["s"]).orderBy("s").collect()]
+    assert ids == [0, 1, 2]
+    assert len({r["row_id"] for r in with_row_id(df).collect()}) == 3
