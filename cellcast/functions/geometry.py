@@ -39,12 +39,12 @@ def is_finite(c) -> Column:
 
 
 def point(x, y) -> Column:
-    """A point struct from two numeric columns (P1)."""
+    """A point struct from two numeric columns."""
     return F.struct(_col(x).cast("double").alias("x"), _col(y).cast("double").alias("y"))
 
 
 def rectangle_ring(min_x, min_y, max_x, max_y) -> Column:
-    """Closed counter-clockwise ring of a rectangle (P2)."""
+    """Closed counter-clockwise ring of a rectangle."""
     x0, y0, x1, y1 = (_col(c) for c in (min_x, min_y, max_x, max_y))
     return F.array(point(x0, y0), point(x1, y0), point(x1, y1), point(x0, y1), point(x0, y0))
 
@@ -59,7 +59,7 @@ def corner_ring(min_x, min_y, max_x, max_y) -> Column:
 
 
 def close_ring(ring) -> Column:
-    """Append the first vertex when the ring is not closed yet (P3)."""
+    """Append the first vertex when the ring is not closed yet."""
     r = _col(ring)
     return F.when(
         (F.size(r) > 0) & (F.element_at(r, 1) != F.element_at(r, -1)),
@@ -84,14 +84,14 @@ def ring_bbox(ring) -> Column:
 
 
 def parts_bbox(parts) -> Column:
-    """Bounding box of a geometry (P4)."""
+    """Bounding box of a geometry."""
     xs, ys = parts_coords(parts, "x"), parts_coords(parts, "y")
     return F.struct(F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
                     F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"))
 
 
 def first_vertex(parts) -> Column:
-    """First vertex of the first ring of the first part, null when empty (P5)."""
+    """First vertex of the first ring of the first part, null when empty."""
     return F.get(F.get(F.get(_col(parts), 0), 0), 0)
 
 
@@ -199,7 +199,7 @@ def mercator_lat(y) -> Column:
 
 
 def mercator_to_degrees(parts) -> Column:
-    """Reproject every vertex from Web Mercator metres to lon/lat degrees (P8).
+    """Reproject every vertex from Web Mercator metres to lon/lat degrees.
 
     The result keeps the point layout: x = longitude, y = latitude.
     """

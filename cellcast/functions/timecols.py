@@ -52,5 +52,5 @@ def period(ts, unit: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
 
 
 def with_period(df, ts: str, unit: str, name: str | None = None, offset_hours: int = LOCAL_OFFSET_HOURS):
-    """Add a time bucket column of ``ts`` (X1)."""
+    """Add a time bucket column of ``ts``."""
     return df.withColumn(name or f"{ts}_{canonical_unit(unit)}", period(ts, unit, offset_hours))

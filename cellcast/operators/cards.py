@@ -38,7 +38,7 @@ def current_cards(cards: DataFrame, key: str = "id", version: str = "modifieddat
 
 
 def in_city(df: DataFrame, city: str = CITY_NAME, column: str = "addresstext") -> DataFrame:
-    """Rows whose text contains ``city`` exactly, code point for code point (F1).
+    """Rows whose text contains ``city`` exactly, code point for code point.
 
     Case variants and look-alike letters do not match; null never matches.
     """
@@ -46,7 +46,7 @@ def in_city(df: DataFrame, city: str = CITY_NAME, column: str = "addresstext") -
 
 
 def modified_after(df: DataFrame, cutoff, column: str = "modifieddatetime") -> DataFrame:
-    """Rows whose time is not null and strictly after ``cutoff`` (F2)."""
+    """Rows whose time is not null and strictly after ``cutoff``."""
     if isinstance(cutoff, _dt.datetime) and cutoff.tzinfo is None:
         raise ValueError("cutoff must carry a time zone; it is compared as an instant")
     c = F.col(column)
@@ -54,7 +54,7 @@ def modified_after(df: DataFrame, cutoff, column: str = "modifieddatetime") -> D
 
 
 def exclude_ids(df: DataFrame, ids: Iterable[int], column: str = "id") -> DataFrame:
-    """Drop rows whose id is in ``ids`` (F3); rows with a null id are dropped too.
+    """Drop rows whose id is in ``ids``; rows with a null id are dropped too.
 
     A null in ``ids`` would make ``NOT IN`` drop every row, so it is rejected.
     """
@@ -75,7 +75,7 @@ def keep_ids(df: DataFrame, ids: Iterable[int], column: str = "id") -> DataFrame
 
 
 def with_victims(cards: DataFrame, victims: DataFrame, key: str = "id", ref: str = "cardid") -> DataFrame:
-    """Cards with at least one victim, each once (J8): a left semi join."""
+    """Cards with at least one victim, each once: a left semi join."""
     v = victims.select(F.col(ref).alias("_ref")).where(F.col("_ref").isNotNull())
     return cards.join(v, F.col(key) == F.col("_ref"), "left_semi")
 
@@ -83,7 +83,7 @@ def with_victims(cards: DataFrame, victims: DataFrame, key: str = "id", ref: str
 def attach_cards(gps: DataFrame, cards: DataFrame, how: str = "inner",
                  card_columns: Iterable[str] = ("createddatetime", "addresstext", "applicantlocation",
                                                 "modifieddatetime")) -> DataFrame:
-    """Join coordinate rows to cards on id (J6 inner, J7 left).
+    """Join coordinate rows to cards on id.
 
     Output keeps every coordinate row (left) or those with a card (inner);
     ``id`` is the card's id (null without a card) and ``gps_id`` the

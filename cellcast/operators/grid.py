@@ -35,7 +35,7 @@ class Extent:
 
 
 def extent(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Bounding box and count of the rows with finite coordinates (A2): one row."""
+    """Bounding box and count of the rows with finite coordinates: one row."""
     ok = is_finite(x) & is_finite(y)
     return df.where(ok).agg(
         F.min(x).cast("double").alias("min_x"), F.max(x).cast("double").alias("max_x"),
@@ -57,7 +57,7 @@ def edge(lo: float, hi: float, i, n: int) -> Column:
 
 
 def equal_grid(spark: SparkSession, ext: Extent, nx: int = 10, ny: int = 10, pad: float = 0.0) -> DataFrame:
-    """All ``nx * ny`` cells of an equal grid over ``ext`` (A3).
+    """All ``nx * ny`` cells of an equal grid over ``ext``.
 
     ``cell_id = ix * ny + iy``.  ``pad`` widens the extent on every side.
     A zero-width extent gives zero-width cells.  An empty extent gives no cells.
@@ -99,7 +99,7 @@ def _axis_fix(v: Column, guess: Column, lo: float, hi: float, n: int) -> Column:
 
 
 def assign_cells(df: DataFrame, x: str, y: str, ext: Extent, nx: int = 10, ny: int = 10) -> DataFrame:
-    """Tag each row with the one equal-grid cell holding it (A4).
+    """Tag each row with the one equal-grid cell holding it.
 
     Ranges are half-open ``X_ix <= x < X_ix+1`` except the last, which is
     closed, so every point of the extent gets exactly one cell.  Rows outside
@@ -176,7 +176,7 @@ def ordinal(df: DataFrame, order: list[str], name: str = "ordinal", single_task_
 
 
 def with_row_id(df: DataFrame, order_by: list[str] | None = None, name: str = "row_id") -> DataFrame:
-    """Give every row a unique id (P6).
+    """Give every row a unique id.
 
     Without ``order_by`` the id comes from the partition and position of the
     row (``monotonically_increasing_id``): unique and free, but it changes with

@@ -19,7 +19,7 @@ from cellcast.functions.timecols import period
 def count_by_period(df: DataFrame, ts: str, unit: str = "day", keys: Sequence[str] = (),
                     name: str = "period", count_col: str | None = None, distinct_col: str | None = None,
                     as_double: bool = False, out: str = "count") -> DataFrame:
-    """Rows per period of ``ts`` (and keys) (A6, A7).
+    """Rows per period of ``ts`` (and keys).
 
     ``count_col`` counts its non-null values, ``distinct_col`` its distinct
     values; otherwise rows are counted.  Periods without rows are absent.
@@ -37,7 +37,7 @@ def count_by_period(df: DataFrame, ts: str, unit: str = "day", keys: Sequence[st
 
 def to_series(counts: DataFrame, keys: Sequence[str], day: str = "day", value: str = "value",
               fill: float | None = 0.0, first=None, last=None) -> DataFrame:
-    """Dense daily series per key (T1): ``keys..., start, values ARRAY<DOUBLE>``.
+    """Dense daily series per key: ``keys..., start, values ARRAY<DOUBLE>``.
 
     The calendar runs from ``first`` to ``last`` (by default the first and last
     day over the whole input), one entry per day; days without a row get

@@ -30,7 +30,7 @@ def parse_shapes(shapes: DataFrame, wkt: str = "wkt", materialize: bool = True)
 
 
 def to_degrees(valid: DataFrame, parts: str = "parts") -> DataFrame:
-    """Replace ``parts`` (Web Mercator metres) with lon/lat degrees (P8)."""
+    """Replace ``parts`` (Web Mercator metres) with lon/lat degrees."""
     return valid.withColumn(parts, mercator_to_degrees(parts))
 
 
@@ -59,7 +59,7 @@ def vertex_table(valid: DataFrame, key: str = "shape_id", parts: str = "parts")
 
 def polygons_from_vertices(vertices: DataFrame, key: str, order: str = "seq", x: str = "x", y: str = "y",
                            ring: str | None = None, part: str | None = None) -> DataFrame:
-    """Build a geometry table from ordered vertex rows (P3): ``key, parts``.
+    """Build a geometry table from ordered vertex rows: ``key, parts``.
 
     Vertices are grouped per key (and part and ring when given), put in
     ``order`` and each ring is closed when its last vertex differs from the

@@ -55,7 +55,7 @@ def _tile_index(v: Column, t: float) -> Column:
 
 def rect_join(points: DataFrame, rects: DataFrame, x: str = "x", y: str = "y", boundary: bool = False,
               tile: float | None = None, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Pairs of points and rectangles holding them (J1 strict, J2 closed).
+    """Pairs of points and rectangles holding them.
 
     ``rects`` has ``min_x, max_x, min_y, max_y`` and any attributes; ``points``
     has the ``x`` and ``y`` columns.  ``boundary=False`` keeps pairs with
@@ -80,7 +80,7 @@ def rect_join(points: DataFrame, rects: DataFrame, x: str = "x", y: str = "y", b
 
 def group_points(pairs: DataFrame, key: str, point_fields: list[str], distinct: bool = True,
                  name: str = "points") -> DataFrame:
-    """Each rectangle key with the sorted array of its points (J3, J4).
+    """Each rectangle key with the sorted array of its points.
 
     ``distinct=True`` keeps each distinct point once; ``False`` keeps repeated
     input rows.  Arrays are sorted by the point fields in order.
@@ -160,7 +160,7 @@ def part_position(edges: Column, px: Column, py: Column) -> Column:
 def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y: str = "y",
                  parts: str = "parts", boundary: bool = False, band: float | None = None,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Pairs of points and polygon shapes holding them (J5).
+    """Pairs of points and polygon shapes holding them.
 
     ``shapes`` has a key column and a ``parts`` geometry column in the points'
     units; ``points`` has ``x`` and ``y``.  With ``boundary=False`` a point

@@ -23,7 +23,7 @@ FEATURE_PROPERTIES = ("shape_id", "layer", "record_no", "name", "population")
 
 
 def district_shape_ingest_job(spark: SparkSession, layer: DataFrame, out_dir: str | None) -> DataFrame:
-    """Validate, reproject and export a WKT boundary layer (S3, S7, S8, P8)."""
+    """Validate, reproject and export a WKT boundary layer."""
     valid, quarantine = parse_shapes(layer)
     deg = to_degrees(valid)
     if out_dir:
@@ -41,25 +41,25 @@ def district_shape_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shape_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Box of every valid geometry in stored metres (P4)."""
+    """Box of every valid geometry in stored metres."""
     valid, _ = inputs.shapes(spark, folder)
     return valid.select("shape_id", parts_bbox("parts").alias("b")).select("shape_id", "b.*")
 
 
 def shape_first_vertex(spark: SparkSession, folder: str) -> DataFrame:
-    """First vertex of every valid geometry, as written (P5)."""
+    """First vertex of every valid geometry, as written."""
     valid, _ = inputs.shapes(spark, folder)
     return valid.select("shape_id", first_vertex("parts").alias("v")).select("shape_id", "v.x", "v.y")
 
 
 def district_reproject(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vertex of every valid geometry in lon/lat degrees (P8)."""
+    """Every vertex of every valid geometry in lon/lat degrees."""
     deg = inputs.shapes_in_degrees(spark, folder)
     return vertex_table(deg).select("shape_id", "part", "ring", "seq", F.col("x").alias("lon"), F.col("y").alias("lat"))
 
 
 def shape_wkt_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """WKT of every valid geometry in stored metres, also written as text lines (S7)."""
+    """WKT of every valid geometry in stored metres, also written as text lines."""
     valid, _ = inputs.shapes(spark, folder)
     out = valid.select("shape_id", parts_wkt("parts").alias("wkt"))
     out.select("wkt").write.text(join_path(new_run_dir(spark, "shape_wkt_dump"), "wkt"))
@@ -67,7 +67,7 @@ def shape_wkt_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shape_geojson_export(spark: SparkSession, folder: str) -> DataFrame:
-    """A GeoJSON Feature in degrees for every valid shape, also written as lines (S8)."""
+    """A GeoJSON Feature in degrees for every valid shape, also written as lines."""
     deg = inputs.shapes_in_degrees(spark, folder)
     props = F.struct(*[F.col(p) for p in FEATURE_PROPERTIES])
     out = deg.select("shape_id", geojson_feature("parts", props).alias("feature"))
@@ -86,12 +86,12 @@ def _district_matches(spark: SparkSession, folder: str, boundary: bool) -> DataF
 
 
 def district_incident_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Carded points strictly inside district and microdistrict polygons (J5)."""
+    """Carded points strictly inside district and microdistrict polygons."""
     return _district_matches(spark, folder, False)
 
 
 def district_incident_touch(spark: SparkSession, folder: str) -> DataFrame:
-    """Carded points inside or on the boundary of district polygons (J5, boundary included)."""
+    """Carded points inside or on the boundary of district polygons."""
     return _district_matches(spark, folder, True)
 
 
@@ -114,7 +114,7 @@ def district_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landmark_district_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Points of interest strictly inside district polygons (J5); x = longitude."""
+    """Points of interest strictly inside district polygons; x = longitude."""
     deg = inputs.shapes_in_degrees(spark, folder)
     pts = read_table(spark, folder, inputs.CITY_POINTS)
     return polygon_join(pts, deg.select("shape_id", "parts"), "shape_id", "x", "y", boundary=False).select(

@@ -42,7 +42,7 @@ def positions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def raw_position_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The position file typed by column position: x, y, call_id, source (S2).
+    """The position file typed by column position: x, y, call_id, source.
 
     Rows whose coordinates do not parse are written to a quarantine.
     """
@@ -67,7 +67,7 @@ def occupancy(valid: DataFrame, grid: DataFrame, ext: Extent, nx: int, ny: int)
 
 def grid_occupancy_job(spark: SparkSession, raw_positions: DataFrame, out_dir: str | None,
                        nx: int = GRID_SIDE, ny: int = GRID_SIDE) -> GridOccupancy:
-    """Type positions, grid their extent, write the grid, count occupied cells (E1).
+    """Type positions, grid their extent, write the grid, count occupied cells.
 
     The typed coordinates are checkpointed once: the extent needs a full pass
     before the grid exists, and the count needs another.
@@ -89,13 +89,13 @@ def grid_occupancy_job(spark: SparkSession, raw_positions: DataFrame, out_dir: s
 
 
 def grid_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    """Occupied cells of a 10 x 10 equal grid over the position file (E1)."""
+    """Occupied cells of a 10 x 10 equal grid over the position file."""
     raw = read_table(spark, folder, inputs.RAW_POSITIONS)
     return grid_occupancy_job(spark, raw, new_run_dir(spark, "grid_occupancy")).occupied
 
 
 def grid_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the position grid as a headed CSV and read it back (S6)."""
+    """Write the position grid as a headed CSV and read it back."""
     raw = read_table(spark, folder, inputs.RAW_POSITIONS)
     valid, _ = type_positions(raw)
     grid = equal_grid(spark, extent_of(valid, "x", "y"), GRID_SIDE, GRID_SIDE)
@@ -118,7 +118,7 @@ def bowtie_cell_join(spark: SparkSession, folder: str) -> DataFrame:
 # --- the stored grid ---------------------------------------------------------
 
 def incident_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The incident export typed and validated (S1, X2).
+    """The incident export typed and validated.
 
     Rows that fail a rule are written to a quarantine with the failing column.
     """
@@ -132,14 +132,14 @@ TAGGED_COLUMNS = ["cell_id", "min_x", "max_x", "min_y", "max_y", "id", "latitude
 
 
 def tag_incidents(incidents: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each typed incident with the stored cell strictly holding it (J1)."""
+    """Each typed incident with the stored cell strictly holding it."""
     pairs = rect_join(incidents, cells, "latitude", "longitude", boundary=False)
     return pairs.select(*TAGGED_COLUMNS)
 
 
 def incident_cell_tagging_job(spark: SparkSession, raw_incidents: DataFrame, grid: DataFrame,
                               out_dir: str | None) -> DataFrame:
-    """Type incidents, tag them with the stored grid, write tagged rows and the quarantine (E2)."""
+    """Type incidents, tag them with the stored grid, write tagged rows and the quarantine."""
     from cellcast.operators.grid import stored_cells
     valid, quarantine = type_incidents(raw_incidents)
     tagged = tag_incidents(valid, stored_cells(grid))
@@ -157,14 +157,14 @@ def tagged_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_cell_tagging(spark: SparkSession, folder: str) -> DataFrame:
-    """Incidents tagged with the stored cell strictly holding them, written as CSV (E2)."""
+    """Incidents tagged with the stored cell strictly holding them, written as CSV."""
     return incident_cell_tagging_job(
         spark, read_table(spark, folder, inputs.INCIDENT_EXPORT), read_table(spark, folder, inputs.PLANNING_GRID),
         new_run_dir(spark, "incident_cell_tagging"))
 
 
 def tagged_incident_wkt(spark: SparkSession, folder: str) -> DataFrame:
-    """The tagging join flattened to WKT text and attributes (P7)."""
+    """The tagging join flattened to WKT text and attributes."""
     t = tagged_incidents(spark, folder)
     return t.select(ring_wkt(rectangle_ring("min_x", "min_y", "max_x", "max_y")).alias("cell_wkt"), "cell_id",
                     point_wkt("latitude", "longitude").alias("point_wkt"), "id", "addresstext", "createddatetime")
@@ -177,21 +177,21 @@ def daily_joined_counts_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_joined_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tagged incident rows per local day, as a double, written headerless (A7)."""
+    """Tagged incident rows per local day, as a double, written headerless."""
     counts = daily_joined_counts_frame(spark, folder)
     write_csv(counts, join_path(new_run_dir(spark, "daily_joined_counts"), "counts"), header=False)
     return counts
 
 
 def grid_cell_rectangles(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored cells numbered repeatably, each as a closed counter-clockwise ring (P2, P6)."""
+    """Stored cells numbered repeatably, each as a closed counter-clockwise ring."""
     c = inputs.cells(spark, folder)
     return c.select("cell_id", rectangle_ring("min_x", "min_y", "max_x", "max_y").alias("ring"),
                     "min_x", "max_x", "min_y", "max_y")
 
 
 def cell_rings_from_corners(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored cells as rings in corner order, kept self-crossing (P3)."""
+    """Stored cells as rings in corner order, kept self-crossing."""
     c = inputs.cells(spark, folder).select("cell_id", corner_ring("min_x", "min_y", "max_x", "max_y").alias("ring"))
     return c.select("cell_id", "ring", self_crossing("ring").alias("self_crossing"))
 
@@ -205,12 +205,12 @@ def _point_cell_pairs(spark: SparkSession, folder: str, boundary: bool, distinct
 
 
 def cell_join_within(spark: SparkSession, folder: str) -> DataFrame:
-    """Points and the stored cells holding them strictly (J1)."""
+    """Points and the stored cells holding them strictly."""
     return _point_cell_pairs(spark, folder, False).select("cell_id", "id", "latitude", "longitude")
 
 
 def cell_join_intersects(spark: SparkSession, folder: str) -> DataFrame:
-    """Points and every stored cell they touch, edges included (J2)."""
+    """Points and every stored cell they touch, edges included."""
     return _point_cell_pairs(spark, folder, True).select("cell_id", "id", "latitude", "longitude")
 
 
@@ -221,12 +221,12 @@ def _cell_points(spark: SparkSession, folder: str, distinct: bool) -> DataFrame:
 
 
 def cell_point_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each occupied stored cell with its sorted set of distinct points (J3)."""
+    """Each occupied stored cell with its sorted set of distinct points."""
     return _cell_points(spark, folder, True)
 
 
 def cell_point_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Each occupied stored cell with all its point rows, repeats kept (J4)."""
+    """Each occupied stored cell with all its point rows, repeats kept."""
     return _cell_points(spark, folder, False)
 
 
@@ -249,30 +249,30 @@ def cell_victim_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_extent(spark: SparkSession, folder: str) -> DataFrame:
-    """Box and count of usable coordinate rows, x = latitude (A2)."""
+    """Box and count of usable coordinate rows, x = latitude."""
     return extent(inputs.coordinates(spark, folder), "latitude", "longitude")
 
 
 def city_point_extent(spark: SparkSession, folder: str) -> DataFrame:
-    """Box and count of the points of interest, x = longitude (A2)."""
+    """Box and count of the points of interest, x = longitude."""
     return extent(read_table(spark, folder, inputs.CITY_POINTS), "x", "y")
 
 
 def equal_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """All cells of a 10 x 10 equal grid over the points of interest (A3)."""
+    """All cells of a 10 x 10 equal grid over the points of interest."""
     ext = extent_of(read_table(spark, folder, inputs.CITY_POINTS), "x", "y")
     return equal_grid(spark, ext, GRID_SIDE, GRID_SIDE)
 
 
 def point_cell_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every point of interest in exactly one cell of the grid over its extent (A4)."""
+    """Every point of interest in exactly one cell of the grid over its extent."""
     pts = read_table(spark, folder, inputs.CITY_POINTS)
     ext = extent_of(pts, "x", "y")
     return assign_cells(pts, "x", "y", ext, GRID_SIDE, GRID_SIDE).select("point_id", "cell_id", "ix", "iy")
 
 
 def shape_cell_cover(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid shape with every stored cell its box in degrees overlaps (A4).
+    """Each valid shape with every stored cell its box in degrees overlaps.
 
     Boxes are tiled like rectangles; a pair is kept only in the tile holding
     the lower-left corner of the two boxes' overlap, so it appears once.
@@ -300,7 +300,7 @@ def shape_cell_cover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rows of every input layer and rows of the strict cell join (A1)."""
+    """Stored rows of every input layer and rows of the strict cell join."""
     names = [inputs.CARDS, inputs.COORDINATES, inputs.PLANNING_GRID, inputs.DISTRICT_SHAPES, inputs.CITY_POINTS,
              inputs.INCIDENT_EXPORT]
     frames = [read_table(spark, folder, n).agg(F.count(F.lit(1)).alias("n_rows")).select(

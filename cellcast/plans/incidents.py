@@ -33,7 +33,7 @@ def _geocoded_changes(spark: SparkSession, folder: str, cutoff, excluded, victim
 
 def hourly_incident_extract(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF,
                             excluded=DEFAULT_EXCLUDED_IDS) -> DataFrame:
-    """Geocoded cards changed after the cutoff, change time cut to the hour, without repeats (E3)."""
+    """Geocoded cards changed after the cutoff, change time cut to the hour, without repeats."""
     j = _geocoded_changes(spark, folder, cutoff, excluded, victims_only=False)
     return j.select("latitude", "longitude", "id", "addresstext",
                     hour_floor("modifieddatetime").alias("createddatetime")).distinct()
@@ -41,28 +41,28 @@ def hourly_incident_extract(spark: SparkSession, folder: str, cutoff=DEFAULT_CUT
 
 def victim_daily_extract(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF,
                          excluded=DEFAULT_EXCLUDED_IDS) -> DataFrame:
-    """As the hourly extract, for cards with victims, with the local change day (E3)."""
+    """As the hourly extract, for cards with victims, with the local change day."""
     j = _geocoded_changes(spark, folder, cutoff, excluded, victims_only=True)
     return j.select("latitude", "longitude", "id", "addresstext",
                     local_date("modifieddatetime").alias("createddatetime")).distinct()
 
 
 def card_location_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Every coordinate row with its card's details, kept when it has no card (J7)."""
+    """Every coordinate row with its card's details, kept when it has no card."""
     j = attach_cards(inputs.coordinates(spark, folder), inputs.current(spark, folder), "left",
                      ("createddatetime", "addresstext", "applicantlocation"))
     return j.select("id", "gps_id", "createddatetime", "addresstext", "applicantlocation", "longitude", "latitude")
 
 
 def gps_card_inner_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Coordinate rows that have a card, with the card's details (J6)."""
+    """Coordinate rows that have a card, with the card's details."""
     j = attach_cards(inputs.coordinates(spark, folder), inputs.current(spark, folder), "inner",
                      ("addresstext", "createddatetime", "modifieddatetime"))
     return j.select("id", "latitude", "longitude", "addresstext", "createddatetime", "modifieddatetime")
 
 
 def incident_sample_extract(spark: SparkSession, folder: str, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The first ``rows`` rows by gps_id of the left-join extract, hourly creation times (O2)."""
+    """The first ``rows`` rows by gps_id of the left-join extract, hourly creation times."""
     j = attach_cards(inputs.coordinates(spark, folder), inputs.current(spark, folder), "left",
                      ("createddatetime", "addresstext"))
     out = j.select("id", "gps_id", "addresstext", "longitude", "latitude",
@@ -71,56 +71,56 @@ def incident_sample_extract(spark: SparkSession, folder: str, rows: int = SAMPLE
 
 
 def offender_card_extract(spark: SparkSession, folder: str, parts: int = EXTRACT_RANGES) -> DataFrame:
-    """The whole offender table, read in parallel ranges of offender_id (S4)."""
+    """The whole offender table, read in parallel ranges of offender_id."""
     return read_in_ranges(read_table(spark, folder, inputs.OFFENDERS), "offender_id", parts)
 
 
 def card_source_extract(spark: SparkSession, folder: str, parts: int = EXTRACT_RANGES) -> DataFrame:
-    """The whole card table, read in parallel id ranges without loss or repeats (S4)."""
+    """The whole card table, read in parallel id ranges without loss or repeats."""
     return read_in_ranges(inputs.cards(spark, folder), "id", parts)
 
 
 def victim_cards_in_city(spark: SparkSession, folder: str) -> DataFrame:
-    """The city's cards with victims and their local incident day, in id order (O1)."""
+    """The city's cards with victims and their local incident day, in id order."""
     cur = with_victims(in_city(inputs.current(spark, folder)), inputs.victims(spark, folder))
     return cur.select("id", "addresscode", "addresstext", local_date("datetime").alias("day")).orderBy("id")
 
 
 def victim_card_semi_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Current cards with at least one victim, each once (J8)."""
+    """Current cards with at least one victim, each once."""
     return with_victims(inputs.current(spark, folder), inputs.victims(spark, folder))
 
 
 def city_address_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Card rows whose address mentions the city, exact code points (F1)."""
+    """Card rows whose address mentions the city, exact code points."""
     return in_city(inputs.cards(spark, folder))
 
 
 def modified_since_filter(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Card rows modified strictly after the cutoff (F2)."""
+    """Card rows modified strictly after the cutoff."""
     return modified_after(inputs.cards(spark, folder), cutoff)
 
 
 def excluded_id_filter(spark: SparkSession, folder: str, excluded=DEFAULT_EXCLUDED_IDS) -> DataFrame:
-    """Coordinate rows whose id is not on the exclusion list (F3)."""
+    """Coordinate rows whose id is not on the exclusion list."""
     return exclude_ids(inputs.coordinates(spark, folder), excluded)
 
 
 def point_layer_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Coordinate rows as points, x = latitude and y = longitude (P1)."""
+    """Coordinate rows as points, x = latitude and y = longitude."""
     c = inputs.coordinates(spark, folder)
     return c.where(is_finite("latitude") & is_finite("longitude")).select(
         "id", point("latitude", "longitude").alias("pt"))
 
 
 def victim_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The city's cards with victims per local day, as a double (A6)."""
+    """The city's cards with victims per local day, as a double."""
     cur = with_victims(in_city(inputs.current(spark, folder)), inputs.victims(spark, folder))
     return count_by_period(cur, "datetime", "day", name="datetime", as_double=True).select("count", "datetime")
 
 
 def daily_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Current cards per local incident day, as a double (A6)."""
+    """Current cards per local incident day, as a double."""
     cur = inputs.current(spark, folder)
     return count_by_period(cur, "datetime", "day", name="datetime", as_double=True).select("count", "datetime")
 
@@ -132,7 +132,7 @@ def hourly_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_time_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Hour and local day of every current card's creation time (X1)."""
+    """Hour and local day of every current card's creation time."""
     cur = inputs.current(spark, folder)
     return cur.select("id", period("createddatetime", "hour").alias("created_hour"),
                       period("createddatetime", "day").alias("created_day"))

@@ -1,4 +1,4 @@
-"""Geometry text exports: one WKT geometry or GeoJSON Feature per line (S7, S8)."""
+"""Geometry text exports: one WKT geometry or GeoJSON Feature per line."""
 
 from __future__ import annotations
 

@@ -34,7 +34,7 @@ def range_predicates(column: str, lower: int, upper: int, parts: int) -> list[st
 def read_jdbc(spark: SparkSession, url: str, table: str, column: str | None = None,
               lower: int | None = None, upper: int | None = None, parts: int | None = None,
               **options) -> DataFrame:
-    """Read a whole database table (S4), in parallel ranges of ``column`` when given."""
+    """Read a whole database table, in parallel ranges of ``column`` when given."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -47,7 +47,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, column: str | None = No
 def read_jdbc_query(spark: SparkSession, url: str, sql: str, column: str | None = None,
                     lower: int | None = None, upper: int | None = None, parts: int | None = None,
                     **options) -> DataFrame:
-    """Read the result of ``sql``, evaluated by the database (S5).
+    """Read the result of ``sql``, evaluated by the database.
 
     The query is wrapped as a derived table so it can be read in ranges.
     """
