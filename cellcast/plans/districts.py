@@ -113,6 +113,24 @@ def district_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("id").alias("n_cards"))
 
 
+def district_victim_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards with victims strictly inside each valid shape, and their victims; zero for shapes with none.
+
+    Victims are counted per card first (one row per card), so a card with many
+    victims never multiplies the point-in-polygon rows.
+    """
+    per_card = inputs.victims(spark, folder).groupBy("cardid").agg(F.count(F.lit(1)).alias("_victims"))
+    m = district_incident_join(spark, folder).select("shape_id", "id").distinct()
+    j = m.join(per_card, m["id"] == per_card["cardid"])
+    counts = j.groupBy("shape_id").agg(F.count(F.lit(1)).alias("n_cards"),
+                                       F.sum("_victims").cast("bigint").alias("n_victims"))
+    valid, _ = inputs.shapes(spark, folder)
+    base = valid.select("shape_id", "layer", F.trim("name").alias("name"))
+    return base.join(counts, "shape_id", "left").select(
+        "shape_id", "layer", "name", F.coalesce("n_cards", F.lit(0)).cast("bigint").alias("n_cards"),
+        F.coalesce("n_victims", F.lit(0)).cast("bigint").alias("n_victims"))
+
+
 def landmark_district_join(spark: SparkSession, folder: str) -> DataFrame:
     """Points of interest strictly inside district polygons; x = longitude."""
     deg = inputs.shapes_in_degrees(spark, folder)
@@ -193,3 +211,13 @@ LANDMARK_DISTRICT_JOIN_SQL = f"""
 WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES}, {R.point_in_shapes('city_points', 'x', 'y', False)}
 SELECT h.shape_id, p.point_id, p.kind FROM hits h JOIN city_points p ON p.x = h.px AND p.y = h.py
 """
+
+DISTRICT_VICTIM_COUNTS_SQL = f"""
+WITH {R.SHAPE_VERTICES}, {R.SHAPE_EDGES}, {_CARDED_POINTS}, {R.point_in_shapes('pts', 'longitude', 'latitude', False)},
+v AS (SELECT cardid, count(*) AS n FROM card_victims GROUP BY cardid),
+m AS (SELECT DISTINCT h.shape_id, p.id FROM hits h JOIN pts p ON p.longitude = h.px AND p.latitude = h.py),
+c AS (SELECT m.shape_id, count(*) AS n_cards, sum(v.n) AS n_victims FROM m JOIN v ON v.cardid = m.id GROUP BY m.shape_id)
+SELECT s.shape_id, s.layer, trim(s.name) AS name, CAST(coalesce(c.n_cards, 0) AS BIGINT) AS n_cards,
+       CAST(coalesce(c.n_victims, 0) AS BIGINT) AS n_victims
+FROM valid s LEFT JOIN c USING (shape_id)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite, point
-from cellcast.functions.timecols import hour_floor, local_date, period
+from cellcast.functions.timecols import MICROS_PER_HOUR, hour_floor, local_date, period
 from cellcast.operators.cards import (CITY_NAME, DEFAULT_CUTOFF, DEFAULT_EXCLUDED_IDS, attach_cards, exclude_ids, in_city,
                                       modified_after, with_victims)
 from cellcast.operators.series import count_by_period
@@ -131,6 +131,19 @@ def hourly_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_by_period(cur, "datetime", "hour", name="hour", out="n_cards").select("hour", "n_cards")
 
 
+def creation_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the incident current cards were created, in whole hours.
+
+    One row per delay (floor of hours from ``datetime`` to ``createddatetime``)
+    with the number of cards, so a stream's allowed lateness can be chosen
+    from the data.  Cards created before their incident time get a negative
+    delay; nothing is capped.
+    """
+    cur = inputs.current(spark, folder)
+    hours = F.floor((F.unix_micros("createddatetime") - F.unix_micros("datetime")) / F.lit(MICROS_PER_HOUR))
+    return cur.groupBy(hours.cast("bigint").alias("delay_hours")).agg(F.count(F.lit(1)).alias("n_cards"))
+
+
 def incident_time_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Hour and local day of every current card's creation time."""
     cur = inputs.current(spark, folder)
@@ -228,3 +241,10 @@ INCIDENT_TIME_BUCKETS_SQL = f"""
 WITH {R.CURRENT_CARDS}
 SELECT id, {R.hour_floor('createddatetime')} AS created_hour, {R.local_date('createddatetime')} AS created_day FROM cur
 """
+
+CREATION_DELAY_PROFILE_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT CAST(floor((epoch_us(createddatetime) - epoch_us(datetime)) / 3600000000) AS BIGINT) AS delay_hours,
+       count(*) AS n_cards
+FROM cur GROUP BY 1
+"""
