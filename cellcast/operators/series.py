@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.timecols import period
+from cellcast.session import materialize
 
 
 def count_by_period(df: DataFrame, ts: str, unit: str = "day", keys: Sequence[str] = (),
@@ -50,7 +51,7 @@ def to_series(counts: DataFrame, keys: Sequence[str], day: str = "day", value: s
     so its size is bounded by the calendar whatever the data volume.
     """
     keys = list(keys)
-    counts = counts.select(*keys, day, F.col(value).cast("double").alias(value)).checkpoint(eager=True)
+    counts = materialize(counts.select(*keys, day, F.col(value).cast("double").alias(value)))
     if first is None or last is None:
         span = counts.agg(F.min(day).alias("a"), F.max(day).alias("b")).first()
         first = span["a"] if first is None else first

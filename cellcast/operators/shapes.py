@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.session import materialize
 from cellcast.functions.geometry import mercator_lat, mercator_lon, mercator_to_degrees, parse_wkt, ring_count, vertex_count
 
 
-def parse_shapes(shapes: DataFrame, wkt: str = "wkt", materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+def parse_shapes(shapes: DataFrame, wkt: str = "wkt", checkpointed: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split a WKT layer into valid records (with ``parts``) and a quarantine.
 
     Null, empty, unclosed and unparsable geometries go to the quarantine with
     a ``reason``; self-crossing rings stay.  A geometry repeated under two
     records stays twice.
 
-    With ``materialize`` the parsed layer is checkpointed once to the shared
+    With ``checkpointed`` the parsed layer is checkpointed once to the shared
     checkpoint folder: filters on the parse result would otherwise be pushed
     below it and parse every record twice, and jobs read the layer several
     times.  A boundary layer is bounded in size, so this is cheap.
     """
     parsed = parse_wkt(shapes, wkt, "_g")
-    if materialize:
-        parsed = parsed.checkpoint(eager=True)
+    if checkpointed:
+        parsed = materialize(parsed)
     valid = parsed.where(F.col("_g_reason").isNull()).withColumnRenamed("_g_parts", "parts").drop("_g_reason")
     quarantine = parsed.where(F.col("_g_reason").isNotNull()).withColumnRenamed("_g_reason", "reason").drop(
         "_g_parts")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite
+from cellcast.session import materialize
 from cellcast.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded, cpu_partitions
 
 RECT_BOUNDS = ("min_x", "max_x", "min_y", "max_y")
@@ -137,7 +138,7 @@ def polygon_bands(shapes: DataFrame, key: str, parts: str = "parts", band: float
     bands = e.groupBy("_key", "_part", "_band", "_bx0", "_bx1", "_by0", "_by1").agg(
         F.collect_list(F.struct("_ring", "x1", "y1", "x2", "y2")).alias("_edges"))
     # Built once and read twice (size check, join): cut the lineage.
-    return bands.checkpoint(eager=True), h
+    return materialize(bands), h
 
 
 def _on_edge(e, px: Column, py: Column) -> Column:

@@ -29,7 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellcast.session import join_path
+from cellcast.session import join_path, materialize
 
 LOG_SCHEMA = "seq bigint, kind string, name string, covers bigint"
 
@@ -75,7 +75,7 @@ class StateTable:
         name = uuid.uuid4().hex
         latest = latest_per_key(changes, self.key, self.version)
         if self.buckets:
-            latest = latest.checkpoint(eager=True)
+            latest = materialize(latest)
             self._moves_of(latest).write.parquet(join_path(self.path, "deltas", name, "moves"))
         latest.write.parquet(join_path(self.path, "deltas", name, "rows"))
         seq = self._commit("delta", name, None)

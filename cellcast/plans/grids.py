@@ -18,7 +18,7 @@ from cellcast.operators.spatial_join import group_points, polygon_join, rect_joi
 from cellcast.operators.typing import type_incidents, type_positions
 from cellcast.plans import inputs
 from cellcast.plans import reference_sql as R
-from cellcast.session import join_path, new_run_dir
+from cellcast.session import join_path, materialize, new_run_dir
 from cellcast.sources.csv import read_csv, write_csv
 from cellcast.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def grid_occupancy_job(spark: SparkSession, raw_positions: DataFrame, out_dir: s
     before the grid exists, and the count needs another.
     """
     valid, quarantine = type_positions(raw_positions)
-    valid = valid.select("x", "y").checkpoint(eager=True)
+    valid = materialize(valid.select("x", "y"))
     ext = extent_of(valid, "x", "y")
     grid = equal_grid(spark, ext, nx, ny)
     res = GridOccupancy(grid=grid, occupied=occupancy(valid, grid, ext, nx, ny), extent=ext)
@@ -333,8 +333,8 @@ def daily_counts_in_derived_grid(spark: SparkSession, folder: str, nx: int = GRI
     rows = attach_cards(inputs.coordinates(spark, folder), cur, "inner", ("createddatetime",))
     # Two passes (the extent, then the counts) read one narrow checkpoint
     # instead of repeating the version reduction and the join.
-    rows = (rows.where(is_finite("latitude") & is_finite("longitude"))
-            .select("latitude", "longitude", "createddatetime").checkpoint(eager=True))
+    rows = materialize(rows.where(is_finite("latitude") & is_finite("longitude"))
+                       .select("latitude", "longitude", "createddatetime"))
     ext = extent_of(rows, "latitude", "longitude")
     if ext.empty:
         return spark.createDataFrame([], "count double, createddatetime date")

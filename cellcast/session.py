@@ -10,9 +10,10 @@ of its own, so no run ever deletes or overwrites another run's files.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "cellcast.output.dir"
 
@@ -21,7 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job files.
 
     ``cellcast.output.dir`` wins when set; otherwise ``spark.checkpoint.dir``
-    or the context's checkpoint directory.
+    or the context's checkpoint directory.  A local-mode session without any
+    of them (one machine, so a local folder is shared by every task) gets a
+    fresh temporary folder as its checkpoint directory; a cluster session
+    without one is an error.
     """
     for key in (OUTPUT_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -30,12 +34,28 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.sparkContext.getCheckpointDir()
     if value:
         return value.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="cellcast-")
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or cellcast.output.dir) "
         "to a folder every executor can reach"
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where a job reads an intermediate result more than once; a lost
+    executor then costs a re-read, not a recomputation from the sources.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(join_path(shared_dir(spark), "checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
