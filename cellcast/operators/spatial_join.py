@@ -84,21 +84,13 @@ def group_points(pairs: DataFrame, key: str, point_fields: list[str], distinct:
     """Each rectangle key with the sorted array of its points.
 
     ``distinct=True`` keeps each distinct point once; ``False`` keeps repeated
-    input rows.  Arrays are sorted by the point fields in order.  Repeats are
-    counted map-side before the shuffle (a repeated row travels once, with its
-    multiplicity) and expanded again inside the final array.
+    input rows.  Arrays are sorted by the point fields in order.  The arrays
+    are built partially on each map task before the shuffle.
     """
-    fields = [F.col(c) for c in point_fields]
-    counted = pairs.groupBy(key, *point_fields).agg(F.count(F.lit(1)).alias("_n"))
-    if distinct:
-        agg = F.sort_array(F.collect_list(F.struct(*fields)))
-        out = counted.groupBy(key).agg(agg.alias(name))
-    else:
-        entries = F.sort_array(F.collect_list(F.struct(*fields, F.col("_n"))))
-        expand = F.flatten(F.transform(entries, lambda e: F.array_repeat(
-            F.struct(*[e[c].alias(c) for c in point_fields]), e["_n"].cast("int"))))
-        out = counted.groupBy(key).agg(expand.alias(name))
-    return out.withColumn(f"n_{name}", F.size(name).cast("bigint"))
+    s = F.struct(*[F.col(c) for c in point_fields])
+    agg = F.collect_set(s) if distinct else F.collect_list(s)
+    return (pairs.groupBy(key).agg(F.sort_array(agg).alias(name))
+            .withColumn(f"n_{name}", F.size(name).cast("bigint")))
 
 
 # --- polygons ----------------------------------------------------------------
