@@ -172,31 +172,39 @@ def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y
 
     The point-in-polygon work runs once per distinct location, which matters
     when many rows share one position; the matches are then joined back to
-    the point rows on the exact coordinates.
+    the point rows on the exact coordinates.  Locations are hash-partitioned
+    on their coordinates before they meet the (broadcast) band table, so the
+    per-edge flags are summed per location, part and ring by aggregations
+    that need no further shuffle; all the arithmetic is generated code.
     Output: every point column plus ``key``.
     """
     bands, h = polygon_bands(shapes, key, parts, band)
     # distinct() collapses repeats map-side before its shuffle, so a location
-    # shared by a third of all rows costs one row; the distinct locations are
-    # then spread over every core for the edge scans.
+    # shared by a third of all rows costs one row.
     locs = (points.where(is_finite(x) & is_finite(y))
             .select(F.col(x).alias("_px"), F.col(y).alias("_py")).distinct()
-            .repartition(cpu_partitions(points.sparkSession))
+            .repartition(cpu_partitions(points.sparkSession), "_px", "_py")
             .withColumn("_band", _tile_index(F.col("_py"), h)))
     px, py = F.col("_px"), F.col("_py")
     cand = (locs.join(bounded(bands, broadcast_rows), "_band")
             .where((F.col("_bx0") <= px) & (px <= F.col("_bx1")) & (F.col("_by0") <= py) & (py <= F.col("_by1"))))
-    pos = part_position(F.col("_edges"), px, py)
-    if boundary:
-        hit = pos["on_edge"] | pos["inside"]
-    else:
-        hit = ~pos["on_edge"] & pos["inside"]
-    # Aggregating the flag (rather than filtering on it) evaluates the edge
-    # scan once per candidate; a filter would be copied below the projection.
-    matches = (cand.groupBy("_px", "_py", "_key").agg(F.max(hit.cast("int")).alias("_hit"))
+    e = cand.select("_px", "_py", "_key", "_part", F.explode("_edges").alias("_e"))
+    flags = e.select("_px", "_py", "_key", "_part", F.col("_e._ring").alias("_ring"),
+                     _on_edge(F.col("_e"), px, py).cast("int").alias("_on"),
+                     _crosses(F.col("_e"), px, py).cast("int").alias("_x"))
+    rings = flags.groupBy("_px", "_py", "_key", "_part", "_ring").agg(
+        F.max("_on").alias("_on"), (F.sum("_x") % 2).alias("_odd"))
+    partwise = rings.groupBy("_px", "_py", "_key", "_part").agg(
+        F.max("_on").alias("_on"),
+        F.max(F.when(F.col("_ring") == 0, F.col("_odd"))).alias("_shell"),
+        F.max(F.when(F.col("_ring") > 0, F.col("_odd"))).alias("_hole"))
+    inside = (F.coalesce(F.col("_shell"), F.lit(0)) == 1) & (F.coalesce(F.col("_hole"), F.lit(0)) == 0)
+    hit = (F.col("_on") == 1) | inside if boundary else (F.col("_on") == 0) & inside
+    matches = (partwise.groupBy("_px", "_py", "_key").agg(F.max(hit.cast("int")).alias("_hit"))
                .where(F.col("_hit") == 1).select("_px", "_py", F.col("_key").alias(key)))
     pts = points.where(is_finite(x) & is_finite(y))
     # The match table is derived, so its size is known only at run time:
-    # adaptive execution turns this join into a broadcast when it is small.
+    # adaptive execution turns this join into a broadcast when it is small,
+    # and splits a hot location's partition when it is not.
     out = pts.join(matches, (pts[x] == matches["_px"]) & (pts[y] == matches["_py"]))
     return out.drop("_px", "_py")
