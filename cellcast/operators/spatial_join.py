@@ -10,8 +10,8 @@ join.  Both joins here turn the geometry into an equi-join on a tile key
 * polygons are cut into horizontal bands.  Each polygon part keeps, per
   band, the edges that reach into the band; a point joins the parts present
   in its band, is checked against the part's box, and then counts crossings
-  of a ray towards +x with those edges only (even-odd rule), plus an exact
-  on-edge test.  Crossings use the half-open rule, so a ray through a vertex
+  of a ray towards +x with those edges only (even-odd rule, per ring), plus
+  an exact on-edge test.  Crossings use the half-open rule, so a ray through a vertex
   counts once (Hormann and Agathos, Computational Geometry 2001).
 
 The tile side is chosen from the polygon layer, never from the points, so
@@ -145,20 +145,6 @@ def _crosses(e, px: Column, py: Column) -> Column:
     return straddles & (px < x_at)
 
 
-def part_position(edges: Column, px: Column, py: Column) -> Column:
-    """STRUCT<on_edge, inside>: the point against one polygon part.
-
-    ``inside`` means inside the shell (ring 0) and outside every hole, by the
-    even-odd rule per ring; ``on_edge`` means on some edge of some ring.
-    """
-    on_edge = F.exists(edges, lambda e: _on_edge(e, px, py))
-    hits = F.transform(F.filter(edges, lambda e: _crosses(e, px, py)), lambda e: e["_ring"])
-    shell_odd = F.size(F.filter(hits, lambda k: k == 0)) % 2 == 1
-    holes_even = F.forall(F.array_distinct(F.filter(hits, lambda k: k > 0)),
-                          lambda k: F.size(F.filter(hits, lambda z: z == k)) % 2 == 0)
-    return F.struct(on_edge.alias("on_edge"), (shell_odd & holes_even).alias("inside"))
-
-
 def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y: str = "y",
                  parts: str = "parts", boundary: bool = False, band: float | None = None,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
