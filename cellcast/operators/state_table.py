@@ -92,9 +92,7 @@ class StateTable:
     def _moves_of(self, latest: DataFrame) -> DataFrame:
         """Signed bucket moves of a reduced batch against the committed table."""
         k, v = self.key, self.version
-        ids = latest.select(F.col(k).alias("_k"))
-        before = self.current()
-        before = before.join(ids, before[k] == ids["_k"], "left_semi").select(
+        before = self.current(only=latest.select(k)).select(
             F.col(k).alias("_pk"), F.col(v).alias("_pv"), *[F.col(b).alias(f"_old_{b}") for b in self.buckets])
         j = latest.join(before, latest[k] == before["_pk"], "left")
         # Newer than the stored version, a missing version counting as earliest.
@@ -117,8 +115,13 @@ class StateTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def current(self) -> DataFrame:
-        """The table now: one row per key, the newest version seen."""
+    def current(self, only: DataFrame | None = None) -> DataFrame:
+        """The table now: one row per key, the newest version seen.
+
+        ``only`` (a one-column frame of keys) restricts the result to those
+        keys; the restriction is applied to the stored rows before the
+        per-key reduction, so only matching rows are shuffled.
+        """
         log = self._log()
         snaps = [r for r in log if r["kind"] == "snapshot"]
         base = max(snaps, key=lambda r: r["seq"]) if snaps else None
@@ -132,7 +135,11 @@ class StateTable:
                 raise ValueError(f"state table at {self.path} is empty and has no schema")
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
-        return latest_per_key(reader.parquet(*paths), self.key, self.version)
+        rows = reader.parquet(*paths)
+        if only is not None:
+            keys = only.select(F.col(only.columns[0]).alias("_only")).distinct()
+            rows = rows.join(keys, rows[self.key] == keys["_only"], "left_semi")
+        return latest_per_key(rows, self.key, self.version)
 
     def compact(self) -> int:
         """Write the current table as a snapshot covering every commit so far."""
