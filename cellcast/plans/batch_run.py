@@ -51,3 +51,20 @@ def incident_analysis_run(spark: SparkSession, folder: str, root: str | None = N
     report = spark.createDataFrame(sizes, "stage string, n_rows bigint")
     report.coalesce(1).write.parquet(join_path(run, "report"))
     return spark.read.parquet(join_path(run, "report"))
+
+
+# --- Reference SQL (DuckDB) stating the result; the tests compare the job with it.
+
+def _count(stage: str, sql: str) -> str:
+    return f"SELECT '{stage}' AS stage, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql.strip()}) AS q"
+
+
+INCIDENT_ANALYSIS_RUN_SQL = "\nUNION ALL\n".join([
+    _count("offenders", incidents.OFFENDER_CARD_EXTRACT_SQL),
+    _count("card_locations", incidents.CARD_LOCATION_EXTRACT_SQL),
+    _count("victim_days", incidents.VICTIM_DAILY_COUNTS_SQL),
+    "SELECT 'grid_cells' AS stage, CAST(100 AS BIGINT) AS n_rows",
+    _count("occupied_cells", grids.GRID_OCCUPANCY_SQL),
+    _count("tagged_incidents", grids.INCIDENT_CELL_TAGGING_SQL),
+    _count("valid_shapes", districts.DISTRICT_SHAPE_INGEST_SQL),
+])

@@ -10,6 +10,7 @@ from cellcast.functions.timecols import MICROS_PER_HOUR
 from cellcast.operators.spatial_join import rect_join
 from cellcast.operators.state_table import StateTable
 from cellcast.plans import inputs
+from cellcast.plans import reference_sql as R
 from cellcast.session import join_path, new_run_dir
 from cellcast.sources.tables import stream_table, table_schema
 from cellcast.streaming.cards import (count_stream, counts_from_moves, hour_number, local_day_number, tag_stream,
@@ -74,3 +75,29 @@ def streaming_cell_tagging(spark: SparkSession, folder: str, root: str | None =
         return spark.read.schema("id bigint, cell_id bigint, latitude double, longitude double").parquet(sink)
     except AnalysisException:
         return spark.createDataFrame([], "id bigint, cell_id bigint, latitude double, longitude double")
+
+
+# --- Reference SQL (DuckDB) stating each result; the tests compare the jobs with it.
+
+CARD_STATE_UPSERT_SQL = f"WITH {R.CURRENT_CARDS} SELECT * FROM cur"
+
+STREAMING_CARD_UPSERT_SQL = CARD_STATE_UPSERT_SQL
+
+STREAMING_DAILY_COUNTS_SQL = f"""
+WITH {R.CURRENT_CARDS}
+SELECT {R.local_date('datetime')} AS day, count(*) AS n_cards FROM cur GROUP BY 1
+"""
+
+STREAMING_CELL_TAGGING_SQL = f"""
+WITH {R.CELLS}, {R.POINTS}
+SELECT p.id, c.cell_id, p.latitude, p.longitude FROM pts p JOIN cells c
+  ON c.min_x < p.latitude AND p.latitude < c.max_x AND c.min_y < p.longitude AND p.longitude < c.max_y
+"""
+
+STREAMING_HOURLY_CELL_COUNTS_SQL = f"""
+WITH {R.CURRENT_CARDS}, {R.CELLS}, {R.POINTS}
+SELECT c.cell_id, {R.hour_floor('cu.datetime')} AS hour, count(*) AS n_cards
+FROM cur cu JOIN pts p ON p.id = cu.id JOIN cells c
+  ON c.min_x < p.latitude AND p.latitude < c.max_x AND c.min_y < p.longitude AND p.longitude < c.max_y
+GROUP BY 1, 2
+"""
