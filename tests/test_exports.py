@@ -115,3 +115,52 @@ def test_cell_fits_reproduce_their_sigma2(spark, folders):
             assert abs(r["phi"]) < 1 and abs(r["theta"]) < 1
         elif r["status"] == "constant":
             assert np.all(y == r["c"])
+
+
+def dense(pairs):
+    """Daily values from (day, value) pairs, zero-filled from the first to the last day."""
+    import datetime as dt
+    by_day = dict(pairs)
+    first, last = min(by_day), max(by_day)
+    return np.array([by_day.get(first + dt.timedelta(days=i), 0.0) for i in range((last - first).days + 1)]), last
+
+
+def check_forecast(y, rows, horizon):
+    fit = arima.fit_one(y)
+    assert fit["sigma2"] * (len(y) - 1) <= brute_min_css(y, 201) * (1 + 1e-9)
+    e = arima.css_residuals(y, fit["c"], fit["phi"], fit["theta"])
+    f = fit["c"] + fit["phi"] * y[-1] + fit["theta"] * e[-1]
+    assert [r["step"] for r in rows] == list(range(1, horizon + 1))
+    for r in rows:
+        assert r["forecast"] == pytest.approx(f, rel=1e-9, abs=1e-12)
+        f = fit["c"] + fit["phi"] * f
+
+
+def test_joined_forecast_is_at_the_css_minimum(spark, folders):
+    folder = folders["sf0.001"]
+    counts = duck(folder).execute(grids.DAILY_JOINED_COUNTS_SQL).fetchall()
+    y, last = dense([(d, c) for c, d in counts])
+    rows = forecasts.joined_daily_forecast(spark, folder).orderBy("step").collect()
+    check_forecast(y, rows, 10)
+    import datetime as dt
+    assert rows[0]["day"] == last + dt.timedelta(days=1)
+
+
+def test_district_forecasts_are_at_the_css_minimum(spark, folders):
+    import datetime as dt
+    folder = folders["sf0.001"]
+    counts = duck(folder).execute(districts.DISTRICT_DAILY_COUNTS_SQL).fetchall()
+    first = min(d for _, d, _ in counts)
+    last = max(d for _, d, _ in counts)
+    got = {}
+    for r in forecasts.district_arima_forecast(spark, folder).orderBy("shape_id", "step").collect():
+        got.setdefault(r["shape_id"], []).append(r)
+    assert set(got) == {s for s, _, _ in counts}
+    for shape in sorted(got)[:12]:
+        by_day = {d: float(n) for s, d, n in counts if s == shape}
+        y = np.array([by_day.get(first + dt.timedelta(days=i), 0.0) for i in range((last - first).days + 1)])
+        if np.all(y == y[0]):
+            assert all(r["forecast"] == pytest.approx(y[0]) for r in got[shape])
+            continue
+        check_forecast(y, got[shape], 7)
+        assert got[shape][0]["day"] == last + dt.timedelta(days=1)
