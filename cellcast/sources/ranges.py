@@ -9,8 +9,6 @@ arguments, never defaults.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,24 +52,14 @@ def read_jdbc_query(spark: SparkSession, url: str, sql: str, column: str | None
     return read_jdbc(spark, url, f"({sql}) q", column, lower, upper, parts, **options)
 
 
-def column_bounds(df: DataFrame, column: str) -> tuple[int | None, int | None]:
-    r = df.agg(F.min(column).alias("a"), F.max(column).alias("b")).first()
-    return r["a"], r["b"]
-
-
-def read_in_ranges(df: DataFrame, column: str, parts: int, lower: int | None = None,
-                   upper: int | None = None) -> DataFrame:
-    """Read any source as ``parts`` range scans of ``column``, unioned.
+def read_in_ranges(df: DataFrame, column: str, parts: int) -> DataFrame:
+    """Spread any source over ``parts`` contiguous ranges of ``column``.
 
-    Each scan carries its range as a pushed filter, so a source clustered by
-    the column reads only its own row groups.  Bounds default to the column's
-    min and max; rows outside them still arrive.
+    The source is read once; rows are range-partitioned on the column (nulls
+    in the first range, values beyond the sampled bounds in the first or last),
+    so every row arrives exactly once and each task holds one id range, as a
+    parallel range extract from a database would.
     """
-    if lower is None or upper is None:
-        lo, hi = column_bounds(df, column)
-        lower = lo if lower is None else lower
-        upper = hi if upper is None else upper
-    if lower is None:
-        return df
-    scans = [df.where(F.expr(p)) for p in range_predicates(column, int(lower), int(upper), parts)]
-    return reduce(DataFrame.unionAll, scans)
+    if parts < 1:
+        raise ValueError("parts must be at least 1")
+    return df.repartitionByRange(parts, F.col(column))
