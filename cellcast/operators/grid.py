@@ -169,6 +169,7 @@ def ordinal(df: DataFrame, order: list[str], name: str = "ordinal", single_task_
     sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_bucket", (F.sum("_size").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
+    # One offset per key range: at most ``buckets`` rows.
     return (b.withColumn("_local", local)
             .join(F.broadcast(offsets), "_bucket")
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))

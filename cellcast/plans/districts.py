@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.geometry import first_vertex, geojson_feature, parts_bbox, parts_wkt
 from cellcast.functions.timecols import local_date
 from cellcast.operators.shapes import parse_shapes, shape_summary, to_degrees, vertex_table
+from cellcast.operators.sizing import bounded
 from cellcast.operators.spatial_join import polygon_join
 from cellcast.plans import inputs
 from cellcast.plans import reference_sql as R
@@ -81,8 +82,7 @@ def _district_matches(spark: SparkSession, folder: str, boundary: bool) -> DataF
     pairs = polygon_join(pts, deg.select("shape_id", "parts"), "shape_id", "longitude", "latitude",
                          boundary=boundary)
     layers = deg.select("shape_id", "layer")
-    # One row per valid record of the boundary layer: bounded by the layer.
-    return pairs.join(F.broadcast(layers), "shape_id").select("shape_id", "layer", "id", "latitude", "longitude")
+    return pairs.join(bounded(layers), "shape_id").select("shape_id", "layer", "id", "latitude", "longitude")
 
 
 def district_incident_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,7 @@ def occupancy(valid: DataFrame, grid: DataFrame, ext: Extent, nx: int, ny: int)
     """Cells holding at least one position, closed edges, with their counts."""
     counts = (cells_touching(valid, "x", "y", ext, nx, ny)
               .groupBy("cell_id").agg(F.count(F.lit(1)).alias("n_positions")))
-    # The grid has nx * ny rows by construction.
+    # The grid has nx * ny rows by construction, so it is broadcast as is.
     return counts.join(F.broadcast(grid.select("cell_id", "min_x", "max_x", "min_y", "max_y")), "cell_id").select(
         "cell_id", "min_x", "max_x", "min_y", "max_y", "n_positions")
 
