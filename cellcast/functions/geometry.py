@@ -77,11 +77,6 @@ def parts_coords(parts, field: str) -> Column:
         _col(parts), lambda p: F.transform(p, lambda r: F.transform(r, lambda v: v[field])))))
 
 
-def ring_bbox(ring) -> Column:
-    xs, ys = ring_coords(ring, "x"), ring_coords(ring, "y")
-    return F.struct(F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
-                    F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"))
-
 
 def parts_bbox(parts) -> Column:
     """Bounding box of a geometry."""

@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.functions.geometry import is_finite
 from cellcast.operators.state_table import latest_per_key
 
 CARD_COLUMNS = ["id", "addresscode", "addresstext", "applicantlocation",
@@ -65,14 +64,6 @@ def exclude_ids(df: DataFrame, ids: Iterable[int], column: str = "id") -> DataFr
     return df.where(c.isNotNull() & ~c.isin(ids)) if ids else df.where(c.isNotNull())
 
 
-def keep_ids(df: DataFrame, ids: Iterable[int], column: str = "id") -> DataFrame:
-    """Drop rows whose id is in ``ids``, keeping rows with a null id."""
-    ids = list(ids)
-    if any(i is None for i in ids):
-        raise ValueError("the exclusion list may not contain null")
-    c = F.col(column)
-    return df.where(c.isNull() | ~c.isin(ids)) if ids else df
-
 
 def with_victims(cards: DataFrame, victims: DataFrame, key: str = "id", ref: str = "cardid") -> DataFrame:
     """Cards with at least one victim, each once: a left semi join."""
@@ -95,14 +86,3 @@ def attach_cards(gps: DataFrame, cards: DataFrame, how: str = "inner",
     g = gps.withColumnRenamed("id", "gps_id")
     return (g.join(c, g["gps_id"] == c["_card_id"], how)
             .withColumnRenamed("_card_id", "id"))
-
-
-def usable_points(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Rows whose two coordinates are non-null and finite."""
-    return df.where(is_finite(x) & is_finite(y))
-
-
-def first_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key when rows sharing a key are equal (a cheap hash dedup)."""
-    return df.dropDuplicates([key])
-

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import corner_ring, is_finite, point_wkt, rectangle_ring, ring_wkt, self_crossing
 from cellcast.functions.timecols import local_date
-from cellcast.operators.cards import attach_cards, with_victims
+from cellcast.operators.cards import attach_cards
 from cellcast.operators.grid import (Extent, assign_cells, cells_touching, edge, equal_grid, extent, extent_of)
 from cellcast.operators.series import count_by_period
 from cellcast.operators.sizing import bounded

@@ -164,3 +164,34 @@ def test_district_forecasts_are_at_the_css_minimum(spark, folders):
             continue
         check_forecast(y, got[shape], 7)
         assert got[shape][0]["day"] == last + dt.timedelta(days=1)
+
+
+def test_writers_and_positional_reader_round_trip(spark, folders, scratch_dir):
+    from cellcast.sources.csv import read_positional, write_csv
+    from cellcast.sources.geotext import write_geojson, write_wkt
+    folder = folders["sf0.001"]
+    valid, _ = inputs.shapes(spark, folder)
+    write_wkt(valid, f"{scratch_dir}/wkt", attrs=("shape_id",))
+    lines = spark.read.text(f"{scratch_dir}/wkt").select(
+        F.split("value", "\t")[0].alias("w"), F.split("value", "\t")[1].cast("long").alias("shape_id"))
+    back = parse_wkt(lines, "w", "_p").collect()
+    assert as_map(back, "shape_id", "_p_parts") == as_map(valid.collect(), "shape_id", "parts")
+    deg = to_degrees(valid)
+    write_geojson(deg, f"{scratch_dir}/geojson", properties=("shape_id", "population"))
+    feats = [json.loads(r["value"]) for r in spark.read.text(f"{scratch_dir}/geojson").collect()]
+    assert sorted(f["properties"]["shape_id"] for f in feats) == sorted(r["shape_id"] for r in valid.collect())
+    raw = read_table(spark, folder, "raw_positions")
+    write_csv(raw, f"{scratch_dir}/positions", header=False)
+    again = read_positional(spark, f"{scratch_dir}/positions", 4)
+    # CSV has one spelling for empty text and null; the reader gives null for both.
+    want = [tuple(None if v == "" else v for v in r) for r in raw.collect()]
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(want, key=str)
+
+
+def test_ordered_extracts_come_in_order(spark, folders):
+    folder = folders["sf0.001"]
+    ids = [r["id"] for r in incidents.victim_cards_in_city(spark, folder).collect()]
+    assert ids == sorted(ids) and len(ids) == len(set(ids))
+    sample = [r["gps_id"] for r in incidents.incident_sample_extract(spark, folder).collect()]
+    everything = sorted(r["id"] for r in read_table(spark, folder, "card_coordinates").collect())
+    assert sample == everything[:1500]
