@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a broadcast side may hold.  Rows here are narrow (ids, bounds, tiles),
-# so this stays far below executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a broadcast side may hold.  Rows here are narrow (ids, bounds, tiles:
+# under 100 bytes), so this stays far below executor memory.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+# Bytes a broadcast side may hold when its rows carry arrays.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -24,6 +26,16 @@ def bounded(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
+def bounded_bytes(df: DataFrame, row_bytes, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when the estimated size (sum of ``row_bytes``) fits ``limit``.
+
+    For sides whose rows carry arrays, where a row count says little.  The
+    sum is one aggregation over ``df``; use it on materialized inputs.
+    """
+    total = df.agg(F.sum(row_bytes).alias("b")).first()["b"] or 0
+    return F.broadcast(df) if total <= limit else df
+
+
 def cpu_partitions(spark) -> int:
     """Partitions for a CPU-heavy stage: at least one per core.
 

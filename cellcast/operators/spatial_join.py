@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite
 from cellcast.session import materialize
-from cellcast.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded, cpu_partitions
+from cellcast.operators.sizing import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, bounded, bounded_bytes,
+                                      cpu_partitions)
 
 RECT_BOUNDS = ("min_x", "max_x", "min_y", "max_y")
 # A rectangle spans at most this many tiles along an axis.
@@ -147,7 +148,7 @@ def _crosses(e, px: Column, py: Column) -> Column:
 
 def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y: str = "y",
                  parts: str = "parts", boundary: bool = False, band: float | None = None,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Pairs of points and polygon shapes holding them.
 
     ``shapes`` has a key column and a ``parts`` geometry column in the points'
@@ -172,7 +173,9 @@ def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y
             .repartition(cpu_partitions(points.sparkSession), "_px", "_py")
             .withColumn("_band", _tile_index(F.col("_py"), h)))
     px, py = F.col("_px"), F.col("_py")
-    cand = (locs.join(bounded(bands, broadcast_rows), "_band")
+    # Band rows carry edge arrays: size the broadcast in bytes (about 48 per edge).
+    band_bytes = F.lit(64) + F.size("_edges") * F.lit(48)
+    cand = (locs.join(bounded_bytes(bands, band_bytes, broadcast_bytes), "_band")
             .where((F.col("_bx0") <= px) & (px <= F.col("_bx1")) & (F.col("_by0") <= py) & (py <= F.col("_by1"))))
     e = cand.select("_px", "_py", "_key", "_part", F.explode("_edges").alias("_e"))
     flags = e.select("_px", "_py", "_key", "_part", F.col("_e._ring").alias("_ring"),
