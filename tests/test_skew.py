@@ -33,8 +33,13 @@ def test_hot_location_in_polygon_and_rectangle_joins(spark):
     want = sorted([(i, 1) for i in range(n) if inside(xs[i], ys[i], arrow)]
                   + [(i, 2) for i in range(n) if inside(xs[i], ys[i], square) and not inside(xs[i], ys[i], hole)])
     assert got == want
+    # Without the broadcast the bands shuffle on the band key; the result is the same.
+    shuffled = polygon_join(pts, shapes, "zone", broadcast_bytes=0).select("pid", "zone").collect()
+    assert sorted(tuple(r) for r in shuffled) == want
     cells = spark.createDataFrame([(k, float(k), float(k + 1), 0.0, 10.0) for k in range(10)],
                                   "cell_id long, min_x double, max_x double, min_y double, max_y double")
+    assert sorted(tuple(r) for r in rect_join(pts, cells, broadcast_rows=0).select("pid", "cell_id").collect()) == \
+        sorted(tuple(r) for r in rect_join(pts, cells).select("pid", "cell_id").collect())
     counts = {r["cell_id"]: r["n"] for r in rect_join(pts, cells).groupBy("cell_id").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     assert counts[3] == sum(1 for x, y in zip(xs, ys) if 3 < x < 4 and 0 < y < 10)
