@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.session import materialize
-from cellcast.functions.geometry import mercator_lat, mercator_lon, mercator_to_degrees, parse_wkt, ring_count, vertex_count
+from cellcast.functions.geometry import (close_ring, mercator_lat, mercator_lon, mercator_to_degrees, parse_wkt,
+                                        ring_count, vertex_count)
 
 
 def parse_shapes(shapes: DataFrame, wkt: str = "wkt", checkpointed: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +68,6 @@ def polygons_from_vertices(vertices: DataFrame, key: str, order: str = "seq", x:
     first.  Ring 0 of a part is its shell.  A ring's vertices are one group,
     bounded by the geometry, not by the table.
     """
-    from cellcast.functions.geometry import close_ring
     part_col = F.col(part) if part else F.lit(0)
     ring_col = F.col(ring) if ring else F.lit(0)
     v = vertices.select(F.col(key).alias(key), part_col.alias("_part"), ring_col.alias("_ring"),

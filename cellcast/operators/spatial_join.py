@@ -51,7 +51,8 @@ def rect_tile(rects: DataFrame) -> float:
     return _tile_from_sizes(rects.select(size.alias("_size")), 1.0, MAX_TILES_PER_AXIS)
 
 
-def _tile_index(v: Column, t: float) -> Column:
+def tile_index(v: Column, t: float) -> Column:
+    """Index of the tile (or band) of side ``t`` holding ``v``."""
     return F.floor(v / F.lit(t)).cast("bigint")
 
 
@@ -67,10 +68,10 @@ def rect_join(points: DataFrame, rects: DataFrame, x: str = "x", y: str = "y", b
     """
     t = tile or rect_tile(rects)
     tiles = (rects.where(is_finite("min_x") & is_finite("max_x") & is_finite("min_y") & is_finite("max_y"))
-             .withColumn("_tx", F.explode(F.sequence(_tile_index(F.col("min_x"), t), _tile_index(F.col("max_x"), t))))
-             .withColumn("_ty", F.explode(F.sequence(_tile_index(F.col("min_y"), t), _tile_index(F.col("max_y"), t)))))
+             .withColumn("_tx", F.explode(F.sequence(tile_index(F.col("min_x"), t), tile_index(F.col("max_x"), t))))
+             .withColumn("_ty", F.explode(F.sequence(tile_index(F.col("min_y"), t), tile_index(F.col("max_y"), t)))))
     pts = (points.where(is_finite(x) & is_finite(y))
-           .withColumn("_tx", _tile_index(F.col(x), t)).withColumn("_ty", _tile_index(F.col(y), t)))
+           .withColumn("_tx", tile_index(F.col(x), t)).withColumn("_ty", tile_index(F.col(y), t)))
     px, py = F.col(x), F.col(y)
     if boundary:
         cond = (F.col("min_x") <= px) & (px <= F.col("max_x")) & (F.col("min_y") <= py) & (py <= F.col("max_y"))
@@ -127,7 +128,7 @@ def polygon_bands(shapes: DataFrame, key: str, parts: str = "parts", band: float
     h = band or band_height(shapes, parts)
     e = _edges_of_parts(shapes, key, parts)
     e = e.withColumn("_band", F.explode(F.sequence(
-        _tile_index(F.least("y1", "y2"), h), _tile_index(F.greatest("y1", "y2"), h))))
+        tile_index(F.least("y1", "y2"), h), tile_index(F.greatest("y1", "y2"), h))))
     bands = e.groupBy("_key", "_part", "_band", "_bx0", "_bx1", "_by0", "_by1").agg(
         F.collect_list(F.struct("_ring", "x1", "y1", "x2", "y2")).alias("_edges"))
     # Built once and read twice (size check, join): cut the lineage.
@@ -171,7 +172,7 @@ def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y
     locs = (points.where(is_finite(x) & is_finite(y))
             .select(F.col(x).alias("_px"), F.col(y).alias("_py")).distinct()
             .repartition(cpu_partitions(points.sparkSession), "_px", "_py")
-            .withColumn("_band", _tile_index(F.col("_py"), h)))
+            .withColumn("_band", tile_index(F.col("_py"), h)))
     px, py = F.col("_px"), F.col("_py")
     # Band rows carry edge arrays: size the broadcast in bytes (about 48 per edge).
     band_bytes = F.lit(64) + F.size("_edges") * F.lit(48)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from cellcast.functions.geometry import corner_ring, is_finite, point_wkt, rectangle_ring, ring_wkt, self_crossing
 from cellcast.functions.timecols import local_date
 from cellcast.operators.cards import attach_cards
-from cellcast.operators.grid import (Extent, assign_cells, cells_touching, edge, equal_grid, extent, extent_of)
+from cellcast.operators.grid import (Extent, assign_cells, cells_touching, edge, equal_grid, extent, extent_of,
+                                    stored_cells)
 from cellcast.operators.series import count_by_period
 from cellcast.operators.sizing import bounded
-from cellcast.operators.spatial_join import group_points, polygon_join, rect_join, rect_tile
+from cellcast.operators.shapes import shape_summary
+from cellcast.operators.spatial_join import group_points, polygon_join, rect_join, rect_tile, tile_index
 from cellcast.operators.typing import type_incidents, type_positions
 from cellcast.plans import inputs
 from cellcast.plans import reference_sql as R
@@ -148,7 +150,6 @@ def incident_cell_tagging_job(spark: SparkSession, raw_incidents: DataFrame, gri
     With ``out_dir`` the result is the written CSV read back, so callers do
     not repeat the typing and the join.
     """
-    from cellcast.operators.grid import stored_cells
     valid, quarantine = type_incidents(raw_incidents)
     tagged = tag_incidents(valid, stored_cells(grid))
     if not out_dir:
@@ -286,8 +287,6 @@ def shape_cell_cover(spark: SparkSession, folder: str) -> DataFrame:
     Boxes are tiled like rectangles; a pair is kept only in the tile holding
     the lower-left corner of the two boxes' overlap, so it appears once.
     """
-    from cellcast.operators.shapes import shape_summary
-    from cellcast.operators.spatial_join import _tile_index
     valid, _ = inputs.shapes(spark, folder)
     boxes = shape_summary(valid).select("shape_id", F.col("min_lat").alias("s_x0"), F.col("max_lat").alias("s_x1"),
                                         F.col("min_lon").alias("s_y0"), F.col("max_lon").alias("s_y1"))
@@ -295,16 +294,16 @@ def shape_cell_cover(spark: SparkSession, folder: str) -> DataFrame:
     t = rect_tile(cells)
 
     def tiles(df, x0, x1, y0, y1):
-        return (df.withColumn("_tx", F.explode(F.sequence(_tile_index(F.col(x0), t), _tile_index(F.col(x1), t))))
-                .withColumn("_ty", F.explode(F.sequence(_tile_index(F.col(y0), t), _tile_index(F.col(y1), t)))))
+        return (df.withColumn("_tx", F.explode(F.sequence(tile_index(F.col(x0), t), tile_index(F.col(x1), t))))
+                .withColumn("_ty", F.explode(F.sequence(tile_index(F.col(y0), t), tile_index(F.col(y1), t)))))
 
     ct = tiles(cells, "min_x", "max_x", "min_y", "max_y")
     st = tiles(boxes, "s_x0", "s_x1", "s_y0", "s_y1")
     j = st.join(bounded(ct), ["_tx", "_ty"]).where(
         (F.col("min_x") <= F.col("s_x1")) & (F.col("max_x") >= F.col("s_x0"))
         & (F.col("min_y") <= F.col("s_y1")) & (F.col("max_y") >= F.col("s_y0")))
-    own = ((_tile_index(F.greatest("min_x", "s_x0"), t) == F.col("_tx"))
-           & (_tile_index(F.greatest("min_y", "s_y0"), t) == F.col("_ty")))
+    own = ((tile_index(F.greatest("min_x", "s_x0"), t) == F.col("_tx"))
+           & (tile_index(F.greatest("min_y", "s_y0"), t) == F.col("_ty")))
     return j.where(own).select("shape_id", "cell_id")
 
 
