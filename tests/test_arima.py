@@ -101,3 +101,13 @@ def test_autofit_picks_differencing_for_a_random_walk():
     assert arima.auto_arima_one(walk, 3)["d"] == 1
     noise = rng.normal(size=400)
     assert arima.auto_arima_one(noise, 3)["d"] == 0
+
+
+def test_autofit_finds_autoregression_and_stays_stationary():
+    y = simulate(2.0, 0.7, 0.0, 600, seed=11)
+    out = arima.auto_arima_one(y, 5)
+    assert out["d"] == 0 and out["p"] >= 1
+    assert abs(out["ar"][0] - 0.7) < 0.1
+    assert all(np.isfinite(out["forecast"]))
+    noise = np.random.default_rng(12).normal(5.0, 1.0, 600)
+    assert arima.auto_arima_one(noise, 2)["p"] + arima.auto_arima_one(noise, 2)["q"] <= 1
