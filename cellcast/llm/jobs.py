@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm import bpe, host_rules, mixing, quality, shards, toxicity, url_reputation
+from cellcast.llm import bpe, host_rules, mixing, quality, set_join, shards, toxicity, url_reputation
 from cellcast.sources.tables import read_table
 
 #: Documents with a toxicity or quality score from here on count as class 1.
@@ -59,6 +59,11 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     return host_rules.judge_by_host(read_table(spark, folder, "documents"), "text", "source", ["doc_id"])
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90% of their 3-word shingles."""
+    return set_join.similar_texts(read_table(spark, folder, "documents"), width=3, percent=90)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for every page's url; labels of the document with the page's id tell bad pages."""
     bad = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).when(F.col("quality") == 1, 0)
