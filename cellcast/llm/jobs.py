@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm import bpe, host_rules, mixing, quality, set_join, shards, toxicity, url_reputation
+from cellcast.llm import bpe, host_rules, mixing, quality, set_join, shards, toxicity, url_reputation, vector_join
 from cellcast.sources.tables import read_table
 
 #: Documents with a toxicity or quality score from here on count as class 1.
@@ -89,3 +89,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
     return _judged(quality.score_quality(docs, quality.fit_quality(docs, labels)), _fold(5) == 0)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings whose cosine is at least 0.95."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return vector_join.similar_vectors(rows, cosine=0.95)
