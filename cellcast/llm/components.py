@@ -20,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a > b").distinct())
     seen = None
-    while True:
+    while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         above = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -31,6 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         links = materialize(below)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(
-                links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())
+            break
         seen = now
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())

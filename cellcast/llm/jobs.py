@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm import bpe, host_rules, mixing, quality, set_join, shards, toxicity, url_reputation, vector_join
+from cellcast.llm import bpe, host_rules, mixing, passages, quality, set_join, shards, toxicity, url_reputation, vector_join
 from cellcast.sources.tables import read_table
 
 #: Documents with a toxicity or quality score from here on count as class 1.
@@ -71,6 +71,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_reputation.judge_urls(read_table(spark, folder, "pages"), labels, URL_RULES)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))

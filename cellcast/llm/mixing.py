@@ -165,3 +165,20 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     return decided.join(targets.drop("p"), "stratum").select(
         F.col("id").alias("doc_id"), "source", "size", "source_size", "target",
         (F.col("sure") + F.col("p")).cast("int").alias("copies"))
+
+
+def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it; the columns stay the same.
+
+    ``mixed`` is the result of ``mix_sources`` for these rows.  Rows that share
+    id, source and size are told apart by a running number.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    left = docs.select(row.alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("from"),
+                       count_words(F.col("text")).alias("words"))
+    left = left.withColumn("number", F.row_number().over(Window.partitionBy("id", "from", "words").orderBy(F.lit(0))))
+    right = mixed.withColumn("place", F.row_number().over(Window.partitionBy("doc_id", "source", "size").orderBy("copies")))
+    same = (F.col("id").eqNullSafe(F.col("doc_id")) & F.col("from").eqNullSafe(F.col("source"))
+            & (F.col("words") == F.col("size")) & (F.col("number") == F.col("place")))
+    taken = left.join(right.where("copies > 0"), same)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -214,6 +214,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> T
     return model._replace(document=fit_documents(_document_terms(row[at], p, evidence[at], len(toxic)), toxic, weight))
 
 
+def judge_texts(data: np.ndarray, offsets: np.ndarray, model: ToxicWords, sure: float = 0.5) -> tuple[np.ndarray, list]:
+    """Score and toxic spans of every text of a slice."""
+    rows = len(offsets) - 1
+    words = find_words(data, offsets, LETTERS)
+    evidence = evidence_of(words.hash, find_words(data, offsets, LETTERS, STEM).hash, model)
+    at, p = word_marginals(words.row, evidence, model)
+    terms = _document_terms(words.row[at], p, evidence[at], rows)
+    spans: list = [[] for _ in range(rows)]
+    last = -2
+    for i in at[p >= sure]:
+        own = spans[words.row[i]]
+        start, end = (int(x[i] - offsets[words.row[i]]) for x in (words.start, words.end))
+        if own and i == last + 1:
+            own[-1]["end"] = end
+        else:
+            own.append({"start": start, "end": end})
+        last = i
+    return 1 / (1 + np.exp(-np.clip(terms @ model.document, -30, 30))), spans
+
+
 def score_toxicity(docs: DataFrame, model: ToxicWords, sure: float = 0.5) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``spans`` of every row's whole text.
 
@@ -223,31 +243,22 @@ def score_toxicity(docs: DataFrame, model: ToxicWords, sure: float = 0.5) -> Dat
     """
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def judge(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list]:
-        rows = len(offsets) - 1
-        words = find_words(data, offsets, LETTERS)
-        evidence = evidence_of(words.hash, find_words(data, offsets, LETTERS, STEM).hash, model)
-        at, p = word_marginals(words.row, evidence, model)
-        terms = _document_terms(words.row[at], p, evidence[at], rows)
-        spans: list = [[] for _ in range(rows)]
-        last = -2
-        for i in at[p >= sure]:
-            own = spans[words.row[i]]
-            start, end = (int(x[i] - offsets[words.row[i]]) for x in (words.start, words.end))
-            if own and i == last + 1:
-                own[-1]["end"] = end
-            else:
-                own.append({"start": start, "end": end})
-            last = i
-        return 1 / (1 + np.exp(-np.clip(terms @ model.document, -30, 30))), spans
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
-                score, spans = judge(data, offsets)
+                score, spans = judge_texts(data, offsets, model, sure)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:end], pa.array(score), pa.array(spans, type=span)],
                     names=["doc_id", "score", "spans"])
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, score double, spans array<struct<start:long,end:long>>")
+
+
+def keep_below(docs: DataFrame, model: ToxicWords, cut: float) -> DataFrame:
+    """Rows of ``docs`` whose text scores below ``cut``, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_slices(batch.column("text")):
+                yield batch.slice(first, end - first).filter(pa.array(judge_texts(data, offsets, model)[0] < cut))
+    return docs.mapInArrow(run, docs.schema)
