@@ -70,6 +70,26 @@ def fails(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
+def share(units: DataFrame, hits: str) -> float:
+    """Sum of column ``hits`` over the sum of ``n``; 0 for an empty table."""
+    seen = units.agg(F.sum(hits), F.sum("n")).first()
+    return (seen[0] or 0) / (seen[1] or 1)
+
+
+def prior_strength(units: DataFrame, hits: str, mean: float) -> float:
+    """How many trials the beta prior of units' rates counts for.
+
+    ``units`` has ``n`` trials and ``hits`` among them.  The variance of rates,
+    weighted by trials, less what counting alone explains is that of the prior.
+    """
+    seen = units.where("n > 0").agg(F.sum(F.col(hits) ** 2 / F.col("n")), F.sum("n"), F.count("*")).first()
+    spread = mean * (1 - mean)
+    if not seen[2]:
+        return 1.0
+    between = seen[0] / seen[1] - mean ** 2 - spread * seen[2] / seen[1]
+    return spread / min(max(between, spread / 1000), spread / 2) - 1
+
+
 def shrunk_rates(rows: DataFrame, host: str, failed: str) -> DataFrame:
     """Per host: ``n`` texts, ``n_failed``, and ``rate``, the mean of its beta posterior.
 
@@ -79,13 +99,8 @@ def shrunk_rates(rows: DataFrame, host: str, failed: str) -> DataFrame:
     hosts = rows.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("n"), F.sum(F.col(failed).cast("long")).alias("n_failed"))
     hosts = materialize(hosts)
-    raw = F.col("n_failed") / F.col("n")
-    seen = hosts.agg(F.sum("n_failed").alias("f"), F.sum("n").alias("n"), F.var_pop(raw).alias("v"),
-                     F.avg(1 / F.col("n")).alias("inverse")).first()
-    mean = min(max((seen["f"] or 0) / (seen["n"] or 1), 1e-6), 1 - 1e-6)
-    spread = mean * (1 - mean)
-    between = min(max((seen["v"] or 0.0) - spread * (seen["inverse"] or 0.0), spread / 1000), spread / 2)
-    strength = spread / between - 1
+    mean = min(max(share(hosts, "n_failed"), 1e-6), 1 - 1e-6)
+    strength = prior_strength(hosts, "n_failed", mean)
     return hosts.withColumn("rate", (F.col("n_failed") + mean * strength) / (F.col("n") + strength))
 
 

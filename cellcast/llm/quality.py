@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cellcast.executors import ship_by_value
-from cellcast.llm.samples import labelled_sample
+from cellcast.llm.samples import fit_on, labelled_sample
 from cellcast.llm.words import LINES, SPACED, find_words, text_slices
 
 ship_by_value(__name__)
@@ -101,22 +101,11 @@ def fit_discriminant(x: np.ndarray, label: np.ndarray, weight: np.ndarray, shrin
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Discriminant:
     """Fit on at most ``per_class`` labelled texts of either class."""
-    sample = labelled_sample(docs, labels, per_class)
-    rows = _statistics(sample, ["label", "weight"]).toArrow()
-    x = np.array(rows["statistics"].to_pylist(), dtype=float).reshape(rows.num_rows, -1)
-    return fit_discriminant(x, rows["label"].to_numpy(), rows["weight"].to_numpy())
-
-
-def _statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
-    rows = docs.select(*keep, "text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = text_statistics(batch.column(batch.num_columns - 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(list(x), type=pa.list_(pa.float64()))],
-                                             names=[*keep, "statistics"])
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(run, f"{fields}, statistics array<double>")
+    def fit(rows: pa.Table) -> Discriminant:
+        parts = [text_statistics(c) for c in rows["text"].chunks]
+        x = np.vstack(parts) if parts else text_statistics(pa.array([], type=pa.string()))
+        return fit_discriminant(x, rows["label"].to_numpy(), rows["weight"].to_numpy())
+    return Discriminant(*fit_on(labelled_sample(docs, labels, per_class), fit))
 
 
 def score_quality(docs: DataFrame, model: Discriminant) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +28,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
         picked = known.withColumn("weight", F.lit(1.0))
     # At most 2 * per_class rows of three numbers, whatever the tables hold.
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label", "weight")
+
+
+def fit_on(sample: DataFrame, fit: Callable[[pa.Table], tuple]) -> tuple:
+    """Run ``fit`` on a bounded sample in one task, so that the driver holds only the result's arrays."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := list(batches):
+            model = pickle.dumps(tuple(fit(pa.Table.from_batches(found))))
+            yield pa.RecordBatch.from_arrays([pa.array([model], type=pa.binary())], names=["model"])
+    found = sample.repartition(1).mapInArrow(run, "model binary").first()
+    if found is None:
+        return fit(sample.limit(0).toArrow())
+    return pickle.loads(found["model"])

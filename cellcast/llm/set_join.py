@@ -1,8 +1,8 @@
 """Texts whose sets of word shingles are nearly equal, and the groups they form.
 
 Exact copies are put together first.  Each other set is laid out in hash
-order and cut into blocks, one more than the elements in which two similar
-sets can differ, so similar sets agree on some whole block.  An index lists
+order and cut into more blocks than the elements in which two similar sets
+can differ, so similar sets agree on some whole block.  An index lists
 the texts by block position and content; where the content differs, the whole
 block is skipped.  In each list the smallest text is compared with the others.
 Texts similar to it are in its group, and their answers follow from its own:
@@ -41,36 +41,41 @@ def word_set(words: np.ndarray, width: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=None)
-def size_steps(percent: int, upto: int = 1 << 40) -> np.ndarray:
-    """First sizes of classes such that similar sets are in the same or in neighbouring ones."""
+def size_steps(upto: int = 1 << 40) -> np.ndarray:
+    """First sizes of classes, so wide that similar sets are in the same or in neighbouring ones."""
     steps = [1]
     while steps[-1] < upto:
-        steps.append(-(-steps[-1] * 100 // percent))
-        if steps[-1] == steps[-2]:
-            steps[-1] += 1
+        steps.append(max(steps[-1] + 1, steps[-1] * 3 // 2))
     return np.array(steps)
 
 
-def block_count(largest: int, percent: int) -> int:
-    """One more than the elements in which similar sets of at most ``largest`` elements differ."""
-    return int(2 * largest * Fraction(100 - percent, 100 + percent)) + 1
+def most_changes(largest: int, percent: int) -> int:
+    """Elements in which similar sets of at most ``largest`` elements can differ."""
+    return int(2 * largest * Fraction(100 - percent, 100 + percent))
 
 
 def block_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     """Index keys of a set: class, block position and block content in one hash.
 
-    Every set is listed in its own size class and in the next larger one.
+    Every set is listed in its own size class, and in the next larger one if
+    that may hold similar sets.  ``percent`` is 75 or more.  There are somewhat
+    more blocks than changes, so that sets can do without their empty blocks:
+    a set with more filled blocks than changes shares one of them with every
+    similar set.  The rare others list their empty blocks as well.
     """
-    steps = size_steps(percent)
+    steps = size_steps()
     own = int(np.searchsorted(steps, len(elements), side="right")) - 1
     total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(elements ^ np.uint64(0x5851F42D4C957F2D)))])
     keys = []
-    for kind in (own, own + 1):
-        blocks = block_count(int(steps[kind + 1]) - 1, percent)
+    for kind in (own, own + 1) if 100 * len(elements) >= percent * steps[own + 1] else (own,):
+        changes = most_changes(int(steps[kind + 1]) - 1, percent)
+        blocks = changes + changes // 5 + 4
         edges = (np.arange(1, blocks) * ((1 << 64) / blocks)).astype(np.uint64)
         at = np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])
         place = np.arange(blocks, dtype=np.uint64) + np.uint64(kind << 40)
-        keys.append(mix((total[at[1:]] - total[at[:-1]]) ^ mix(place)))
+        listed = mix((total[at[1:]] - total[at[:-1]]) ^ mix(place))
+        filled = at[1:] > at[:-1]
+        keys.append(listed[filled] if filled.sum() > changes else listed)
     return np.concatenate(keys).view(np.int64)
 
 
@@ -82,33 +87,43 @@ def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield word_set(words.hash[a:b], width)
 
 
-def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: set size ``n``, two sums that identify the set, and its index keys."""
+def sketches(docs: DataFrame, width: int) -> DataFrame:
+    """Per row: set size ``n`` and two sums that identify the set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(s), *[int(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2)])
+                     for s in _sets(batch.column(1), width)]
+            columns = np.array(found, dtype=np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(np.ascontiguousarray(c)) for c in columns]],
+                                             names=["doc_id", "n", "sum1", "sum2"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, sum1 long, sum2 long")
+
+
+def index_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """A row of ``doc_id`` and ``key`` for every list of the index that a text is in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                sets = list(_sets(part.column(1), width))
-                sums = [[int(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for k in (1, 2)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], type=pa.int64()),
-                     *[pa.array(x, type=pa.int64()) for x in sums],
-                     pa.array([block_keys(s, percent) if len(s) else None for s in sets], type=pa.list_(pa.int64()))],
-                    names=["doc_id", "n", "sum1", "sum2", "keys"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n long, sum1 long, sum2 long, keys array<long>")
+                keys = [block_keys(s, percent) if len(s) else np.zeros(0, dtype=np.int64) for s in _sets(part.column(1), width)]
+                ids = np.repeat(part.column(0).to_numpy(), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(keys))], names=["doc_id", "key"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, key long")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and ``elements``, the text's set in ascending order as signed numbers."""
+    """``doc_id`` and ``elements``, the text's set with each hash cut to its upper half.
+
+    Half a hash tells elements apart well enough among the few texts that meet.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                sets = [np.sort(s.view(np.int64)) for s in _sets(part.column(1), width)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, type=pa.list_(pa.int64()))],
+                sets = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in _sets(part.column(1), width)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, type=pa.list_(pa.int32()))],
                                                  names=["doc_id", "elements"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, elements array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, elements array<int>")
 
 
 def settle_group(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -148,7 +163,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     blank text has none and is linked with nothing.  Repeated rows each get a
     row; rows that share an id form one node.  A null id gets a null component.
     """
-    found = materialize(sketches(docs, width, percent))
+    found = materialize(sketches(docs, width))
     known = found.where("n > 0 and doc_id is not null")
     # Exact copies count once from here on: the smallest id stands for all.
     copies = materialize(known.groupBy("n", "sum1", "sum2").agg(
@@ -156,23 +171,24 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     same = ["n", "sum1", "sum2"]
     copied = materialize(known.select("doc_id", *same).join(bounded(copies), same).where("doc_id > first")
                          .select("doc_id", "first"))
-    single = known.join(bounded(copied.select("doc_id").distinct()), "doc_id", "left_anti")
-    listed = single.select("doc_id", F.explode("keys").alias("key"))
+    single = docs.select("doc_id", "text").where("doc_id is not null and text is not null").join(
+        bounded(copied.select("doc_id").distinct()), "doc_id", "left_anti")
+    listed = index_keys(single, width, percent)
     first = F.min("doc_id").over(Window.partitionBy("key"))
     pairs = materialize(listed.withColumn("first", first).where("doc_id > first").select("first", "doc_id").distinct())
-    links = _settle(docs, pairs, width, percent)
+    links = _settle(docs, known.groupBy("doc_id").agg(F.max("n").alias("n")), pairs, width, percent)
     groups = components(links.unionByName(copied.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return found.join(bounded(groups), found["doc_id"] == groups["id"], "left").select(
         found["doc_id"], F.col("n").alias("n_shingles"), F.coalesce("component_id", found["doc_id"]).alias("component_id"))
 
 
-def _settle(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) among the texts listed with the same first text."""
+def _settle(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) among the texts listed with the same first text.  ``sizes`` has each set's ``n``."""
     members = pairs.unionByName(pairs.select("first", F.col("first").alias("doc_id")).distinct())
     needed = members.select("doc_id").distinct()
     texts = docs.join(bounded(needed), "doc_id", "left_semi")
-    sets = materialize(shingle_sets(texts, width))
-    sized = members.join(sets.select("doc_id", F.size("elements").alias("n")), "doc_id")
+    sets = shingle_sets(texts, width)
+    sized = members.join(sizes, "doc_id")
     # A large group is cut into chunks, and every two chunks meet in one task, with the first text in all.
     totals = sized.groupBy("first").agg(F.sum("n").alias("total"))
     chunks = F.ceil(F.col("total") * 2 / TASK_ELEMENTS).cast("int")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cellcast.executors import ship_by_value
-from cellcast.llm.samples import labelled_sample
+from cellcast.llm.samples import fit_on, labelled_sample
 from cellcast.llm.words import LETTERS, Words, find_words, shingles, text_slices
 
 ship_by_value(__name__)
@@ -187,7 +187,12 @@ def word_marginals(row: np.ndarray, evidence: np.ndarray, model: ToxicWords) ->
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicWords:
     """Fit on at most ``per_class`` labelled texts of either class."""
-    rows = labelled_sample(docs, labels, per_class).toArrow().combine_chunks().sort_by([("text", "ascending")])
+    return ToxicWords(*fit_on(labelled_sample(docs, labels, per_class), fit_texts))
+
+
+def fit_texts(rows: pa.Table) -> ToxicWords:
+    """Fit on all rows: ``text``, ``label`` and ``weight``."""
+    rows = rows.combine_chunks().sort_by([("text", "ascending")])
     toxic, weight = rows["label"].to_numpy(), rows["weight"].to_numpy()
     parts, before = [], 0
     for column in rows["text"].chunks:

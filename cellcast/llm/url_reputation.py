@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.llm.host_rules import prior_strength, share
 from cellcast.operators.sizing import bounded
 from cellcast.session import materialize
 
@@ -49,15 +50,6 @@ def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
-def _strength(level: DataFrame, rate: float) -> float:
-    """Pages that the prior of a level counts for, from how much its units differ."""
-    seen = level.where("n > 0").agg(F.var_pop(F.col("bad") / F.col("n")).alias("v"),
-                                    F.avg(1 / F.col("n")).alias("inverse")).first()
-    spread = rate * (1 - rate)
-    between = min(max((seen["v"] or 0.0) - spread * (seen["inverse"] or 0.0), spread / 1000), spread / 2)
-    return spread / between - 1
-
-
 def host_reputations(outcomes: DataFrame, credible: float = 1.64) -> DataFrame:
     """Per ``host``: ``n`` labelled pages, ``bad`` ones, ``rate`` and its lower bound ``low``.
 
@@ -72,16 +64,15 @@ def host_reputations(outcomes: DataFrame, credible: float = 1.64) -> DataFrame:
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
-    seen = hosts.agg(*sums).first()
-    overall = min(max((seen["bad"] or 0) / (seen["n"] or 1), 1e-6), 1 - 1e-6)
+    overall = min(max(share(hosts, "bad"), 1e-6), 1 - 1e-6)
 
     def posterior(level: DataFrame, prior: Column, strength: float) -> Column:
         return (F.col("bad") + prior * strength) / (F.col("n") + strength)
 
-    suffixes = suffixes.select("suffix", posterior(suffixes, F.lit(overall), _strength(suffixes, overall)).alias("above"))
+    suffixes = suffixes.select("suffix", posterior(suffixes, F.lit(overall), prior_strength(suffixes, "bad", overall)).alias("above"))
     domains = domains.join(suffixes, "suffix")
-    domains = domains.select("domain", "suffix", posterior(domains, F.col("above"), _strength(domains, overall)).alias("above"))
-    strength = _strength(hosts, overall)
+    domains = domains.select("domain", "suffix", posterior(domains, F.col("above"), prior_strength(domains, "bad", overall)).alias("above"))
+    strength = prior_strength(hosts, "bad", overall)
     rate = posterior(hosts, F.col("above"), strength)
     rated = hosts.join(domains, ["domain", "suffix"]).select("host", "n", "bad", rate.alias("rate"))
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + strength + 1))
