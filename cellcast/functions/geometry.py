@@ -115,8 +115,9 @@ def parse_wkt(df: DataFrame, wkt: str, prefix: str = "_wkt") -> DataFrame:
     raw = F.col(wkt)
     s = F.regexp_replace(raw, r"^\s+|\s+$", "")
     u = F.upper(s)
-    is_poly = u.rlike(r"(?s)^POLYGON\s*\(\s*\(.*\)\s*\)$")
-    is_multi = u.rlike(r"(?s)^MULTIPOLYGON\s*\(\s*\(\s*\(.*\)\s*\)\s*\)$")
+    rings = r"\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*\s*\)"
+    is_poly = u.rlike(rf"^POLYGON\s*{rings}\z")
+    is_multi = u.rlike(rf"^MULTIPOLYGON\s*\(\s*{rings}(?:\s*,\s*{rings})*\s*\)\z")
     is_empty = u.rlike(r"^[A-Z]+\s+EMPTY$")
     inner = F.regexp_extract(s, r"(?s)^[A-Za-z]+\s*\((.*)\)$", 1)
     part_texts = (F.when(is_poly, F.array(inner))

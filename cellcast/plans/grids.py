@@ -139,26 +139,23 @@ def tag_incidents(incidents: DataFrame, cells: DataFrame) -> DataFrame:
     return pairs.select(*TAGGED_COLUMNS)
 
 
-TAGGED_SCHEMA = ("cell_id bigint, min_x double, max_x double, min_y double, max_y double, id bigint, "
-                 "latitude double, longitude double, addresstext string, createddatetime timestamp")
-
-
 def incident_cell_tagging_job(spark: SparkSession, raw_incidents: DataFrame, grid: DataFrame,
                               out_dir: str | None) -> DataFrame:
     """Type incidents, tag them with the stored grid, write tagged rows and the quarantine.
 
-    With ``out_dir`` the result is the written CSV read back, so callers do
-    not repeat the typing and the join.
+    With ``out_dir`` the rows are computed once, for the CSV and for the caller;
+    CSV doesn't keep every text as it was, so it isn't read back.
     """
     valid, quarantine = type_incidents(raw_incidents)
     tagged = tag_incidents(valid, stored_cells(grid))
     if not out_dir:
         return tagged
+    tagged = materialize(tagged)
     rows = Observation("tagged")
-    path = write_csv(tagged.observe(rows, F.count(F.lit(1)).alias("rows")), join_path(out_dir, "tagged"))
+    write_csv(tagged.observe(rows, F.count(F.lit(1)).alias("rows")), join_path(out_dir, "tagged"))
     write_csv(quarantine, join_path(out_dir, "quarantine"))
     log.info("incident_cell_tagging: %d tagged rows", rows.get["rows"])
-    return read_csv(spark, path, schema=TAGGED_SCHEMA)
+    return tagged
 
 
 def tagged_incidents(spark: SparkSession, folder: str) -> DataFrame:

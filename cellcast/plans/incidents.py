@@ -15,8 +15,6 @@ from cellcast.plans import reference_sql as R
 from cellcast.sources.ranges import read_in_ranges
 from cellcast.sources.tables import read_table
 
-# Parallel ranges for whole-table extracts.
-EXTRACT_RANGES = 8
 # Rows in the trial extract.
 SAMPLE_ROWS = 1500
 
@@ -70,14 +68,14 @@ def incident_sample_extract(spark: SparkSession, folder: str, rows: int = SAMPLE
     return out.orderBy("gps_id").limit(rows)
 
 
-def offender_card_extract(spark: SparkSession, folder: str, parts: int = EXTRACT_RANGES) -> DataFrame:
+def offender_card_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The whole offender table, read in parallel ranges of offender_id."""
-    return read_in_ranges(read_table(spark, folder, inputs.OFFENDERS), "offender_id", parts)
+    return read_in_ranges(read_table(spark, folder, inputs.OFFENDERS), "offender_id")
 
 
-def card_source_extract(spark: SparkSession, folder: str, parts: int = EXTRACT_RANGES) -> DataFrame:
+def card_source_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The whole card table, read in parallel id ranges without loss or repeats."""
-    return read_in_ranges(inputs.cards(spark, folder), "id", parts)
+    return read_in_ranges(inputs.cards(spark, folder), "id")
 
 
 def victim_cards_in_city(spark: SparkSession, folder: str) -> DataFrame:

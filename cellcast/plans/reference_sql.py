@@ -40,7 +40,7 @@ typed AS (
     AND regexp_full_match(lo, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND isfinite(TRY_CAST(lo AS DOUBLE))
     AND regexp_full_match(i, '[0-9]+') AND TRY_CAST(i AS BIGINT) IS NOT NULL
     AND (c IS NULL
-         OR regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}')
+         OR regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+]03')
          OR regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z')))"""
 
 # Typed position file rows.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcast.operators.sizing import cpu_partitions
 
 def range_predicates(column: str, lower: int, upper: int, parts: int) -> list[str]:
     """SQL predicates splitting ``column`` into ``parts`` ranges that cover every row."""
@@ -52,14 +53,17 @@ def read_jdbc_query(spark: SparkSession, url: str, sql: str, column: str | None
     return read_jdbc(spark, url, f"({sql}) q", column, lower, upper, parts, **options)
 
 
-def read_in_ranges(df: DataFrame, column: str, parts: int) -> DataFrame:
+def read_in_ranges(df: DataFrame, column: str, parts: int | None = None) -> DataFrame:
     """Spread any source over ``parts`` contiguous ranges of ``column``.
 
-    The source is read once; rows are range-partitioned on the column (nulls
+    By default there are as many ranges as the source has files, and at least
+    one for each core.  The column is sampled first; then rows are range-partitioned on the column (nulls
     in the first range, values beyond the sampled bounds in the first or last),
     so every row arrives exactly once and each task holds one id range, as a
     parallel range extract from a database would.
     """
+    if parts is None:
+        parts = max(len(df.inputFiles()), cpu_partitions(df.sparkSession))
     if parts < 1:
         raise ValueError("parts must be at least 1")
     return df.repartitionByRange(parts, F.col(column))

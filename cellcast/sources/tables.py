@@ -27,17 +27,14 @@ def stream_table(
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read ``name``'s parquet files arriving in ``folder`` as a stream.
+    """Read the files of table ``name`` in ``folder`` as a stream.
 
-    Files are picked by name (``name.parquet`` or ``name*.parquet`` parts),
-    so a landing folder may hold several tables side by side.
+    The table may be one file or a folder of part files; other files of the
+    form ``name*.parquet`` that arrive later belong to it too.
     """
     if schema is None:
         schema = table_schema(spark, folder, name)
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

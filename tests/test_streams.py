@@ -11,6 +11,7 @@ from cellcast.operators.spatial_join import rect_join
 from cellcast.operators.state_table import StateTable
 from cellcast.plans import inputs, streams
 from cellcast.sources.tables import read_table
+from cellcast.sources.tables import stream_table
 from cellcast.streaming.cards import count_stream, counts_from_moves, local_day_number, upsert_stream
 
 
@@ -109,3 +110,13 @@ def test_state_table_compacts_itself(spark, folders, scratch_dir):
         table.merge(piece)
     assert table.snapshot_path() is not None
     assert rows(table.current()) == rows(current_cards(cards))
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, folders, scratch_dir):
+    batch = spark.read.parquet(os.path.join(folders["sf0.001"], "call_cards.parquet"))
+    batch.repartition(5).write.parquet(os.path.join(scratch_dir, "call_cards.parquet"))
+    for folder in (scratch_dir, folders["sf0.001"]):
+        query = (stream_table(spark, folder, "call_cards").writeStream.format("memory").queryName("cards_read")
+                 .option("checkpointLocation", os.path.join(scratch_dir, str(len(folder)))).trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table("cards_read").count() == batch.count()
