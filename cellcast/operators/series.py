@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions.timecols import period
@@ -73,3 +73,18 @@ def explode_series(series: DataFrame, keys: Sequence[str], day: str = "day", val
     """Long form of a series table: ``keys..., day, value``."""
     return (series.select(*keys, "start", F.posexplode("values").alias("_i", value))
             .select(*keys, F.date_add("start", F.col("_i")).alias(day), value))
+
+
+def join_close_spans(spans: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:
+    """Join spans of a key that lie at most ``gap_minutes`` apart.
+
+    ``spans`` has ``keys``, ``started``, ``ended`` and ``n_cards``; those of one key don't overlap.
+    """
+    order = Window.partitionBy(*keys).orderBy("started")
+    gap = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(order))
+    opens = F.coalesce(gap > gap_minutes * 60_000_000, F.lit(True)).cast("int")
+    numbered = spans.withColumn("_opens", opens).withColumn(
+        "_span", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_span").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"),
+        F.sum("n_cards").alias("n_cards")).drop("_span")

@@ -2,8 +2,9 @@
 
 Each stage writes its own outputs and quarantines into a fresh folder of the
 run, and the run reports each stage's size.  A failing stage raises and stops
-the run.  A re-run writes a new run folder, so it replaces what readers see
-(the newest complete run) without appending to or deleting an older one.
+the run.  A finished run is entered in the list of finished runs; readers take
+the newest of them (``latest_run``), so a re-run replaces what they see, and a
+failed one changes nothing.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.plans import districts, grids, incidents, inputs
-from cellcast.session import join_path, new_run_dir
+from cellcast.session import join_path, new_run_dir, shared_dir
 from cellcast.sources.tables import read_table
 
 log = logging.getLogger("cellcast")
 
+FINISHED = "finished"
+
 
 def _stage(name: str, out: str, produce: Callable[[], DataFrame]) -> int:
     rows = Observation(name)
@@ -29,9 +32,18 @@ def _stage(name: str, out: str, produce: Callable[[], DataFrame]) -> int:
     return n
 
 
+def latest_run(spark: SparkSession, root: str) -> str:
+    """Folder of the newest finished run under ``root``."""
+    return spark.read.parquet(join_path(root, FINISHED)).agg(F.max_by("run", "finished")).first()[0]
+
+
 def incident_analysis_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run every stage in order and report ``(stage, n_rows)``."""
-    run = root or new_run_dir(spark, "incident_analysis_run")
+    """Run every stage in order and report ``(stage, n_rows)``.
+
+    Runs with the same ``root`` replace each other for its readers; by default it is in the shared folder.
+    """
+    root = root or join_path(shared_dir(spark), "incident-analysis")
+    run = new_run_dir(spark, "runs", root)
     sizes: list[tuple[str, int]] = []
     sizes.append(("offenders", _stage("offenders", run, lambda: incidents.offender_card_extract(spark, folder))))
     sizes.append(("card_locations", _stage("card_locations", run,
@@ -50,6 +62,8 @@ def incident_analysis_run(spark: SparkSession, folder: str, root: str | None = N
     sizes.append(("valid_shapes", _stage("valid_shapes", run, lambda: shapes)))
     report = spark.createDataFrame(sizes, "stage string, n_rows bigint")
     report.coalesce(1).write.parquet(join_path(run, "report"))
+    spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished")).write.mode("append").parquet(
+        join_path(root, FINISHED))
     return spark.read.parquet(join_path(run, "report"))
 
 

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import first_vertex, geojson_feature, parts_bbox, parts_wkt
 from cellcast.functions.timecols import local_date
 from cellcast.operators.shapes import parse_shapes, shape_summary, to_degrees, vertex_table
 from cellcast.operators.sizing import bounded
-from cellcast.operators.spatial_join import polygon_join
+from cellcast.operators.spatial_join import group_points, polygon_join
 from cellcast.plans import inputs
 from cellcast.plans import reference_sql as R
-from cellcast.session import join_path, new_run_dir
+from cellcast.session import join_path, materialize, new_run_dir
 from cellcast.sources.geotext import write_lines
+from cellcast.sources.shapefile import decode_shapefiles
 from cellcast.sources.tables import read_table
 
 log = logging.getLogger("cellcast")
@@ -41,6 +42,14 @@ def district_shape_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                      new_run_dir(spark, "district_shape_ingest"))
 
 
+def shapefile_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Polygons and attributes of every usable shapefile record; the others are written with the reason."""
+    found = materialize(decode_shapefiles(read_table(spark, folder, inputs.BOUNDARY_FILES)))
+    found.where("reason is not null").select("layer", "record_no", "reason").write.parquet(
+        join_path(new_run_dir(spark, "shapefile_ingest"), "quarantine"))
+    return found.where("reason is null").drop("reason")
+
+
 def shape_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Box of every valid geometry in stored metres."""
     valid, _ = inputs.shapes(spark, folder)
@@ -97,7 +106,7 @@ def district_incident_touch(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct carded ids strictly inside each valid shape, zero for shapes with none."""
-    counts = district_incident_join(spark, folder).groupBy("shape_id").agg(F.count_distinct("id").alias("n_cards"))
+    counts = district_incident_join(spark, folder).groupBy("shape_id").agg(F.count(F.lit(1)).alias("n_cards"))
     valid, _ = inputs.shapes(spark, folder)
     base = valid.select("shape_id", "layer", F.trim("name").alias("name"))
     return base.join(counts, "shape_id", "left").select(
@@ -110,7 +119,7 @@ def district_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     cur = inputs.current(spark, folder).select(F.col("id").alias("_cid"), "datetime")
     j = m.join(cur, m["id"] == cur["_cid"])
     return j.groupBy("shape_id", local_date("datetime").alias("day")).agg(
-        F.count_distinct("id").alias("n_cards"))
+        F.count(F.lit(1)).alias("n_cards"))
 
 
 def district_victim_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +129,7 @@ def district_victim_counts(spark: SparkSession, folder: str) -> DataFrame:
     victims never multiplies the point-in-polygon rows.
     """
     per_card = inputs.victims(spark, folder).groupBy("cardid").agg(F.count(F.lit(1)).alias("_victims"))
-    m = district_incident_join(spark, folder).select("shape_id", "id").distinct()
+    m = district_incident_join(spark, folder).select("shape_id", "id")
     j = m.join(per_card, m["id"] == per_card["cardid"])
     counts = j.groupBy("shape_id").agg(F.count(F.lit(1)).alias("n_cards"),
                                        F.sum("_victims").cast("bigint").alias("n_victims"))
@@ -139,6 +148,41 @@ def landmark_district_join(spark: SparkSession, folder: str) -> DataFrame:
         "shape_id", "point_id", "kind")
 
 
+def district_point_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shape that touches a carded point, with the sorted set of such points."""
+    pairs = district_incident_touch(spark, folder).select(
+        "shape_id", F.col("latitude").alias("x"), F.col("longitude").alias("y"), "id")
+    return group_points(pairs, "shape_id", ["x", "y", "id"])
+
+
+def district_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards, their victims and offenders per valid shape and local month, months without any included.
+
+    Victims and offenders are counted per card first, so that neither multiplies the other.
+    """
+    matched = district_incident_join(spark, folder).select("shape_id", "id")
+    cur = inputs.current(spark, folder).select(F.col("id").alias("_cid"), F.trunc(local_date("datetime"), "month").alias("month"))
+    victims = inputs.victims(spark, folder).groupBy(F.col("cardid").alias("_vid")).agg(F.count(F.lit(1)).alias("_victims"))
+    offenders = read_table(spark, folder, inputs.OFFENDERS).groupBy(F.col("cardid").alias("_oid")).agg(
+        F.count(F.lit(1)).alias("_offenders"))
+    rows = (matched.join(cur, matched["id"] == cur["_cid"]).join(victims, matched["id"] == victims["_vid"], "left")
+            .join(offenders, matched["id"] == offenders["_oid"], "left"))
+    # At most one row per shape and month from here on.
+    counts = materialize(rows.groupBy("shape_id", "month").agg(
+        F.count(F.lit(1)).alias("n_cards"), F.sum("_victims").alias("n_victims"), F.sum("_offenders").alias("n_offenders")))
+    months = counts.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null").select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    valid, _ = inputs.shapes(spark, folder)
+    calendar = valid.select("shape_id", "population").join(F.broadcast(months))
+    full = calendar.join(counts, ["shape_id", "month"], "left").select(
+        "shape_id", "month", "population",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_cards", "n_victims", "n_offenders")])
+    before = F.lag("n_cards").over(Window.partitionBy("shape_id").orderBy("month"))
+    rate = F.when(F.col("population") != 0, 1000.0 * F.col("n_cards") / F.col("population"))
+    return full.select("shape_id", "month", "n_cards", "n_victims", "n_offenders", rate.alias("per_1000"),
+                       (F.col("n_cards") - before).alias("change"))
+
+
 # --- Reference SQL (DuckDB) stating each result; the tests compare the jobs with it.
 
 _CARDED_POINTS = """
@@ -221,3 +265,23 @@ SELECT s.shape_id, s.layer, trim(s.name) AS name, CAST(coalesce(c.n_cards, 0) AS
        CAST(coalesce(c.n_victims, 0) AS BIGINT) AS n_victims
 FROM valid s LEFT JOIN c USING (shape_id)
 """
+
+DISTRICT_POINT_SETS_SQL = f"""
+SELECT shape_id, list(struct_pack(x := latitude, y := longitude, id := id) ORDER BY latitude, longitude, id) AS points,
+       count(*) AS n_points
+FROM ({DISTRICT_INCIDENT_TOUCH_SQL}) GROUP BY shape_id
+"""
+
+DISTRICT_MONTHLY_REPORT_SQL = f"""
+WITH {R.CURRENT_CARDS}, {R.SHAPE_VERTICES},
+m AS (SELECT j.shape_id, j.id, CAST(date_trunc('month', {R.local_date('cur.datetime')}) AS DATE) AS month
+      FROM ({DISTRICT_INCIDENT_JOIN_SQL}) j JOIN cur ON cur.id = j.id),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+r AS (SELECT d.shape_id, d.population, months.month, count(m.id) AS n_cards,
+             CAST(coalesce(sum((SELECT count(*) FROM card_victims v WHERE v.cardid = m.id)), 0) AS BIGINT) AS n_victims,
+             CAST(coalesce(sum((SELECT count(*) FROM card_offenders o WHERE o.cardid = m.id)), 0) AS BIGINT) AS n_offenders
+      FROM valid d CROSS JOIN months LEFT JOIN m ON m.shape_id = d.shape_id AND m.month = months.month GROUP BY ALL)
+SELECT shape_id, month, n_cards, n_victims, n_offenders, 1000.0 * n_cards / nullif(population, 0) AS per_1000,
+       n_cards - lag(n_cards) OVER (PARTITION BY shape_id ORDER BY month) AS change
+FROM r
+"""

@@ -97,14 +97,17 @@ def grid_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the position grid as a headed CSV and read it back."""
+    """Write the position grid as a headed CSV, read it back and raise if a bound changed."""
     raw = read_table(spark, folder, inputs.RAW_POSITIONS)
     valid, _ = type_positions(raw)
     grid = equal_grid(spark, extent_of(valid, "x", "y"), GRID_SIDE, GRID_SIDE)
     path = write_csv(grid_csv_frame(grid), join_path(new_run_dir(spark, "grid_csv_export"), "grid"),
                      header=True, single_file=True)
     schema = ", ".join(f"{c} double" for c in GRID_CSV_COLUMNS)
-    return read_csv(spark, path, schema=schema)
+    stored = read_csv(spark, path, schema=schema)
+    if not (stored.exceptAll(grid_csv_frame(grid)).isEmpty() and grid_csv_frame(grid).exceptAll(stored).isEmpty()):
+        raise RuntimeError(f"the grid read back from {path} differs from the computed one")
+    return stored
 
 
 def bowtie_cell_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +244,26 @@ def cell_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct carded ids strictly inside each stored cell."""
     pairs = rect_join(inputs.carded_points(spark, folder), inputs.cells(spark, folder),
                       "latitude", "longitude", boundary=False)
-    return pairs.groupBy("cell_id").agg(F.count_distinct("id").alias("n_cards"))
+    return pairs.groupBy("cell_id").agg(F.count(F.lit(1)).alias("n_cards"))
+
+
+def cell_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Getis-Ord Gi* of every stored cell: how far the incidents of a cell and its neighbours exceed the grid's mean."""
+    counts = cell_incident_counts(spark, folder)
+    cells = inputs.cells(spark, folder).join(counts, "cell_id", "left").select(
+        "cell_id", "min_x", "max_x", "min_y", "max_y", F.coalesce("n_cards", F.lit(0)).cast("bigint").alias("n_cards"))
+    cells = materialize(cells)
+    x = F.col("n_cards").cast("double")
+    total = cells.agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("var")).first()
+    # Cells share an edge or a corner exactly when they have a corner in common.
+    corners = F.explode(F.array(*[F.struct(F.col(a).alias("x"), F.col(b).alias("y"))
+                                  for a in ("min_x", "max_x") for b in ("min_y", "max_y")])).alias("corner")
+    near = cells.select(F.col("cell_id").alias("near_id"), F.col("n_cards").alias("near"), corners)
+    pairs = cells.select("cell_id", "n_cards", corners).join(near, "corner").drop("corner").distinct()
+    sums = pairs.groupBy("cell_id", "n_cards").agg(F.sum("near").alias("sum"), F.count(F.lit(1)).alias("w"))
+    n, mean, var = total["n"], total["mean"] or 0.0, total["var"] or 0.0
+    spread = F.sqrt(F.lit(var) * (n * F.col("w") - F.col("w") * F.col("w")) / max(n - 1, 1))
+    return sums.select("cell_id", "n_cards", F.when(spread > 0, (F.col("sum") - F.col("w") * mean) / spread).alias("z"))
 
 
 def cell_victim_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,3 +540,13 @@ SELECT CAST(count(*) AS DOUBLE) AS count, {R.local_date('r.createddatetime')} AS
 FROM rows r JOIN xs ON xs.lo < r.x AND r.x < xs.hi JOIN ys ON ys.lo < r.y AND r.y < ys.hi
 GROUP BY 2
 """
+
+CELL_HOTSPOTS_SQL = f"""
+WITH {R.CELLS},
+x AS (SELECT c.*, coalesce(k.n_cards, 0) AS n_cards FROM cells c LEFT JOIN ({CELL_INCIDENT_COUNTS_SQL}) k USING (cell_id)),
+t AS (SELECT count(*) AS n, avg(n_cards) AS m, sqrt(sum(n_cards * n_cards) / count(*) - avg(n_cards) ** 2) AS s FROM x),
+g AS (SELECT a.cell_id, a.n_cards, sum(b.n_cards) AS near, count(*) AS w
+      FROM x a JOIN x b ON a.min_x <= b.max_x AND b.min_x <= a.max_x AND a.min_y <= b.max_y AND b.min_y <= a.max_y
+      GROUP BY ALL)
+SELECT cell_id, n_cards, (near - w * m) / nullif(s * sqrt((n * w - w * w) / (n - 1)), 0) AS z FROM g, t
+"""

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite, point
 from cellcast.functions.timecols import MICROS_PER_HOUR, hour_floor, local_date, period
-from cellcast.operators.cards import (CITY_NAME, DEFAULT_CUTOFF, DEFAULT_EXCLUDED_IDS, attach_cards, exclude_ids, in_city,
-                                      modified_after, with_victims)
-from cellcast.operators.series import count_by_period
+from cellcast.operators.cards import (CITY_NAME, DEFAULT_CUTOFF, DEFAULT_EXCLUDED_IDS, attach_cards, current_cards, exclude_ids,
+                                      in_city, modified_after, with_victims)
+from cellcast.operators.series import count_by_period, join_close_spans
+from cellcast.operators.sizing import bounded
+from cellcast.operators.spatial_join import rect_join
 from cellcast.plans import inputs
 from cellcast.plans import reference_sql as R
+from cellcast.session import materialize
 from cellcast.sources.ranges import read_in_ranges
 from cellcast.sources.tables import read_table
 
 # Rows in the trial extract.
 SAMPLE_ROWS = 1500
+# Calls from one address further apart than this are about different events.
+EPISODE_GAP_MINUTES = 30
 
 
 def _geocoded_changes(spark: SparkSession, folder: str, cutoff, excluded, victims_only: bool) -> DataFrame:
@@ -60,12 +65,17 @@ def gps_card_inner_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_sample_extract(spark: SparkSession, folder: str, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The first ``rows`` rows by gps_id of the left-join extract, hourly creation times."""
-    j = attach_cards(inputs.coordinates(spark, folder), inputs.current(spark, folder), "left",
-                     ("createddatetime", "addresstext"))
+    """The first ``rows`` rows by gps_id of the left-join extract, hourly creation times.
+
+    The join keeps every coordinate row once, so the rows are chosen before it and
+    only their cards are versioned.
+    """
+    first = materialize(inputs.coordinates(spark, folder).orderBy("id").limit(rows))
+    cards = inputs.cards(spark, folder).join(F.broadcast(first.select("id").distinct()), "id", "left_semi")
+    j = attach_cards(first, current_cards(cards), "left", ("createddatetime", "addresstext"))
     out = j.select("id", "gps_id", "addresstext", "longitude", "latitude",
                    hour_floor("createddatetime").alias("createddatetime"))
-    return out.orderBy("gps_id").limit(rows)
+    return out.orderBy("gps_id")
 
 
 def offender_card_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +159,46 @@ def incident_time_buckets(spark: SparkSession, folder: str) -> DataFrame:
                       period("createddatetime", "day").alias("created_day"))
 
 
+def address_call_episodes(spark: SparkSession, folder: str, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
+    """Runs of calls from one address with at most ``gap_minutes`` between neighbours.
+
+    Calls are joined within each hour first, so that an address with a large
+    share of all calls spreads over many tasks; what is left per address then
+    depends on the calendar alone.
+    """
+    calls = inputs.current(spark, folder).where("addresscode is not null").select(
+        "addresscode", F.date_trunc("hour", "datetime").alias("_hour"), F.col("datetime").alias("started"),
+        F.col("datetime").alias("ended"), F.lit(1).cast("bigint").alias("n_cards"))
+    hourly = join_close_spans(calls, ["addresscode", "_hour"], gap_minutes)
+    return join_close_spans(hourly.drop("_hour"), ["addresscode"], gap_minutes)
+
+
+def card_geocode_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current card with the best position known for it, and the rule that gave it.
+
+    ``own``: the card's coordinates lie in the planning grid; ``swapped``: they
+    do once exchanged; ``address``: the commonest own position of its address;
+    ``none``: no position.
+    """
+    stored = inputs.coordinates(spark, folder).dropDuplicates(["id"])
+    readings = stored.select("id", F.explode(F.array(
+        F.struct(F.lit(0).alias("rank"), "latitude", "longitude"),
+        F.struct(F.lit(1).alias("rank"), F.col("longitude").alias("latitude"), F.col("latitude").alias("longitude")),
+    )).alias("p")).select("id", "p.*")
+    usable = rect_join(readings, inputs.cells(spark, folder), "latitude", "longitude", boundary=True)
+    placed = usable.groupBy(F.col("id").alias("_pid")).agg(F.min(F.struct("rank", "latitude", "longitude")).alias("_p"))
+    cards = inputs.current(spark, folder).select("id", "addresscode")
+    cards = materialize(cards.join(placed, cards["id"] == placed["_pid"], "left").select("id", "addresscode", "_p.*"))
+    shared = cards.where("rank = 0 and addresscode is not null").groupBy("addresscode", "latitude", "longitude").agg(
+        (-F.count(F.lit(1))).alias("n"))
+    address = shared.groupBy(F.col("addresscode").alias("_code")).agg(F.min(F.struct("n", "latitude", "longitude")).alias("_a"))
+    found = cards.join(bounded(address), (cards["addresscode"] == F.col("_code")) & cards["rank"].isNull(), "left")
+    source = (F.when(F.col("rank") == 0, "own").when(F.col("rank") == 1, "swapped")
+              .when(F.col("_a").isNotNull(), "address").otherwise("none"))
+    return found.select("id", *[F.coalesce(c, F.col("_a")[c]).alias(c) for c in ("latitude", "longitude")],
+                        source.alias("source"))
+
+
 # --- Reference SQL (DuckDB) stating each result; the tests compare the jobs with it.
 
 _EXCLUDED = ", ".join(str(i) for i in DEFAULT_EXCLUDED_IDS)
@@ -246,3 +296,33 @@ SELECT CAST(floor((epoch_us(createddatetime) - epoch_us(datetime)) / 3600000000)
        count(*) AS n_cards
 FROM cur GROUP BY 1
 """
+
+ADDRESS_CALL_EPISODES_SQL = f"""
+WITH {R.CURRENT_CARDS},
+c AS (SELECT addresscode, datetime, lag(datetime) OVER (PARTITION BY addresscode ORDER BY datetime) AS prev
+      FROM cur WHERE addresscode IS NOT NULL),
+e AS (SELECT addresscode, datetime,
+             sum(CASE WHEN prev IS NULL OR datetime - prev > INTERVAL {EPISODE_GAP_MINUTES} MINUTE THEN 1 ELSE 0 END)
+               OVER (PARTITION BY addresscode ORDER BY datetime) AS episode
+      FROM c)
+SELECT addresscode, min(datetime) AS started, max(datetime) AS ended, count(*) AS n_cards
+FROM e GROUP BY addresscode, episode
+"""
+
+CARD_GEOCODE_REPAIR_SQL = f"""
+WITH {R.CURRENT_CARDS}, {R.CELLS},
+xy AS (SELECT DISTINCT id, latitude, longitude FROM card_coordinates WHERE isfinite(latitude) AND isfinite(longitude)),
+own AS (SELECT DISTINCT id, latitude, longitude FROM xy JOIN cells
+          ON latitude BETWEEN min_x AND max_x AND longitude BETWEEN min_y AND max_y),
+swapped AS (SELECT DISTINCT id, longitude AS latitude, latitude AS longitude FROM xy JOIN cells
+              ON longitude BETWEEN min_x AND max_x AND latitude BETWEEN min_y AND max_y),
+address AS (SELECT addresscode, latitude, longitude FROM cur JOIN own USING (id) WHERE addresscode IS NOT NULL
+            GROUP BY addresscode, latitude, longitude
+            QUALIFY row_number() OVER (PARTITION BY addresscode ORDER BY count(*) DESC, latitude, longitude) = 1)
+SELECT c.id, coalesce(o.latitude, s.latitude, a.latitude) AS latitude,
+       coalesce(o.longitude, s.longitude, a.longitude) AS longitude,
+       CASE WHEN o.id IS NOT NULL THEN 'own' WHEN s.id IS NOT NULL THEN 'swapped'
+            WHEN a.addresscode IS NOT NULL THEN 'address' ELSE 'none' END AS source
+FROM cur c LEFT JOIN own o ON o.id = c.id LEFT JOIN swapped s ON s.id = c.id
+LEFT JOIN address a ON a.addresscode = c.addresscode
+"""

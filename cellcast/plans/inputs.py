@@ -20,6 +20,7 @@ RAW_POSITIONS = "raw_positions"
 CITY_POINTS = "city_points"
 PLANNING_GRID = "planning_grid"
 DISTRICT_SHAPES = "district_shapes"
+BOUNDARY_FILES = "boundary_files"
 
 
 def cards(spark: SparkSession, folder: str) -> DataFrame:

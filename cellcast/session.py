@@ -56,10 +56,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared folder for one run of a job."""
+def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A fresh, unique folder for one run of a job, under ``root`` or the shared folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_dir(spark)}/cellcast-runs/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
+    return join_path(root or f"{shared_dir(spark)}/cellcast-runs", name, f"{stamp}-{uuid.uuid4().hex[:12]}")
 
 
 def join_path(*parts: str) -> str:

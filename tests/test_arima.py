@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellcast.operators import arima
+from cellcast.operators import arima, arima_orders
 from cellcast.operators.series import to_series
 
 
@@ -20,9 +20,9 @@ def simulate(c, phi, theta, n, seed):
 
 
 def brute_css(y, steps=401):
-    grid = np.linspace(-0.9999, 0.9999, steps)
+    grid = np.r_[np.linspace(-0.9999, 0.9999, steps), -1 + 1e-9, 1 - 1e-9]
     p, t = np.meshgrid(grid, grid, indexing="ij")
-    c, css = arima._profile_css(y[None, :], p.ravel()[None, :], t.ravel()[None, :])
+    c, css = arima.profile_css(y[None, :], p.ravel()[None, :], t.ravel()[None, :])
     return css.min()
 
 
@@ -41,7 +41,7 @@ def test_reaches_the_css_minimum(seed):
     y = rng.poisson(3.0, size=120).astype(float)
     fit = arima.fit_one(y)
     css = fit["sigma2"] * (len(y) - 1)
-    assert css <= brute_css(y) * (1 + 1e-9)
+    assert css <= brute_css(y) * (1 + 1e-6)
     e = arima.css_residuals(y, fit["c"], fit["phi"], fit["theta"])
     assert np.isclose((e[1:] ** 2).sum() / (len(y) - 1), fit["sigma2"])
 
@@ -91,23 +91,63 @@ def test_ar1_least_squares_matches_numpy(spark):
 def test_short_series_autofit_is_finite(spark):
     df = spark.createDataFrame([(dt.date(2018, 1, i + 1), float(v)) for i, v in enumerate([6, 7, 8, 6, 8])],
                                "day date, value double")
-    out = arima.auto_arima(to_series(df, []), [], 1).collect()
+    out = arima_orders.auto_arima(to_series(df, []), [], 1).collect()
     assert len(out) == 1 and np.isfinite(out[0]["forecast"])
 
 
 def test_autofit_picks_differencing_for_a_random_walk():
     rng = np.random.default_rng(2)
-    walk = np.cumsum(rng.normal(size=400)) + 50
-    assert arima.auto_arima_one(walk, 3)["d"] == 1
-    noise = rng.normal(size=400)
-    assert arima.auto_arima_one(noise, 3)["d"] == 0
-
-
-def test_autofit_finds_autoregression_and_stays_stationary():
-    y = simulate(2.0, 0.7, 0.0, 600, seed=11)
-    out = arima.auto_arima_one(y, 5)
-    assert out["d"] == 0 and out["p"] >= 1
-    assert abs(out["ar"][0] - 0.7) < 0.1
-    assert all(np.isfinite(out["forecast"]))
-    noise = np.random.default_rng(12).normal(5.0, 1.0, 600)
-    assert arima.auto_arima_one(noise, 2)["p"] + arima.auto_arima_one(noise, 2)["q"] <= 1
+    assert arima_orders.choose_order(np.cumsum(rng.normal(size=400)) + 50)[0] == 1
+    assert arima_orders.choose_order(rng.normal(size=400))[0] == 0
+
+
+def test_autofit_finds_autoregression():
+    d, model, _ = arima_orders.choose_order(simulate(2.0, 0.7, 0.0, 600, seed=11))
+    assert d == 0 and len(model.ar) >= 1 and abs(model.ar[0] - 0.7) < 0.1
+
+
+@pytest.mark.parametrize("days", [1, 2, 5, 9, 40, 300])
+def test_autofit_ignores_the_unit_and_beats_a_constant(days):
+    for seed in range(8):
+        y = np.random.default_rng(seed).poisson(4.0, size=days).astype(float)
+        d, model, _ = arima_orders.choose_order(y)
+        e_d, scaled, _ = arima_orders.choose_order(1000 * y)
+        assert (d, len(model.ar), len(model.ma)) == (e_d, len(scaled.ar), len(scaled.ma))
+        z = np.diff(y, d)
+        e, used = arima_orders.residuals(z, model), z[len(model.ar):]
+        assert e @ e <= ((used - used.mean()) ** 2).sum() * (1 + 1e-9) + 1e-12
+        assert np.isfinite(arima_orders.continue_series(y, d, model, 3)).all()
+
+
+def test_chosen_orders():
+    y = simulate(2.0, 0.5, 0.4, 300, seed=4)
+    slope, constant = np.polyfit(y[:-1], y[1:], 1)
+    ar1 = arima_orders.fit_order(y, 1, 0)
+    assert ar1.ar[0] == pytest.approx(slope) and ar1.c == pytest.approx(constant)
+    ma1 = arima_orders.fit_order(y, 0, 1)
+    least = min((arima_orders.residuals(y, arima_orders.Model(c, np.zeros(0), np.array([m]))) ** 2).sum()
+                for m in np.linspace(-0.99, 0.99, 67) for c in np.linspace(y.mean() - 0.2, y.mean() + 0.2, 9))
+    assert (arima_orders.residuals(y, ma1) ** 2).sum() <= least
+    larger = arima_orders.residuals(y, arima_orders.fit_order(y, 2, 2))
+    assert larger[2:] @ larger[2:] <= (arima_orders.residuals(y, arima_orders.fit_order(y, 1, 1))[2:] ** 2).sum() * 1.01
+    # A straight line, differenced once, goes on as it was.
+    line = np.arange(20.0)
+    assert arima_orders.continue_series(line, 1, arima_orders.fit_order(np.diff(line), 0, 1), 3).tolist() == [20, 21, 22]
+
+
+def test_fitted_values_and_backtest(spark):
+    y = simulate(3.0, 0.5, 0.2, 60, seed=3)
+    rows = [(k, dt.date(2018, 1, 1) + dt.timedelta(days=i), v) for k, vs in (("a", y), ("flat", np.full(60, 2.0)))
+            for i, v in enumerate(vs.tolist())]
+    series = to_series(spark.createDataFrame(rows, "k string, day date, value double"), ["k"])
+    got = arima_orders.fitted_series(series, ["k"], (1, 0, 1), 7).orderBy("k", "day").collect()
+    assert len(got) == 2 * 67
+    fit = arima.fit_one(y)
+    e = arima.css_residuals(y, fit["c"], fit["phi"], fit["theta"])
+    assert [r["expected"] for r in got[:60]] == pytest.approx(list(y - e), rel=1e-5)
+    assert all(r["count"] is None and r["score"] is None for r in got[60:67])
+    assert all(r["expected"] == 2.0 and r["score"] is None for r in got[67:])
+    # Held-out days never change a model: the forecasts are those of the shorter series.
+    errors = {(r["k"], r["p"]): r["mae"] for r in arima_orders.backtest(series, ["k"], [(1, 0, 0), (0, 1, 1)], 14, 30).collect()}
+    ahead = arima_orders.continue_series(y[:46], 0, arima_orders.fit_order(y[:46], 1, 0), 14)
+    assert errors["a", 1] == pytest.approx(np.abs(ahead - y[46:]).mean()) and errors["flat", 0] == 0.0

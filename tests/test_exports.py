@@ -80,10 +80,19 @@ def test_batch_run_reports_every_stage(spark, folders, scratch_dir):
     assert report["valid_shapes"] == districts.district_shape_ingest(spark, folder).count()
 
 
+def test_readers_see_only_the_newest_batch_run(spark, folders, scratch_dir):
+    runs = []
+    for _ in range(2):
+        batch_run.incident_analysis_run(spark, folders["sf0.001"], scratch_dir)
+        runs.append(batch_run.latest_run(spark, scratch_dir))
+    assert runs[0] != runs[1]
+    assert spark.read.parquet(f"{runs[1]}/report").count() == 7
+
+
 def brute_min_css(y, steps=401):
     grid = np.linspace(-0.9999, 0.9999, steps)
     p, t = np.meshgrid(grid, grid, indexing="ij")
-    return arima._profile_css(y[None, :], p.ravel()[None, :], t.ravel()[None, :])[1].min()
+    return arima.profile_css(y[None, :], p.ravel()[None, :], t.ravel()[None, :])[1].min()
 
 
 def test_victim_forecast_is_at_the_css_minimum(spark, folders):
