@@ -43,11 +43,13 @@ def residuals(z: np.ndarray, model: Model) -> np.ndarray:
     e[p:] = z[p:] - model.c
     for i, a in enumerate(model.ar, start=1):
         e[p:] -= a * z[p - i:len(z) - i]
-    if len(model.ma):
-        for t in range(p, len(z)):
-            for j, m in enumerate(model.ma[:t], start=1):
-                e[t] -= m * e[t - j]
-    return e
+    if not len(model.ma):
+        return e
+    # Plain numbers: each day needs the ones before it, too few for an array.
+    ma, found = list(enumerate(model.ma.tolist(), start=1)), e.tolist()
+    for t in range(p, len(z)):
+        found[t] -= sum([m * found[t - j] for j, m in ma if j <= t])
+    return np.array(found)
 
 
 def lags(x: np.ndarray, count: int, start: int) -> np.ndarray:
@@ -86,7 +88,7 @@ def fit_order(z: np.ndarray, p: int, q: int) -> Model:
         return Model(float(c[0]), phi, theta)
     if (p, q) == (0, 1):
         return _fit_ma1(z)
-    return _improve(z, _start(z, p, q))
+    return _improve(z, _start(z, p, q, *long_residuals(z)))
 
 
 def _fit_ma1(z: np.ndarray) -> Model:
@@ -104,11 +106,15 @@ def _fit_ma1(z: np.ndarray) -> Model:
     return Model(float(found[1]), np.zeros(0), np.array([found[0]]))
 
 
-def _start(z: np.ndarray, p: int, q: int) -> Model:
-    """Regression on earlier days and on the residuals of a long autoregression."""
+def long_residuals(z: np.ndarray) -> tuple[np.ndarray, int]:
+    """Residuals of an autoregression long enough for any model, and its length."""
     long = max(min(int(np.ceil(np.log(len(z)) ** 2)), len(z) // 3), 1)
     c, ar = _regress(lags(z, long, long), z[long:])
-    rough = residuals(z, Model(c, ar, np.zeros(0)))
+    return residuals(z, Model(c, ar, np.zeros(0))), long
+
+
+def _start(z: np.ndarray, p: int, q: int, rough: np.ndarray, long: int) -> Model:
+    """Regression on earlier days and on the residuals of a long autoregression."""
     first = max(p, long + q)
     c, found = _regress(np.column_stack([lags(z, p, first), lags(rough, q, first)]), z[first:])
     model = Model(c, found[:p], found[p:])
@@ -184,12 +190,12 @@ def choose_order(y: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5)
     # All candidates are compared over the days that the largest of them has.
     common = min(max_p, len(z) // 3)
     days = len(z) - common
-    best = None
+    best, rough = None, long_residuals(unit)
     for p in range(common + 1):
         for q in range(max_q + 1):
             if 3 * (p + q + 1) > days and p + q:
                 continue
-            model = _start(unit, p, q) if q else fit_order(unit, p, 0)
+            model = _start(unit, p, q, *rough) if q else fit_order(unit, p, 0)
             e = residuals(unit, model)
             worst = ((unit[p:] - unit[p:].mean()) ** 2).sum()
             if not stable(model.ar) or e @ e > worst * (1 + 1e-12) or not e[common:].any():
