@@ -9,6 +9,7 @@ from cellcast.functions.geometry import is_finite, point
 from cellcast.functions.timecols import MICROS_PER_HOUR, hour_floor, local_date, period
 from cellcast.operators.cards import (CITY_NAME, DEFAULT_CUTOFF, DEFAULT_EXCLUDED_IDS, attach_cards, current_cards, exclude_ids,
                                       in_city, modified_after, with_victims)
+from cellcast.operators.nearest import nearest_landmarks
 from cellcast.operators.series import count_by_period, join_close_spans
 from cellcast.operators.sizing import bounded
 from cellcast.operators.spatial_join import rect_join
@@ -199,6 +200,18 @@ def card_geocode_repair(spark: SparkSession, folder: str) -> DataFrame:
                         source.alias("source"))
 
 
+def nearest_landmark_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest point of interest of every kind for each carded point, and its distance.
+
+    The search runs once per distinct position; many cards share one.
+    """
+    points = materialize(inputs.carded_points(spark, folder).select("id", "latitude", "longitude"))
+    places = points.select(F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    found = materialize(nearest_landmarks(places, read_table(spark, folder, inputs.CITY_POINTS)))
+    return points.join(bounded(found), (F.col("longitude") == F.col("x")) & (F.col("latitude") == F.col("y"))).select(
+        "id", "kind", "point_id", "distance_m")
+
+
 # --- Reference SQL (DuckDB) stating each result; the tests compare the jobs with it.
 
 _EXCLUDED = ", ".join(str(i) for i in DEFAULT_EXCLUDED_IDS)
@@ -326,3 +339,14 @@ SELECT c.id, coalesce(o.latitude, s.latitude, a.latitude) AS latitude,
 FROM cur c LEFT JOIN own o ON o.id = c.id LEFT JOIN swapped s ON s.id = c.id
 LEFT JOIN address a ON a.addresscode = c.addresscode
 """
+
+NEAREST_LANDMARK_JOIN_SQL = """
+WITH pts AS (SELECT DISTINCT id, latitude, longitude FROM card_coordinates
+             WHERE isfinite(latitude) AND isfinite(longitude) AND id IN (SELECT id FROM call_cards)),
+far AS (SELECT p.id, c.kind, c.point_id, 2 * 6378137.0 * asin(sqrt(least(1.0,
+          pow(sin((radians(c.y) - radians(p.latitude)) / 2), 2) + cos(radians(p.latitude)) * cos(radians(c.y))
+          * pow(sin((radians(c.x) - radians(p.longitude)) / 2), 2)))) AS distance_m
+        FROM pts p CROSS JOIN city_points c)
+SELECT id, kind, point_id, distance_m FROM far
+QUALIFY row_number() OVER (PARTITION BY id, kind ORDER BY distance_m, point_id) = 1
+"""
