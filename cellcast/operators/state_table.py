@@ -15,9 +15,12 @@ and +1 for the one it enters, summed per bucket.  The moves are written in
 the same commit as the rows, so counts per bucket (the sums of all committed
 moves) never miss or double a batch, even when a batch is replayed.
 
-Layout under ``path``: ``deltas/<id>/rows/``, ``deltas/<id>/moves/``,
-``snapshots/<id>/`` and ``log/`` (parquet rows ``seq, kind, name, covers``).
-Commits assume one writer at a time.
+Every snapshot holds the sums of the moves before it and starts the log
+afresh, so a batch opens no more files after a year than after a day.
+
+Layout under ``path``: ``deltas/<id>/`` and ``snapshots/<id>/``, each with
+``rows/`` and ``moves/``, and ``log/<number>/`` (parquet rows ``folder``),
+one log for each snapshot.  Commits assume one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from cellcast.session import join_path, materialize
 
-LOG_SCHEMA = "seq bigint, kind string, name string, covers bigint"
+LOG_SCHEMA = "folder string"
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -50,44 +53,43 @@ class StateTable:
         self.schema = schema
         self.buckets = list(buckets or [])
         self.compact_every = compact_every
+        self._newest_log = 0
         if create:
             # A new table starts with an empty commit log.
-            spark.createDataFrame([], LOG_SCHEMA).write.parquet(join_path(self.path, "log"))
+            spark.createDataFrame([], LOG_SCHEMA).write.parquet(join_path(self.path, "log", "0"))
 
-    def _log(self) -> list:
+    def _read_log(self, number: int) -> list[str]:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(join_path(self.path, "log")).collect()
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(join_path(self.path, "log", str(number))).collect()
         except AnalysisException:
             return []
+        return [r["folder"] for r in rows]
+
+    def _committed(self) -> list[str]:
+        """Folders that make up the table: the newest snapshot, if any, and the deltas after it."""
+        folders = self._read_log(self._newest_log)
+        while later := self._read_log(self._newest_log + 1):
+            self._newest_log, folders = self._newest_log + 1, later
+        return folders
 
-    def _commit(self, kind: str, name: str, covers: int | None) -> int:
-        log = self._log()
-        seq = max((r["seq"] for r in log), default=0) + 1
-        row = [(seq, kind, name, covers if covers is not None else seq)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            join_path(self.path, "log"))
-        return seq
+    def _commit(self, folder: str, log: int) -> None:
+        self.spark.createDataFrame([(folder,)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            join_path(self.path, "log", str(log)))
 
-    def merge(self, changes: DataFrame) -> int:
-        """Apply a batch of changes; returns the commit's sequence number."""
+    def merge(self, changes: DataFrame) -> None:
+        """Apply a batch of changes."""
         if self.schema is None:
             self.schema = changes.schema
-        name = uuid.uuid4().hex
+        folder = join_path("deltas", uuid.uuid4().hex)
         latest = latest_per_key(changes, self.key, self.version)
+        before = self._committed()
         if self.buckets:
             latest = materialize(latest)
-            self._moves_of(latest).write.parquet(join_path(self.path, "deltas", name, "moves"))
-        latest.write.parquet(join_path(self.path, "deltas", name, "rows"))
-        seq = self._commit("delta", name, None)
-        if self.compact_every and self._pending() >= self.compact_every:
+            self._moves_of(latest).write.parquet(join_path(self.path, folder, "moves"))
+        latest.write.parquet(join_path(self.path, folder, "rows"))
+        self._commit(folder, self._newest_log)
+        if self.compact_every and sum(f.startswith("deltas") for f in before) + 1 >= self.compact_every:
             self.compact()
-        return seq
-
-    def _pending(self) -> int:
-        """Committed deltas not yet folded into a snapshot."""
-        log = self._log()
-        covered = max((r["covers"] for r in log if r["kind"] == "snapshot"), default=0)
-        return sum(1 for r in log if r["kind"] == "delta" and r["seq"] > covered)
 
     def _moves_of(self, latest: DataFrame) -> DataFrame:
         """Signed bucket moves of a reduced batch against the committed table."""
@@ -107,8 +109,8 @@ class StateTable:
             F.col("delta") != 0)
 
     def moves(self) -> DataFrame:
-        """Every committed bucket move (bucket columns, delta)."""
-        paths = [join_path(self.path, "deltas", r["name"], "moves") for r in self._log() if r["kind"] == "delta"]
+        """Bucket moves (bucket columns, delta) whose sums are the counts of all commits."""
+        paths = [join_path(self.path, f, "moves") for f in self._committed()]
         types = dict((f.name, f.dataType.simpleString()) for f in self.schema.fields)
         schema = ", ".join([f"{b} {types[b]}" for b in self.buckets] + ["delta bigint"])
         if not paths:
@@ -122,14 +124,7 @@ class StateTable:
         keys; the restriction is applied to the stored rows before the
         per-key reduction, so only matching rows are shuffled.
         """
-        log = self._log()
-        snaps = [r for r in log if r["kind"] == "snapshot"]
-        base = max(snaps, key=lambda r: r["seq"]) if snaps else None
-        covered = base["covers"] if base else 0
-        paths = [join_path(self.path, "deltas", r["name"], "rows") for r in log
-                 if r["kind"] == "delta" and r["seq"] > covered]
-        if base:
-            paths.insert(0, join_path(self.path, "snapshots", base["name"]))
+        paths = [join_path(self.path, f, "rows") for f in self._committed()]
         if not paths:
             if self.schema is None:
                 raise ValueError(f"state table at {self.path} is empty and has no schema")
@@ -141,16 +136,15 @@ class StateTable:
             rows = rows.join(keys, rows[self.key] == keys["_only"], "left_semi")
         return latest_per_key(rows, self.key, self.version)
 
-    def compact(self) -> int:
-        """Write the current table as a snapshot covering every commit so far."""
-        log = self._log()
-        last = max((r["seq"] for r in log), default=0)
-        name = uuid.uuid4().hex
-        self.current().write.parquet(join_path(self.path, "snapshots", name))
-        return self._commit("snapshot", name, last)
+    def compact(self) -> None:
+        """Write the current table as a snapshot that stands for every commit so far."""
+        folder = join_path("snapshots", uuid.uuid4().hex)
+        self.current().write.parquet(join_path(self.path, folder, "rows"))
+        if self.buckets:
+            sums = self.moves().groupBy(*self.buckets).agg(F.sum("delta").alias("delta")).where("delta != 0")
+            sums.write.parquet(join_path(self.path, folder, "moves"))
+        self._commit(folder, self._newest_log + 1)
 
     def snapshot_path(self) -> str | None:
-        snaps = [r for r in self._log() if r["kind"] == "snapshot"]
-        if not snaps:
-            return None
-        return join_path(self.path, "snapshots", max(snaps, key=lambda r: r["seq"])["name"])
+        """Rows of the newest snapshot."""
+        return next((join_path(self.path, f, "rows") for f in self._committed() if f.startswith("snapshots")), None)

@@ -11,7 +11,7 @@ from cellcast.operators.spatial_join import rect_join
 from cellcast.operators.state_table import StateTable
 from cellcast.plans import inputs
 from cellcast.plans import reference_sql as R
-from cellcast.session import join_path, new_run_dir
+from cellcast.session import join_path, materialize, new_run_dir
 from cellcast.sources.tables import stream_table, table_schema
 from cellcast.streaming.cards import (count_stream, counts_from_moves, hour_number, local_day_number, tag_stream,
                                       upsert_stream)
@@ -55,8 +55,9 @@ def streaming_hourly_cell_counts(spark: SparkSession, folder: str, root: str | N
     """Cards per stored cell and incident hour from the card stream."""
     fresh = root is None
     root = root or new_run_dir(spark, "streaming_hourly_cell_counts")
-    placed = rect_join(inputs.located_points(spark, folder), inputs.cells(spark, folder),
-                       "latitude", "longitude", boundary=False).select(F.col("id").alias("_pid"), "cell_id")
+    # Every micro-batch joins these, so they are placed once.
+    placed = materialize(rect_join(inputs.located_points(spark, folder), inputs.cells(spark, folder),
+                                   "latitude", "longitude", boundary=False).select(F.col("id").alias("_pid"), "cell_id"))
     changes = stream_table(spark, folder, inputs.CARDS)
     located = changes.join(placed, changes["id"] == placed["_pid"])
     table = count_stream(located, {"cell": F.col("cell_id"), "hour": hour_number("datetime")}, root,

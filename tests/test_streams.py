@@ -112,6 +112,23 @@ def test_state_table_compacts_itself(spark, folders, scratch_dir):
     assert rows(table.current()) == rows(current_cards(cards))
 
 
+def test_counts_open_no_more_files_with_every_batch(spark, folders, scratch_dir):
+    cards = inputs.cards(spark, folders["odd"]).select(
+        "id", F.coalesce(F.unix_micros("modifieddatetime"), F.lit(0)).alias("ver"), local_day_number("datetime").alias("day"))
+    path = os.path.join(scratch_dir, "state")
+    wanted = rows(current_cards(cards, version="ver").groupBy("day").count())
+    most = 0
+    for piece in cards.randomSplit([1.0] * 8, seed=4):
+        # Each batch comes from a new run, which finds the newest log by itself.
+        table = StateTable(spark, path, version="ver", schema=cards.schema, buckets=["day"], compact_every=3)
+        table.merge(piece)
+        most = max(most, len({os.path.dirname(f) for f in table.moves().inputFiles()}))
+    assert most <= 3
+    assert rows(counts_from_moves(table)) == wanted
+    table.merge(cards)
+    assert rows(counts_from_moves(table)) == wanted
+
+
 def test_stream_reads_a_table_stored_as_a_folder(spark, folders, scratch_dir):
     batch = spark.read.parquet(os.path.join(folders["sf0.001"], "call_cards.parquet"))
     batch.repartition(5).write.parquet(os.path.join(scratch_dir, "call_cards.parquet"))
