@@ -188,7 +188,7 @@ def daily_joined_counts_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_joined_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged incident rows per local day, as a double, written headerless."""
-    counts = daily_joined_counts_frame(spark, folder)
+    counts = materialize(daily_joined_counts_frame(spark, folder))
     write_csv(counts, join_path(new_run_dir(spark, "daily_joined_counts"), "counts"), header=False)
     return counts
 
