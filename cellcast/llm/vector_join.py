@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.executors import ship_by_value
@@ -42,6 +42,11 @@ def unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True) @ rotation(x.shape[1])
 
 
+def block_edges(size: int, blocks: int) -> np.ndarray:
+    """Where the blocks of vectors with ``size`` numbers begin, and the end of the last."""
+    return np.linspace(0, size, min(blocks, size) + 1).astype(int)
+
+
 def find_links(left: np.ndarray, right: np.ndarray, block: int, edges: np.ndarray, cosine: float):
     """Strips of pairs (row on the left, row on the right) that are close and found first in ``block``."""
     share = (2 - 2 * cosine + 1e-9) * np.diff(edges) / edges[-1]
@@ -61,9 +66,10 @@ def find_links(left: np.ndarray, right: np.ndarray, block: int, edges: np.ndarra
             yield at + a[first], b[first]
 
 
-def _compare(edges: np.ndarray, cosine: float) -> Callable[[pa.Table], pa.Table]:
+def _compare(blocks: int, cosine: float) -> Callable[[pa.Table], pa.Table]:
     def run(rows: pa.Table) -> pa.Table:
         x = unit_rows(rows["vector"])
+        edges = block_edges(x.shape[1], blocks)
         ids, weight = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
         side = rows["side"].to_numpy()
         # Side 0 stands on the left, 1 on the right, 2 on both: then every pair is met once.
@@ -99,27 +105,23 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.95, blocks: int = 4) -> D
     ``n_links`` counts other rows whose cosine is at least ``cosine``;
     ``component_id`` is the smallest ``vec_id`` reachable over such links, and
     only its row is ``kept``.  Vectors that are null, zero or hold null or
-    non-finite numbers are linked with nothing, nor are those of another length
-    than most.  Repeated rows are links of each other.
+    non-finite numbers are linked with nothing; others only with vectors of their
+    own length.  Repeated rows are links of each other.
     """
     rows = rows.select(F.col("vec_id").cast("long"), "vector")
     fine = (F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
             & F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
             & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False)))
     # Equal vectors are compared once.
-    known = rows.where(fine).select("vec_id", "vector", F.xxhash64("vector").alias("kind"), F.size("vector").alias("size"))
-    lengths = known.groupBy("size").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
-    size = lengths["size"] if lengths else 1
-    known = known.where(F.col("size") == size)
+    known = rows.where(fine).select("vec_id", "vector", F.xxhash64("vector").alias("kind"))
     single = materialize(known.groupBy("kind").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
-    edges = np.linspace(0, size, min(blocks, size) + 1).astype(int)
-    found = materialize(_placed(single, edges, cosine).groupBy("block", "slab", "i", "j").applyInArrow(
-        _compare(edges, cosine), "kind long, n long, a long, b long"))
+    found = materialize(_placed(single, blocks, cosine).groupBy("size", "block", "slab", "i", "j").applyInArrow(
+        _compare(blocks, cosine), "kind long, n long, a long, b long"))
     counts = found.where("kind is not null").groupBy("kind").agg(F.sum("n").alias("n"))
     counts = single.where("copies > 1").select("kind", (F.col("copies") - 1).alias("n")).unionByName(counts)
     counts = materialize(counts.groupBy("kind").agg(F.sum("n").alias("n")))
-    kinds = rows.select("vec_id", F.when(fine & (F.size("vector") == size), F.xxhash64("vector")).alias("_kind"))
+    kinds = rows.select("vec_id", F.when(fine, F.xxhash64("vector")).alias("_kind"))
     counted = kinds.join(bounded(counts), kinds["_kind"] == counts["kind"], "left")
     repeated = single.where("copies > 1").select("kind", F.col("vec_id").alias("a"))
     copies = kinds.join(bounded(repeated), kinds["_kind"] == repeated["kind"]).select("a", F.col("vec_id").alias("b"))
@@ -130,32 +132,33 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.95, blocks: int = 4) -> D
         (F.col("vec_id") == component).alias("kept"))
 
 
-def _placed(single: DataFrame, edges: np.ndarray, cosine: float) -> DataFrame:
+def _placed(single: DataFrame, blocks: int, cosine: float) -> DataFrame:
     """Each vector in every comparison that it takes part in.
 
     Vectors close in a block lie in the same or in neighbouring slabs of its
     first coordinate.  A slab is cut into chunks, and chunks meet in pairs.
     """
-    wide = np.sqrt((2 - 2 * cosine + 1e-9) * np.diff(edges) / edges[-1]) + 1e-9
-
     def run(batches):
         for batch in batches:
-            x = unit_rows(batch.column("vector"))
-            slabs = np.floor(x[:, edges[:-1]] / wide).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(slabs), type=pa.list_(pa.int32()))],
-                                             names=[*batch.schema.names, "slabs"])
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes).tolist():
+                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                edges = block_edges(size, blocks)
+                wide = np.sqrt((2 - 2 * cosine + 1e-9) * np.diff(edges) / edges[-1]) + 1e-9
+                slabs = np.floor(unit_rows(part.column("vector"))[:, edges[:-1]] / wide).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(slabs), type=pa.list_(pa.int32()))],
+                                                 names=[*part.schema.names, "slabs"])
     kind = single.schema["vector"].dataType.simpleString()
-    slabbed = single.mapInArrow(run, f"kind long, vec_id long, copies long, vector {kind}, slabs array<int>")
+    slabbed = single.withColumn("size", F.size("vector")).mapInArrow(
+        run, f"kind long, vec_id long, copies long, vector {kind}, size int, slabs array<int>")
     slabbed = materialize(slabbed).select("*", F.posexplode("slabs").alias("block", "slab")).drop("slabs")
-    # A unit vector's coordinate lies between -1 and 1, so there are few slabs.
-    counts = {(r["block"], r["slab"]): -(-r["n"] // CHUNK_ROWS)
-              for r in slabbed.groupBy("block", "slab").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return slabbed.select("*", *[F.lit(0).alias(c) for c in ("i", "j", "side")])
-    table = F.create_map(*[F.lit(x) for (b, s), n in counts.items() for x in (f"{b} {s}", n)])
+    # A unit vector's coordinate lies between -1 and 1, so there are few slabs for each length.
+    counts = slabbed.groupBy("size", "block", "slab").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
+    by_slab = Window.partitionBy("size", "block").orderBy("slab")
 
     def chunks(shift: int):
-        return F.coalesce(table[F.concat_ws(" ", "block", F.col("slab") + shift)], F.lit(0))
+        return F.coalesce(F.sum("chunks").over(by_slab.rangeBetween(shift, shift)), F.lit(0)).cast("int")
+    counts = materialize(counts.select("size", "block", "slab", "chunks", chunks(-1).alias("lower"), chunks(1).alias("upper")))
 
     def numbers(n):
         return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
@@ -163,11 +166,12 @@ def _placed(single: DataFrame, edges: np.ndarray, cosine: float) -> DataFrame:
     def cell(slab, i, j, side):
         return F.struct(slab.alias("slab"), i.cast("int").alias("i"), j.cast("int").alias("j"), side.cast("int").alias("side"))
     own, slab = F.col("chunk"), F.col("slab")
-    chunked = slabbed.withColumn("chunk", F.pmod(F.xxhash64("kind", "block"), chunks(0)).cast("int"))
-    within = F.transform(numbers(chunks(0)), lambda k: cell(
+    chunked = slabbed.join(bounded(counts), ["size", "block", "slab"]).withColumn(
+        "chunk", F.pmod(F.xxhash64("kind", "block"), "chunks").cast("int"))
+    within = F.transform(numbers(F.col("chunks")), lambda k: cell(
         slab, F.least(own, k), F.greatest(own, k), F.when(own == k, 2).otherwise((own > k).cast("int"))))
     # Comparisons with the next lower slab are told apart by negative numbers.
-    below = F.transform(numbers(chunks(-1)), lambda k: cell(slab, -1 - own, k, F.lit(0)))
-    above = F.transform(numbers(chunks(1)), lambda k: cell(slab + 1, -1 - k, own, F.lit(1)))
-    return chunked.select("kind", "vec_id", "copies", "vector", "block", F.explode(F.concat(within, below, above)).alias("c")
-                          ).select("kind", "vec_id", "copies", "vector", "block", "c.*")
+    below = F.transform(numbers(F.col("lower")), lambda k: cell(slab, -1 - own, k, F.lit(0)))
+    above = F.transform(numbers(F.col("upper")), lambda k: cell(slab + 1, -1 - k, own, F.lit(1)))
+    columns = ["kind", "vec_id", "copies", "vector", "size", "block"]
+    return chunked.select(*columns, F.explode(F.concat(within, below, above)).alias("c")).select(*columns, "c.*")
