@@ -9,6 +9,8 @@ high.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,18 @@ from cellcast.session import materialize
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: Common suffixes of several labels under which anyone can register a domain.
+SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "uk": "ac co gov ltd me net nhs org plc police sch", "au": "asn com edu gov id net org",
+    "nz": "ac co geek gen govt iwi kiwi maori net org school", "jp": "ac ad co ed go gr lg ne or",
+    "br": "com edu gov net org", "in": "ac co edu firm gen gov ind net org res", "za": "ac co gov net org web",
+    "kr": "ac co go ne or pe re", "cn": "ac com edu gov net org", "tw": "com edu gov idv net org",
+    "hk": "com edu gov idv net org", "sg": "com edu gov net org", "my": "com edu gov net org",
+    "tr": "com edu gov net org", "mx": "com edu gob net org", "ar": "com edu gob net org",
+    "il": "ac co gov net org", "ua": "com edu gov net org", "id": "ac co go or web", "th": "ac co go in or",
+}.items() for kind in kinds.split())
+
+
 class UrlRule(NamedTuple):
     """``place`` is a host and the start of a path, as in ``example.org/news/``."""
 
@@ -50,17 +64,34 @@ def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
-def host_reputations(outcomes: DataFrame, credible: float = 1.64) -> DataFrame:
+def domain_and_suffix(host: Column, suffixes: Iterable[str]) -> tuple[Column, Column]:
+    """Registered domain of a host, empty if it has none, and its suffix.
+
+    The suffix is the longest of ``suffixes`` that the host ends with, else its last label.
+    """
+    def last(labels: int) -> Column:
+        return F.regexp_extract(host, rf"((?:[^.]+\.){{{labels - 1}}}[^.]+)$", 1)
+    domain, suffix = last(2), F.regexp_extract(host, r"([^.]*)$", 1)
+    by_labels = defaultdict(list)
+    for name in suffixes:
+        by_labels[name.count(".") + 1].append(name)
+    for labels, names in sorted(by_labels.items()):
+        listed = last(labels).isin(names)
+        domain, suffix = F.when(listed, last(labels + 1)).otherwise(domain), F.when(listed, last(labels)).otherwise(suffix)
+    return domain, suffix
+
+
+def host_reputations(outcomes: DataFrame, credible: float = 1.64, suffixes: Iterable[str] = SUFFIXES) -> DataFrame:
     """Per ``host``: ``n`` labelled pages, ``bad`` ones, ``rate`` and its lower bound ``low``.
 
     ``outcomes`` has a row per page: ``host``, and ``bad`` as 1, 0 or null for
     a page without a label.  ``low`` lies ``credible`` standard deviations of
-    the beta posterior below its mean.
+    the beta posterior below its mean.  ``suffixes`` are those of several labels.
     """
+    domain, suffix = domain_and_suffix(F.col("host"), suffixes)
     hosts = materialize(outcomes.groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-        .withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
-        .withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1)))
+        .withColumn("domain", domain).withColumn("suffix", suffix))
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
@@ -79,7 +110,8 @@ def host_reputations(outcomes: DataFrame, credible: float = 1.64) -> DataFrame:
     return rated.withColumn("low", F.col("rate") - credible * deviation)
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[UrlRule], max_low: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[UrlRule], max_low: float = 0.5,
+               suffixes: Iterable[str] = SUFFIXES) -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) for every page.
 
     ``pages`` has ``page_id`` and ``url``; ``labels`` has ``page_id`` and
@@ -87,12 +119,13 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[UrlRule], max_lo
     decides; without one, a page is blocked if the lower bound of its host's
     rate of bad pages is over ``max_low``.  Null urls and urls without a host
     share the empty host.  Repeated pages each get a row; a page with several
-    labels counts as bad if one of them is.
+    labels counts as bad if one of them is.  ``suffixes`` lists public suffixes of
+    several labels, such as ``co.uk``.
     """
     host, path = host_and_path(F.col("url"))
     found = materialize(pages.select("page_id", host.alias("host"), path.alias("path")))
     labels = labels.groupBy("page_id").agg(F.max("bad").alias("bad"))
-    hosts = host_reputations(found.join(labels, "page_id", "left").select("host", "bad"))
+    hosts = host_reputations(found.join(labels, "page_id", "left").select("host", "bad"), suffixes=suffixes)
     blocked = hosts.where(F.col("low") > max_low).select("host", F.lit("block").alias("_record"))
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     return (found.join(bounded(blocked), "host", "left").withColumn("_rule", rule)
