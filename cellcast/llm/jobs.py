@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm import bpe, host_rules, mixing, passages, quality, set_join, shards, toxicity, url_reputation, vector_join
+from cellcast.llm import bpe, host_rules, mixing, passages, quality, repeats, set_join, shards, toxicity, url_reputation, vector_join
 from cellcast.sources.tables import read_table
 
 #: Documents with a toxicity or quality score from here on count as class 1.
@@ -100,3 +100,10 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings whose cosine is at least 0.95."""
     rows = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return vector_join.similar_vectors(rows, cosine=0.95)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have, as a digest."""
+    found = repeats.cut_repeats(read_table(spark, folder, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -8,7 +8,7 @@ Texts are handled in slices of bounded size, whatever an Arrow batch holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -122,6 +122,21 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED
     return Words(row, start, end, hashes)
 
 
+def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | int], np.ndarray]:
+    """A function of starts and sizes that hashes these stretches of ``data``, letter case included.
+
+    The starts can be a slice if all stretches have one size.
+    """
+    up, down = _Powers.upto(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_CODES[data] * up[:len(data)], out=total[1:])
+
+    def hashed(start: np.ndarray | slice, size: np.ndarray | int) -> np.ndarray:
+        end = slice(start.start + size, start.stop + size) if isinstance(start, slice) else start + size
+        return mix((total[end] - total[start]) * down[start])
+    return hashed
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive words of one text."""
     if len(words) < size:
