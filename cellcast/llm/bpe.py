@@ -4,7 +4,7 @@ Merging pairs one by one is slow, so tokens are guessed first: the longest
 vocabulary entry at each place of a word.  The guess is the true encoding
 exactly when every two neighbours would also be split at that place if they
 stood alone, which is looked up for all neighbours at once.  Only words with
-a neighbour that fails are merged step by step.
+a neighbour that fails are merged, first around that neighbour alone.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,25 +54,35 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.longest = max(map(len, self.ids))
         self.letters = byte_letters()
+        self.reach: dict[str, int] = {}
+        for token in self.ids:
+            self.reach[token[:2]] = max(self.reach.get(token[:2], 1), len(token))
         split = next(p for p in settings["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.find_words = regex.compile(split["pattern"]["Regex"]).findall
         self.find_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.words: dict[str, tuple[int, ...]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.tails: dict[str, list[str]] = {}
+        self.pairs: dict[tuple[str, str], list[str]] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Join the leftmost neighbours of the lowest rank, again and again."""
-        rank, never = self.ranks.get, len(self.ranks)
-        ranks = [rank(p, never) for p in zip(symbols, symbols[1:])]
-        while ranks and (best := min(ranks)) < never:
-            i = ranks.index(best)
-            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((symbols[i - 1], symbols[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((symbols[i], symbols[i + 1]), never)
-        return symbols
+        rank, after = self.ranks.get, list(range(1, len(symbols) + 1))
+        waiting = [(r, i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if (r := rank(pair)) is not None]
+        heapify(waiting)
+        before = list(range(-1, len(symbols) - 1))
+        while waiting:
+            _, i, one, two = heappop(waiting)
+            j = after[i]
+            # Neighbours that were joined with others meanwhile no longer read the same.
+            if symbols[i] != one or j == len(symbols) or symbols[j] != two:
+                continue
+            symbols[i], symbols[j], after[i] = one + two, "", after[j]
+            if after[j] < len(symbols):
+                before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < len(symbols) and (r := rank((symbols[left], symbols[right]))) is not None:
+                    heappush(waiting, (r, left, symbols[left], symbols[right]))
+        return [s for s in symbols if s]
 
     def symbols(self, text: str) -> list[str]:
         """The single characters of a stretch of a word; the end mark belongs to the last."""
@@ -80,63 +93,123 @@ class WordEncoder:
 
     def guess(self, word: str) -> list[str] | None:
         """The longest vocabulary entry at each place; None if a place has none."""
-        found, at, stop = [], 0, len(word)
+        found, starts, at, stop, ids, tails = [], [], 0, len(word), self.ids, self.tails
         # The end mark is never cut: a piece ends before the last character or takes all.
         last = stop - len(self.end) - 1
         while at < stop:
-            if word[at:] in self.ids:
-                found.append(word[at:])
-                return found
-            for to in range(min(at + self.longest, last), at, -1):
-                if word[at:to] in self.ids:
+            if stop - at <= self.longest:
+                rest = word[at:]
+                if rest in ids:
+                    found.append(rest)
+                    break
+                if rest in tails:
+                    found += tails[rest]
+                    break
+            for to in range(min(at + self.reach.get(word[at:at + 2], 1), last), at, -1):
+                if word[at:to] in ids:
                     break
             else:
                 return None
-            if to <= at:
-                return None
             found.append(word[at:to])
+            starts.append(at)
             at = to
+        # Many words end alike, so what follows their first piece is looked up from now on.
+        for i, start in enumerate(starts[1:], 1):
+            if stop - start <= self.longest:
+                tails[word[start:]] = found[i:]
         return found
 
-    def compatible(self, pair: tuple[str, str]) -> bool:
-        known = self.pairs.get(pair)
+    def pair(self, one: str, two: str) -> list[str]:
+        """The encoding of two tokens' text on its own, remembered."""
+        known = self.pairs.get((one, two))
         if known is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            known = self.pairs[pair] = self.merge(self.symbols("".join(pair))) == list(pair)
+            known = self.pairs[one, two] = self.merge(self.symbols(one + two))
         return known
 
+    def incompatible(self, guesses: list[list[str]]) -> np.ndarray:
+        """Which guesses have neighbours that would be encoded otherwise if they stood alone."""
+        number = self.ids
+        size = np.array([len(g) for g in guesses])
+        flat = np.array([number[t] for g in guesses for t in g], dtype=np.int64)
+        inner = np.ones(len(flat), dtype=bool)
+        inner[np.cumsum(size) - 1] = False
+        left = np.flatnonzero(inner)
+        code, of = np.unique(flat[left] << 32 | flat[left + 1], return_inverse=True)
+        names = self.names
+        tokens = [[names[a], names[b]] for a, b in zip((code >> 32).tolist(), (code & 0xFFFFFFFF).tolist())]
+        wrong = np.array([self.pair(*t) != t for t in tokens], dtype=bool)
+        return np.bincount(np.repeat(np.arange(len(size)), size)[left], weights=wrong[of], minlength=len(size)) > 0
+
+    def correct(self, tokens: list[str]) -> list[str]:
+        """The encoding of a word whose guess failed.
+
+        Wrong neighbours are encoded anew until all agree with theirs; a word
+        that doesn't settle soon is merged as a whole.
+        """
+        at, tries = 0, 4 * len(tokens)
+        while at + 1 < len(tokens):
+            right = self.pair(tokens[at], tokens[at + 1])
+            if right == tokens[at:at + 2]:
+                at += 1
+                continue
+            tokens[at:at + 2] = right
+            at, tries = max(at - 1, 0), tries - 1
+            if not tries:
+                return self.merge(self.symbols("".join(tokens)))
+        return tokens
+
     def encode_words(self, words: Iterable[str]) -> None:
         """Remember the ids of distinct words."""
-        written = {w: "".join([self.letters[b] for b in w.encode("utf-8")]) + self.end for w in words}
-        guesses = {w: self.guess(t) for w, t in written.items()}
-        pairs = {p for g in guesses.values() if g for p in zip(g, g[1:])}
-        wrong = {p for p in pairs if not self.compatible(p)}
-        for word, tokens in guesses.items():
-            if tokens is None or not wrong.isdisjoint(zip(tokens, tokens[1:])):
-                tokens = self.merge(self.symbols(written[word]))
-            self.words[word] = tuple(self.ids[t] for t in tokens if t in self.ids)
-
-    def split(self, text: str) -> list[str | int]:
-        """Words of a text in order, and the ids of special tokens written out in it."""
-        parts: list[str | int] = []
-        at = 0
-        for found in self.find_special.finditer(text):
-            parts += self.find_words(normal(text[at:found.start()]))
-            parts.append(self.special[found.group()])
-            at = found.end()
-        return parts + self.find_words(normal(text[at:] if at else text))
+        letters, ids, guessed, guesses = self.letters, self.ids, [], []
+        for word in words:
+            written = word.encode("utf-8").decode("latin-1").translate(letters) + self.end
+            tokens = self.guess(written)
+            if tokens is None:
+                self.words[word] = tuple([ids[t] for t in self.merge(self.symbols(written)) if t in ids])
+            else:
+                guessed.append(word)
+                guesses.append(tokens)
+        if guesses:
+            for word, tokens, wrong in zip(guessed, guesses, self.incompatible(guesses).tolist()):
+                self.words[word] = tuple([ids[t] for t in (self.correct(tokens) if wrong else tokens)])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for a null text."""
-        split = [self.split(t) if t else [] for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        fresh = {w for words in split for w in words}.difference(self.words)
-        self.encode_words(w for w in fresh if isinstance(w, str))
-        self.words.update({w: (w,) for w in fresh if not isinstance(w, str)})
+        special = [bool(t) and any(s in t for s in self.special) for t in texts]
+        plain = [normal(t) if t and not s else "" for t, s in zip(texts, special)]
+        stretches = pc.ascii_split_whitespace(pa.array(plain, type=pa.large_string()))
+        coded = stretches.flatten().dictionary_encode()
+        known = self.known_stretches(coded.dictionary.to_pylist())
+        size = np.fromiter(map(len, known), dtype=np.int64, count=len(known))
+        flat = np.fromiter(chain.from_iterable(known), dtype="<u4", count=size.sum())
+        index = coded.indices.to_numpy()
+        ends = np.concatenate([np.zeros(1, dtype=np.int64), np.cumsum(size[index])])
+        place = np.arange(ends[-1]) + np.repeat((np.cumsum(size) - size)[index] - ends[:-1], size[index])
+        bounds = ends[stretches.offsets.to_numpy()]
+        found = np.split(flat[place], bounds[1:-1])
+        return [self.with_special(t) if s else ids for t, s, ids in zip(texts, special, found)]
+
+    def known_stretches(self, stretches: list[str]) -> list[tuple[int, ...]]:
+        """Ids of distinct stretches between blanks; most are a word, others hold several."""
+        for cache in (self.words, self.tails):
+            if len(cache) > REMEMBERED:
+                cache.clear()
         known = self.words
-        return [np.array([i for w in words for i in known[w]], dtype="<u4") for words in split]
+        fresh = [w for w in stretches if w not in known]
+        mixed = {w: self.find_words(w) for w in fresh if not w.isalpha()}
+        self.encode_words({w for w in fresh if w not in mixed}.union(*mixed.values()).difference(known))
+        mixed = {w: tuple([i for word in words for i in known[word]]) for w, words in mixed.items()}
+        return [mixed[w] if w in mixed else known[w] for w in stretches]
+
+    def with_special(self, text: str) -> np.ndarray:
+        """Ids of a text in which special tokens are written out."""
+        parts, at = [], 0
+        for found in self.find_special.finditer(text):
+            parts += [*self.encode([text[at:found.start()]]), np.array([self.special[found.group()]], dtype="<u4")]
+            at = found.end()
+        return np.concatenate(parts + self.encode([text[at:]]))
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens as the vocabulary writes them, separated by blanks."""
@@ -165,7 +238,7 @@ def encode_texts(docs: DataFrame, text: str, settings: str, keep: list[str]) ->
 
     A null or blank text has no ids and decodes to an empty text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(settings)
+    shared = docs.sparkSession.sparkContext.broadcast({"settings": settings})
     return _with_tokens(docs, text, shared, keep, "ids array<int>, decoded string",
                         lambda coder, ids: (ids.astype(np.int32), coder.decode(ids)))
 
@@ -176,7 +249,7 @@ def token_digests(docs: DataFrame, text: str, settings: str, keep: list[str]) ->
     The ids are hashed as little-endian unsigned 32-bit integers.  This tells
     whether two encodings agree without storing them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(settings)
+    shared = docs.sparkSession.sparkContext.broadcast({"settings": settings})
     return _with_tokens(docs, text, shared, keep, "n_tokens long, ids_sha256 string, decoded_sha256 string",
                         lambda coder, ids: (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
                                             hashlib.sha256(coder.decode(ids).encode("utf-8")).hexdigest()))
@@ -188,7 +261,9 @@ def _with_tokens(docs: DataFrame, text: str, shared, keep: list[str], columns: s
     names = [*keep, *[c.split()[0] for c in columns.split(", ")]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordEncoder(shared.value)
+        # A worker process keeps the broadcast dictionary, and with it what earlier tasks learned.
+        known = shared.value
+        coder = known["coder"] = known.get("coder") or WordEncoder(known["settings"])
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
