@@ -13,12 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.executors import ship_by_value
@@ -40,8 +39,7 @@ def word_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(shingles(words, min(width, len(words))))
 
 
-@lru_cache(maxsize=None)
-def size_steps(upto: int = 1 << 40) -> np.ndarray:
+def size_steps(upto: int) -> np.ndarray:
     """First sizes of classes, so wide that similar sets are in the same or in neighbouring ones."""
     steps = [1]
     while steps[-1] < upto:
@@ -49,6 +47,9 @@ def size_steps(upto: int = 1 << 40) -> np.ndarray:
     return np.array(steps)
 
 
+SIZE_STEPS = size_steps(1 << 40)
+
+
 def most_changes(largest: int, percent: int) -> int:
     """Elements in which similar sets of at most ``largest`` elements can differ."""
     return int(2 * largest * Fraction(100 - percent, 100 + percent))
@@ -63,7 +64,7 @@ def block_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     a set with more filled blocks than changes shares one of them with every
     similar set.  The rare others list their empty blocks as well.
     """
-    steps = size_steps()
+    steps = SIZE_STEPS
     own = int(np.searchsorted(steps, len(elements), side="right")) - 1
     total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(elements ^ np.uint64(0x5851F42D4C957F2D)))])
     keys = []
@@ -112,18 +113,15 @@ def index_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and ``elements``, the text's set with each hash cut to its upper half.
-
-    Half a hash tells elements apart well enough among the few texts that meet.
-    """
+    """``doc_id`` and ``elements``, the hashes of the text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                sets = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in _sets(part.column(1), width)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, type=pa.list_(pa.int32()))],
+                sets = [s.view(np.int64) for s in _sets(part.column(1), width)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, type=pa.list_(pa.int64()))],
                                                  names=["doc_id", "elements"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, elements array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, elements array<long>")
 
 
 def settle_group(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -174,8 +172,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     single = docs.select("doc_id", "text").where("doc_id is not null and text is not null").join(
         bounded(copied.select("doc_id").distinct()), "doc_id", "left_anti")
     listed = index_keys(single, width, percent)
-    first = F.min("doc_id").over(Window.partitionBy("key"))
-    pairs = materialize(listed.withColumn("first", first).where("doc_id > first").select("first", "doc_id").distinct())
+    # Joined back rather than by a window, so that a list with a third of all texts can be split.
+    shared = listed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    pairs = materialize(listed.join(shared.drop("last"), "key").where("doc_id > first").select("first", "doc_id").distinct())
     links = _settle(docs, known.groupBy("doc_id").agg(F.max("n").alias("n")), pairs, width, percent)
     groups = components(links.unionByName(copied.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return found.join(bounded(groups), found["doc_id"] == groups["id"], "left").select(
