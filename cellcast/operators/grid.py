@@ -9,16 +9,13 @@ placed by a division that rounds differently from the stored edge.
 from __future__ import annotations
 
 from dataclasses import dataclass
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite
-
-# Rows a single numbering task may hold; above it rows are numbered in
-# sorted ranges that run in parallel.
-SINGLE_TASK_ROWS = 1_000_000
+from cellcast.operators.sizing import unused_name
+from cellcast.session import materialize
 
 
 @dataclass(frozen=True)
@@ -142,38 +139,28 @@ def cells_touching(df: DataFrame, x: str, y: str, ext: Extent, nx: int = 10, ny:
             .withColumn("cell_id", F.col("ix").cast("bigint") * F.lit(ny) + F.col("iy")))
 
 
-def ordinal(df: DataFrame, order: list[str], name: str = "ordinal", single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def ordinal(df: DataFrame, order: list[str], name: str = "ordinal") -> DataFrame:
     """Add a 0-based position in ascending ``order`` (ties in arbitrary order).
 
-    Tables of at most ``single_task_rows`` rows are numbered by one window.
-    Larger ones are cut into sorted key ranges from a sample of the keys,
-    numbered within each range in parallel, and shifted by the sizes of the
-    ranges before them, so no task holds more than about one range.
+    Rows are sorted in key ranges, one for each task; a row's position is its
+    place in its range plus the rows of all ranges before it.  Rows that are
+    equal in ``order`` may be split over several ranges, so no key is too
+    frequent.
     """
-    keys = [F.col(c) for c in order]
-    n = df.count()
-    if n <= single_task_rows:
-        w = Window.orderBy(*keys)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint") - 1)
-    buckets = math.ceil(n / single_task_rows)
-    sample = (df.select(*order).sample(fraction=min(1.0, 64.0 * buckets / n), seed=17)
-              .orderBy(*order).collect())
-    step = max(1, len(sample) // buckets)
-    cuts = [tuple(r) for r in sample[step::step]][: buckets - 1]
-    key = F.struct(*keys)
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + F.when(key >= F.struct(*[F.lit(v) for v in c]), 1).otherwise(0)
-    b = df.withColumn("_bucket", bucket)
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)) - 1
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_bucket", (F.sum("_size").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    # One offset per key range: at most ``buckets`` rows.
-    return (b.withColumn("_local", local)
-            .join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_local", "_offset"))
+    tie, part, place, before = (unused_name(df, c) for c in ("tie", "part", "place", "before"))
+    keys = [*[F.col(f"`{c}`") for c in order], F.col(tie)]
+    # Written down, since ranges come from a sample that would differ the next time.
+    ranges = materialize(df.withColumn(tie, F.monotonically_increasing_id())
+                         .repartitionByRange(*keys).sortWithinPartitions(*keys).drop(tie)
+                         .withColumn(part, F.spark_partition_id()).withColumn(place, F.monotonically_increasing_id()))
+    # The id counts rows within a partition in its lower 33 bits.
+    first = F.shiftleft(F.col(part).cast("bigint"), 33)
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy(part).agg(F.count(F.lit(1)).alias(before)).select(
+        part, F.coalesce(F.sum(before).over(earlier), F.lit(0)).alias(before))
+    # One row for each range.
+    return (ranges.join(F.broadcast(totals), part)
+            .withColumn(name, F.col(place) - first + F.col(before)).drop(part, place, before))
 
 
 def with_row_id(df: DataFrame, order_by: list[str] | None = None, name: str = "row_id") -> DataFrame:

@@ -45,3 +45,11 @@ def cpu_partitions(spark) -> int:
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many leading underscores as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

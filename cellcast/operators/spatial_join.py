@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import is_finite
-from cellcast.session import materialize
+from cellcast.operators.grid import ordinal
 from cellcast.operators.sizing import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, bounded, bounded_bytes,
-                                      cpu_partitions)
+                                       cpu_partitions, unused_name)
+from cellcast.session import materialize
 
 RECT_BOUNDS = ("min_x", "max_x", "min_y", "max_y")
 # A rectangle spans at most this many tiles along an axis.
@@ -95,6 +96,25 @@ def group_points(pairs: DataFrame, key: str, point_fields: list[str], distinct:
             .withColumn(f"n_{name}", F.size(name).cast("bigint")))
 
 
+def chunk_points(pairs: DataFrame, key: str, point_fields: list[str], distinct: bool = True, size: int = 10_000,
+                 name: str = "points") -> DataFrame:
+    """As ``group_points``, but in rows of at most ``size`` points: ``key``, ``chunk`` (from 0), the array and its length.
+
+    All chunks but a key's last are full, and joined in order they are the
+    array of ``group_points``.  The points of a key are numbered in parallel,
+    so a key with a third of all points takes as many tasks as they need.
+    """
+    rows = pairs.select(key, *point_fields)
+    number, first = unused_name(rows, "number"), unused_name(rows, "first")
+    rows = ordinal(rows.distinct() if distinct else rows, [key, *point_fields], number)
+    starts = rows.groupBy(F.col(key).alias("_key")).agg(F.min(number).alias(first))
+    placed = rows.join(bounded(starts), F.col(key).eqNullSafe(F.col("_key")))
+    chunk = F.floor((F.col(number) - F.col(first)) / size).cast("bigint")
+    return (placed.groupBy(key, chunk.alias("chunk"))
+            .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in point_fields]))).alias(name))
+            .withColumn(f"n_{name}", F.size(name).cast("bigint")))
+
+
 # --- polygons ----------------------------------------------------------------
 
 def _edges_of_parts(shapes: DataFrame, key: str, parts: str) -> DataFrame:

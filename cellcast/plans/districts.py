@@ -11,7 +11,7 @@ from cellcast.functions.geometry import first_vertex, geojson_feature, parts_bbo
 from cellcast.functions.timecols import local_date
 from cellcast.operators.shapes import parse_shapes, shape_summary, to_degrees, vertex_table
 from cellcast.operators.sizing import bounded
-from cellcast.operators.spatial_join import group_points, polygon_join
+from cellcast.operators.spatial_join import chunk_points, group_points, polygon_join
 from cellcast.plans import inputs
 from cellcast.plans import reference_sql as R
 from cellcast.session import join_path, materialize, new_run_dir
@@ -150,9 +150,17 @@ def landmark_district_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_point_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Each shape that touches a carded point, with the sorted set of such points."""
-    pairs = district_incident_touch(spark, folder).select(
+    return group_points(_touching_points(spark, folder), "shape_id", ["x", "y", "id"])
+
+
+def district_point_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """As the point sets, in sorted chunks of at most 1,000 points, for shapes with any number of them."""
+    return chunk_points(_touching_points(spark, folder), "shape_id", ["x", "y", "id"], size=1_000)
+
+
+def _touching_points(spark: SparkSession, folder: str) -> DataFrame:
+    return district_incident_touch(spark, folder).select(
         "shape_id", F.col("latitude").alias("x"), F.col("longitude").alias("y"), "id")
-    return group_points(pairs, "shape_id", ["x", "y", "id"])
 
 
 def district_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +280,8 @@ SELECT shape_id, list(struct_pack(x := latitude, y := longitude, id := id) ORDER
 FROM ({DISTRICT_INCIDENT_TOUCH_SQL}) GROUP BY shape_id
 """
 
+DISTRICT_POINT_CHUNKS_SQL = R.point_chunks(f"SELECT shape_id, unnest(points) AS pt FROM ({DISTRICT_POINT_SETS_SQL})", "shape_id", 1_000)
+
 DISTRICT_MONTHLY_REPORT_SQL = f"""
 WITH {R.CURRENT_CARDS}, {R.SHAPE_VERTICES},
 m AS (SELECT j.shape_id, j.id, CAST(date_trunc('month', {R.local_date('cur.datetime')}) AS DATE) AS month

@@ -16,12 +16,12 @@ from cellcast.operators.grid import (Extent, assign_cells, cells_touching, edge,
 from cellcast.operators.series import count_by_period
 from cellcast.operators.sizing import bounded
 from cellcast.operators.shapes import shape_summary
-from cellcast.operators.spatial_join import group_points, polygon_join, rect_join, rect_tile, tile_index
-from cellcast.operators.typing import type_incidents, type_positions
+from cellcast.operators.spatial_join import chunk_points, group_points, polygon_join, rect_join, rect_tile, tile_index
+from cellcast.operators.typing import INCIDENT_TEXT_COLUMNS, type_incidents, type_positions
 from cellcast.plans import inputs
 from cellcast.plans import reference_sql as R
 from cellcast.session import join_path, materialize, new_run_dir
-from cellcast.sources.csv import read_csv, write_csv
+from cellcast.sources.csv import read_csv, text_schema, write_csv
 from cellcast.sources.tables import read_table
 
 log = logging.getLogger("cellcast")
@@ -127,11 +127,16 @@ def incident_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows that fail a rule are written to a quarantine with the failing column.
     """
-    valid, quarantine = type_incidents(read_table(spark, folder, inputs.INCIDENT_EXPORT))
+    raw = read_table(spark, folder, inputs.INCIDENT_EXPORT, text_schema(INCIDENT_TEXT_COLUMNS))
+    valid, quarantine = type_incidents(raw)
     write_csv(quarantine, join_path(new_run_dir(spark, "incident_csv_load"), "quarantine"))
     return valid
 
 
+POINT_FIELDS = ["x", "y", "id"]
+# Points that one row holds at most.
+POINT_CHUNK = 1_000
+
 TAGGED_COLUMNS = ["cell_id", "min_x", "max_x", "min_y", "max_y", "id", "latitude", "longitude",
                   "addresstext", "createddatetime"]
 
@@ -224,20 +229,29 @@ def cell_join_intersects(spark: SparkSession, folder: str) -> DataFrame:
     return _point_cell_pairs(spark, folder, True).select("cell_id", "id", "latitude", "longitude")
 
 
-def _cell_points(spark: SparkSession, folder: str, distinct: bool) -> DataFrame:
-    pairs = _point_cell_pairs(spark, folder, True, distinct_points=False).select(
+def _cell_points(spark: SparkSession, folder: str) -> DataFrame:
+    return _point_cell_pairs(spark, folder, True, distinct_points=False).select(
         "cell_id", F.col("latitude").alias("x"), F.col("longitude").alias("y"), "id")
-    return group_points(pairs, "cell_id", ["x", "y", "id"], distinct=distinct)
 
 
 def cell_point_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Each occupied stored cell with its sorted set of distinct points."""
-    return _cell_points(spark, folder, True)
+    return group_points(_cell_points(spark, folder), "cell_id", POINT_FIELDS)
 
 
 def cell_point_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each occupied stored cell with all its point rows, repeats kept."""
-    return _cell_points(spark, folder, False)
+    return group_points(_cell_points(spark, folder), "cell_id", POINT_FIELDS, distinct=False)
+
+
+def cell_point_set_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct points of each occupied stored cell in sorted chunks of at most 1,000, for cells of any size."""
+    return chunk_points(_cell_points(spark, folder), "cell_id", POINT_FIELDS, size=POINT_CHUNK)
+
+
+def cell_point_list_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """All point rows of each occupied stored cell in sorted chunks of at most 1,000, repeats kept."""
+    return chunk_points(_cell_points(spark, folder), "cell_id", POINT_FIELDS, distinct=False, size=POINT_CHUNK)
 
 
 def cell_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,6 +451,9 @@ CELL_POINT_LISTS_SQL = _CELL_PAIRS_ALL_ROWS + """
 SELECT cell_id, list_sort(list(pt)) AS points, CAST(count(*) AS BIGINT) AS n_points FROM pairs GROUP BY cell_id
 """
 
+CELL_POINT_SET_CHUNKS_SQL = R.point_chunks(f"SELECT cell_id, unnest(points) AS pt FROM ({CELL_POINT_SETS_SQL})", "cell_id", POINT_CHUNK)
+CELL_POINT_LIST_CHUNKS_SQL = R.point_chunks(f"SELECT cell_id, unnest(points) AS pt FROM ({CELL_POINT_LISTS_SQL})", "cell_id", POINT_CHUNK)
+
 CELL_INCIDENT_COUNTS_SQL = f"""
 WITH {R.CELLS}, {R.POINTS}
 SELECT c.cell_id, count(DISTINCT p.id) AS n_cards FROM pts p JOIN cells c

@@ -139,3 +139,12 @@ per_part AS (SELECT shape_id, part, px, py, bool_or(on_edge) AS on_edge,
                     bool_or(ring = 0 AND odd) AND NOT bool_or(ring > 0 AND odd) AS inside
              FROM per_ring GROUP BY ALL),
 hits AS (SELECT DISTINCT shape_id, px, py FROM per_part WHERE {keep})"""
+
+
+def point_chunks(points: str, key: str, size: int) -> str:
+    """Points (``key``, ``pt``) in sorted lists of at most ``size``."""
+    return f"""
+SELECT {key}, chunk, list(pt ORDER BY pt) AS points, count(*) AS n_points
+FROM (SELECT {key}, pt, (row_number() OVER (PARTITION BY {key} ORDER BY pt) - 1) // {size} AS chunk FROM ({points}))
+GROUP BY {key}, chunk
+"""

@@ -197,6 +197,16 @@ def test_writers_and_positional_reader_round_trip(spark, folders, scratch_dir):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(want, key=str)
 
 
+def test_quoted_line_breaks_survive_csv(spark, scratch_dir):
+    from cellcast.sources.csv import read_csv, text_schema, write_csv
+    # Made-up addresses with everything that CSV treats specially.
+    rows = [("1", 'ул. "Мира",\nд. 5'), ("2", "a\\"), ("3", 'b\\"c\\\\"'), ("4", " x \r\n;y "), ("5", None), ("6", "\n"), ("7", '"')]
+    write_csv(spark.createDataFrame(rows, "id string, address string"), f"{scratch_dir}/lines")
+    schema = text_schema(["id", "address"])
+    assert sorted(map(tuple, read_csv(spark, f"{scratch_dir}/lines", schema, multi_line=True).collect())) == rows
+    assert read_csv(spark, f"{scratch_dir}/lines", schema).count() > len(rows)
+
+
 def test_ordered_extracts_come_in_order(spark, folders):
     folder = folders["sf0.001"]
     ids = [r["id"] for r in incidents.victim_cards_in_city(spark, folder).collect()]

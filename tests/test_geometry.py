@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.geometry import corner_ring, parse_wkt, parts_wkt, self_crossing
 from cellcast.operators.grid import Extent, assign_cells, cells_touching, equal_grid, ordinal
-from cellcast.operators.spatial_join import polygon_join, rect_join
+from cellcast.operators.spatial_join import chunk_points, group_points, polygon_join, rect_join
 
 CELLS = [(0, 0.0, 4.0, 0.0, 4.0), (1, 4.0, 8.0, 0.0, 4.0)]
 # (point, cells strictly holding it, cells touching it, bow-tie cells touching it)
@@ -94,13 +94,26 @@ def test_every_point_of_the_extent_gets_one_cell(spark, xs):
         assert g["min_x"] <= x <= g["max_x"] and g["min_y"] <= y <= g["max_y"]
 
 
-def test_ordinal_in_ranges_matches_one_window(spark):
-    df = spark.range(5000).select((F.col("id") * 7919 % 5003).cast("double").alias("a"),
-                                  (F.col("id") % 3).cast("double").alias("b"))
-    one = sorted(tuple(r) for r in ordinal(df, ["a", "b"], "n").collect())
-    many = sorted(tuple(r) for r in ordinal(df, ["a", "b"], "n", single_task_rows=600).collect())
-    assert one == many
-    assert [r[2] for r in sorted(one, key=lambda r: r[2])] == list(range(5000))
+def test_ordinal_counts_through_sorted_ranges(spark):
+    # Two thirds of the rows share one key.
+    df = spark.range(6000).select(F.when(F.col("id") % 3 == 0, F.col("id") * 7919 % 6007).otherwise(50).cast("double").alias("a"),
+                                  F.lit("x").alias("place"))
+    found = sorted(ordinal(df.repartition(5), ["a"], "n").collect(), key=lambda r: r.n)
+    assert [r.n for r in found] == list(range(6000))
+    assert [r.a for r in found] == sorted(r.a for r in df.collect())
+    assert ordinal(df.limit(0), ["a"], "n").collect() == []
+
+
+@pytest.mark.parametrize("distinct", [True, False])
+def test_chunks_joined_are_the_grouped_points(spark, distinct):
+    rows = [(i % 3 if i % 4 else 9, float(i % 50), i % 7) for i in range(900)] + [(None, 1.0, 1)] * 3
+    pairs = spark.createDataFrame(rows, "cell long, x double, id long")
+    whole = {r.cell: (r.points, r.n_points) for r in group_points(pairs, "cell", ["x", "id"], distinct).collect()}
+    joined = {}
+    for r in sorted(chunk_points(pairs, "cell", ["x", "id"], distinct, size=7).collect(), key=lambda r: r.chunk):
+        assert r.n_points == len(r.points) <= 7 and len(joined.get(r.cell, [])) == 7 * r.chunk
+        joined.setdefault(r.cell, []).extend(r.points)
+    assert {k: (v, len(v)) for k, v in joined.items()} == whole
 
 
 def test_spatial_joins_plan_as_equi_joins(spark, cells, points, scratch_dir):
