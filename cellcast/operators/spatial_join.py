@@ -7,11 +7,13 @@ join.  Both joins here turn the geometry into an equi-join on a tile key
 * rectangles are copied to every tile their box touches, each point goes to
   the one tile holding it, and the exact comparison runs on the joined
   pairs.  A point has one tile, so no pair appears twice.
-* polygons are cut into horizontal bands.  Each polygon part keeps, per
-  band, the edges that reach into the band; a point joins the parts present
-  in its band, is checked against the part's box, and then counts crossings
-  of a ray towards +x with those edges only (even-odd rule, per ring), plus
-  an exact on-edge test.  Crossings use the half-open rule, so a ray through a vertex
+* polygons are covered by a hierarchy of tiles.  A tile that no edge touches
+  is wholly inside or outside; inside ones are kept as large as they can be, and
+  points in them match without a look at any edge.  Only points in the small
+  tiles along the border are tested.  For that, polygons are also cut into
+  horizontal bands with the edges that reach into each: a ray towards +x counts
+  crossings with the edges of its band (even-odd rule, per ring), plus an exact
+  on-edge test.  Crossings use the half-open rule, so a ray through a vertex
   counts once (Hormann and Agathos, Computational Geometry 2001).
 
 The tile side is chosen from the polygon layer, never from the points, so
@@ -36,6 +38,10 @@ RECT_BOUNDS = ("min_x", "max_x", "min_y", "max_y")
 MAX_TILES_PER_AXIS = 64
 # Bands per median polygon part height.
 BANDS_PER_PART = 16
+# Border tiles along the side of a median polygon part.
+TILES_PER_PART = 32
+# Sizes of tiles in a cover beyond the smallest, each with four times the side of the one before.
+TILE_LEVELS = 3
 
 
 def _tile_from_sizes(sizes: DataFrame, per_median: float, max_per_axis: int) -> float:
@@ -143,16 +149,54 @@ def band_height(shapes: DataFrame, parts: str = "parts") -> float:
     return _tile_from_sizes(sizes, float(BANDS_PER_PART), 4096)
 
 
-def polygon_bands(shapes: DataFrame, key: str, parts: str = "parts", band: float | None = None) -> tuple[DataFrame, float]:
-    """The band table of a polygon layer: one row per (key, part, band) with its edges."""
-    h = band or band_height(shapes, parts)
-    e = _edges_of_parts(shapes, key, parts)
-    e = e.withColumn("_band", F.explode(F.sequence(
-        tile_index(F.least("y1", "y2"), h), tile_index(F.greatest("y1", "y2"), h))))
-    bands = e.groupBy("_key", "_part", "_band", "_bx0", "_bx1", "_by0", "_by1").agg(
+def polygon_bands(edges: DataFrame, band: float) -> DataFrame:
+    """One row per (key, part, band) with the edges that reach into it."""
+    e = edges.withColumn("_band", F.explode(F.sequence(
+        tile_index(F.least("y1", "y2"), band), tile_index(F.greatest("y1", "y2"), band))))
+    return e.groupBy("_key", "_part", "_band").agg(
         F.collect_list(F.struct("_ring", "x1", "y1", "x2", "y2")).alias("_edges"))
-    # Built once and read twice (size check, join): cut the lineage.
-    return materialize(bands), h
+
+
+def border_tiles(edges: DataFrame, side: float) -> DataFrame:
+    """Every tile that an edge of a part touches, column by column along the edge."""
+    low, high = F.least("x1", "x2"), F.greatest("x1", "x2")
+    columns = edges.withColumn("_tx", F.explode(F.sequence(tile_index(low, side), tile_index(high, side))))
+    slope = F.when(F.col("x1") != F.col("x2"), (F.col("y2") - F.col("y1")) / (F.col("x2") - F.col("x1")))
+    at = [F.col("y1") + (F.least(F.greatest(x * side, low), high) - F.col("x1")) * slope for x in (F.col("_tx"), F.col("_tx") + 1)]
+    # A little more than the exact heights, so that rounding loses no tile.
+    bottom = F.coalesce(F.least(*at), F.least("y1", "y2")) - side * 1e-6
+    top = F.coalesce(F.greatest(*at), F.greatest("y1", "y2")) + side * 1e-6
+    return columns.select("_key", "_part", "_tx", F.explode(F.sequence(
+        tile_index(bottom, side), tile_index(top, side))).alias("_ty")).distinct()
+
+
+def tile_cover(edges: DataFrame, bands: DataFrame, band: float, side: float) -> DataFrame:
+    """Tiles of each part: ``_level``, ``_tx``, ``_ty`` and whether all of the tile is ``_inside``.
+
+    Tiles of level 0 have the length ``side``, those of each further level four
+    times as much.
+    No place of a part is in two of its tiles.
+    """
+    tile = ["_key", "_part", "_tx", "_ty"]
+    border = materialize(border_tiles(edges, side))
+    levels = [border] + [border.select("_key", "_part", *[F.shiftright(c, 2 * n).alias(c) for c in ("_tx", "_ty")]).distinct()
+                         for n in range(1, TILE_LEVELS + 1)]
+    spans = [F.sequence(*[F.shiftright(tile_index(F.col(c), side), 2 * TILE_LEVELS) for c in ends]) for ends in (("_bx0", "_bx1"), ("_by0", "_by1"))]
+    box = edges.select("_key", "_part", "_bx0", "_bx1", "_by0", "_by1").distinct()
+    tiles = box.select("_key", "_part", F.explode(spans[0]).alias("_tx"), "_by0", "_by1").select(
+        "_key", "_part", "_tx", F.explode(spans[1]).alias("_ty"))
+    free = tiles.join(levels[-1], tile, "left_anti").withColumn("_level", F.lit(TILE_LEVELS))
+    for n in range(TILE_LEVELS):
+        smaller = levels[n + 1]
+        for c in ("_tx", "_ty"):
+            smaller = smaller.withColumn(c, F.explode(F.array(*[F.col(c) * 4 + i for i in range(4)])))
+        free = free.unionByName(smaller.join(levels[n], tile, "left_anti").withColumn("_level", F.lit(n)))
+    # No edge touches these tiles, so their centres stand for all of them.
+    length = F.lit(side) * F.pow(F.lit(4.0), F.col("_level"))
+    centres = free.withColumn("_px", (F.col("_tx") + 0.5) * length).withColumn("_py", (F.col("_ty") + 0.5) * length)
+    met = centres.withColumn("_band", tile_index(F.col("_py"), band)).join(bands, ["_key", "_part", "_band"])
+    inside = _hits(met, [*tile, "_level"], False).select(*tile, "_level", F.lit(True).alias("_inside"))
+    return inside.unionByName(border.select(*tile, F.lit(0).alias("_level"), F.lit(False).alias("_inside")))
 
 
 def _on_edge(e, px: Column, py: Column) -> Column:
@@ -167,6 +211,21 @@ def _crosses(e, px: Column, py: Column) -> Column:
     return straddles & (px < x_at)
 
 
+def _hits(met: DataFrame, group: list[str], boundary: bool) -> DataFrame:
+    """Of rows (``_px``, ``_py``, ``_edges`` of one part's band), those in the part; ``group`` tells them apart."""
+    px, py = F.col("_px"), F.col("_py")
+    flags = met.select("_px", "_py", *group, F.explode("_edges").alias("_e")).select(
+        "_px", "_py", *group, F.col("_e._ring").alias("_ring"),
+        _on_edge(F.col("_e"), px, py).cast("int").alias("_on"), _crosses(F.col("_e"), px, py).cast("int").alias("_x"))
+    rings = flags.groupBy("_px", "_py", *group, "_ring").agg(F.max("_on").alias("_on"), (F.sum("_x") % 2).alias("_odd"))
+    whole = rings.groupBy("_px", "_py", *group).agg(
+        F.max("_on").alias("_on"),
+        F.max(F.when(F.col("_ring") == 0, F.col("_odd"))).alias("_shell"),
+        F.max(F.when(F.col("_ring") > 0, F.col("_odd"))).alias("_hole"))
+    inside = (F.coalesce(F.col("_shell"), F.lit(0)) == 1) & (F.coalesce(F.col("_hole"), F.lit(0)) == 0)
+    return whole.where((F.col("_on") == 1) | inside if boundary else (F.col("_on") == 0) & inside)
+
+
 def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y: str = "y",
                  parts: str = "parts", boundary: bool = False, band: float | None = None,
                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
@@ -178,40 +237,38 @@ def polygon_join(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y
     every hole, on no edge); with ``boundary=True`` points on any edge match
     too.  Each (point row, shape) pair appears once.
 
-    The point-in-polygon work runs once per distinct location, which matters
-    when many rows share one position; the matches are then joined back to
-    the point rows on the exact coordinates.  Locations are hash-partitioned
-    on their coordinates before they meet the (broadcast) band table, so the
-    per-edge flags are summed per location, part and ring by aggregations
-    that need no further shuffle; all the arithmetic is generated code.
+    The work runs once per distinct location, which matters when many rows
+    share one position; the matches are then joined back to the point rows on
+    the exact coordinates.  Locations are hash-partitioned on their coordinates
+    before they meet the (broadcast) tiles and bands, so the per-edge flags are
+    summed per location, part and ring by aggregations that need no further
+    shuffle; all the arithmetic is generated code.
     Output: every point column plus ``key``.
     """
-    bands, h = polygon_bands(shapes, key, parts, band)
+    h = band or band_height(shapes, parts)
+    # Built once and read several times: cut the lineage.
+    edges = materialize(_edges_of_parts(shapes, key, parts))
+    bands = materialize(polygon_bands(edges, h))
+    sizes = edges.select("_key", "_part", F.greatest(F.col("_bx1") - F.col("_bx0"), F.col("_by1") - F.col("_by0")).alias("_size"))
+    side = _tile_from_sizes(sizes.distinct(), float(TILES_PER_PART), 4 << 2 * TILE_LEVELS)
+    cover = materialize(tile_cover(edges, bands, h, side))
     # distinct() collapses repeats map-side before its shuffle, so a location
     # shared by a third of all rows costs one row.
     locs = (points.where(is_finite(x) & is_finite(y))
             .select(F.col(x).alias("_px"), F.col(y).alias("_py")).distinct()
-            .repartition(cpu_partitions(points.sparkSession), "_px", "_py")
-            .withColumn("_band", tile_index(F.col("_py"), h)))
-    px, py = F.col("_px"), F.col("_py")
+            .repartition(cpu_partitions(points.sparkSession), "_px", "_py"))
+    levels = F.explode(F.array(*[F.lit(n) for n in range(TILE_LEVELS + 1)]))
+    placed = locs.select("_px", "_py", tile_index(F.col("_px"), side).alias("_x0"), tile_index(F.col("_py"), side).alias("_y0"),
+                         levels.alias("_level")).select(
+        "_px", "_py", "_level", F.expr("shiftright(_x0, 2 * _level)").alias("_tx"), F.expr("shiftright(_y0, 2 * _level)").alias("_ty"))
+    met = placed.join(bounded(cover), ["_level", "_tx", "_ty"]).select("_px", "_py", "_key", "_part", "_inside")
     # Band rows carry edge arrays: size the broadcast in bytes (about 48 per edge).
     band_bytes = F.lit(64) + F.size("_edges") * F.lit(48)
-    cand = (locs.join(bounded_bytes(bands, band_bytes, broadcast_bytes), "_band")
-            .where((F.col("_bx0") <= px) & (px <= F.col("_bx1")) & (F.col("_by0") <= py) & (py <= F.col("_by1"))))
-    e = cand.select("_px", "_py", "_key", "_part", F.explode("_edges").alias("_e"))
-    flags = e.select("_px", "_py", "_key", "_part", F.col("_e._ring").alias("_ring"),
-                     _on_edge(F.col("_e"), px, py).cast("int").alias("_on"),
-                     _crosses(F.col("_e"), px, py).cast("int").alias("_x"))
-    rings = flags.groupBy("_px", "_py", "_key", "_part", "_ring").agg(
-        F.max("_on").alias("_on"), (F.sum("_x") % 2).alias("_odd"))
-    partwise = rings.groupBy("_px", "_py", "_key", "_part").agg(
-        F.max("_on").alias("_on"),
-        F.max(F.when(F.col("_ring") == 0, F.col("_odd"))).alias("_shell"),
-        F.max(F.when(F.col("_ring") > 0, F.col("_odd"))).alias("_hole"))
-    inside = (F.coalesce(F.col("_shell"), F.lit(0)) == 1) & (F.coalesce(F.col("_hole"), F.lit(0)) == 0)
-    hit = (F.col("_on") == 1) | inside if boundary else (F.col("_on") == 0) & inside
-    matches = (partwise.groupBy("_px", "_py", "_key").agg(F.max(hit.cast("int")).alias("_hit"))
-               .where(F.col("_hit") == 1).select("_px", "_py", F.col("_key").alias(key)))
+    near = met.where(~F.col("_inside")).withColumn("_band", tile_index(F.col("_py"), h)).join(
+        bounded_bytes(bands, band_bytes, broadcast_bytes), ["_key", "_part", "_band"])
+    found = met.where("_inside").select("_px", "_py", "_key").unionByName(
+        _hits(near, ["_key", "_part"], boundary).select("_px", "_py", "_key"))
+    matches = found.distinct().withColumnRenamed("_key", key)
     pts = points.where(is_finite(x) & is_finite(y))
     # The match table is derived, so its size is known only at run time:
     # adaptive execution turns this join into a broadcast when it is small,

@@ -2,6 +2,9 @@
 
 import contextlib
 import io
+import itertools
+import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -116,6 +119,48 @@ def test_chunks_joined_are_the_grouped_points(spark, distinct):
     assert {k: (v, len(v)) for k, v in joined.items()} == whole
 
 
+def test_points_in_stars_equal_the_even_odd_rule(spark):
+    """Spiky polygons of very different sizes, with holes; points also on vertices, edges and whole numbers."""
+    rng = random.Random(8)
+
+    def star(cx, cy, size, n):
+        ring = []
+        for k in range(n):
+            r, a = size * rng.uniform(0.3, 1), 2 * math.pi * k / n
+            ring.append((round(cx + r * math.cos(a), 3), round(cy + r * math.sin(a), 3)))
+        return ring + ring[:1]
+    shapes = [(i, [[star(*c, size, n), star(*c, size / 5, 7)]]) for i, (c, size, n) in enumerate(
+        [((0, 0), 100, 40), ((-30, 20), 30, 3), ((5, 5), 0.5, 9), ((60, -40), 3, 200), ((0, 0), 99, 5), ((-64, -64), 1, 4)])]
+    shapes.append((9, [[star(-20, -20, 8, 6)], [star(-14, -20, 8, 6)]]))
+    places = [(rng.uniform(-110, 110), rng.uniform(-110, 110)) for _ in range(1500)]
+    places += [(float(rng.randrange(-70, 70)), float(rng.randrange(-70, 70))) for _ in range(300)]
+    for _, parts in shapes:
+        for ring in itertools.chain(*parts):
+            places += ring[:5] + [(x + rng.uniform(-1, 1), y + rng.uniform(-1, 1)) for x, y in ring[:8]]
+
+    def odd(x, y, ring):
+        return sum((b > y) != (d > y) and x < a + (y - b) * (c - a) / (d - b) for (a, b), (c, d) in zip(ring, ring[1:])) % 2 == 1
+
+    def on_edge(x, y, ring):
+        return any((c - a) * (y - b) == (d - b) * (x - a) and min(a, c) <= x <= max(a, c) and min(b, d) <= y <= max(b, d)
+                   for (a, b), (c, d) in zip(ring, ring[1:]))
+
+    def within(x, y, parts, boundary):
+        for shell, *holes in parts:
+            if any(on_edge(x, y, r) for r in (shell, *holes)):
+                if boundary:
+                    return True
+            elif odd(x, y, shell) and not any(odd(x, y, h) for h in holes):
+                return True
+        return False
+    layer = spark.createDataFrame([(i, [[[{"x": float(x), "y": float(y)} for x, y in r] for r in p] for p in parts]) for i, parts in shapes],
+                                  "shape long, parts array<array<array<struct<x:double,y:double>>>>")
+    points = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(places)], "id long, x double, y double")
+    for boundary in (False, True):
+        found = sorted((r.id, r.shape) for r in polygon_join(points, layer, "shape", boundary=boundary).collect())
+        assert found == [(i, s) for i, (x, y) in enumerate(places) for s, parts in shapes if within(x, y, parts, boundary)]
+
+
 def test_spatial_joins_plan_as_equi_joins(spark, cells, points, scratch_dir):
     cells.write.parquet(f"{scratch_dir}/cells")
     points.write.parquet(f"{scratch_dir}/points")
