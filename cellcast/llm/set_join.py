@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,18 +111,6 @@ def index_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, key long")
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and ``elements``, the hashes of the text's set."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                sets = [s.view(np.int64) for s in _sets(part.column(1), width)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, type=pa.list_(pa.int64()))],
-                                                 names=["doc_id", "elements"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, elements array<long>")
-
-
 def settle_group(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect what is similar among ``sets``; the first set is compared first.
 
@@ -173,8 +160,10 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         bounded(copied.select("doc_id").distinct()), "doc_id", "left_anti")
     listed = index_keys(single, width, percent)
     # Joined back rather than by a window, so that a list with a third of all texts can be split.
-    shared = listed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = materialize(listed.join(shared.drop("last"), "key").where("doc_id > first").select("first", "doc_id").distinct())
+    # The index is made twice, one after the other, so that disks hold it once.
+    shared = materialize(listed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                         .where("first < last").drop("last"))
+    pairs = materialize(listed.join(shared, "key").where("doc_id > first").select("first", "doc_id").distinct())
     links = _settle(docs, known.groupBy("doc_id").agg(F.max("n").alias("n")), pairs, width, percent)
     groups = components(links.unionByName(copied.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return found.join(bounded(groups), found["doc_id"] == groups["id"], "left").select(
@@ -185,8 +174,9 @@ def _settle(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, width: int, per
     """Links (``a``, ``b``) among the texts listed with the same first text.  ``sizes`` has each set's ``n``."""
     members = pairs.unionByName(pairs.select("first", F.col("first").alias("doc_id")).distinct())
     needed = members.select("doc_id").distinct()
-    texts = docs.join(bounded(needed), "doc_id", "left_semi")
-    sets = shingle_sets(texts, width)
+    # Texts are sent rather than their sets: hashes take twice the room and can't be compressed.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null").join(
+        bounded(needed), "doc_id", "left_semi")
     sized = members.join(sizes, "doc_id")
     # A large group is cut into chunks, and every two chunks meet in one task, with the first text in all.
     totals = sized.groupBy("first").agg(F.sum("n").alias("total"))
@@ -198,11 +188,13 @@ def _settle(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, width: int, per
     cells = F.when(F.col("chunk") < 0, F.flatten(F.transform(others, lambda i: F.transform(
         F.sequence(i, F.col("chunks") - 1), lambda j: F.struct(i.alias("i"), j.alias("j")))))).otherwise(
         F.transform(others, lambda i: F.struct(F.least(i, F.col("chunk")).alias("i"), F.greatest(i, F.col("chunk")).alias("j"))))
-    placed = placed.select("first", "doc_id", F.explode(cells).alias("cell")).join(sets, "doc_id")
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(later=rows["doc_id"] != rows["first"]).sort_values(["later", "doc_id"], kind="stable")
-        found = settle_group(rows["doc_id"].to_numpy(), list(rows["elements"]), percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-    return placed.select("first", "cell.i", "cell.j", "doc_id", "elements").groupBy("first", "i", "j").applyInPandas(
+    placed = placed.select("first", "doc_id", F.explode(cells).alias("cell")).join(texts, "doc_id")
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids = rows["doc_id"].to_numpy()
+        sets = [s for part in rows["text"].chunks for s in _sets(part, width)]
+        order = [i for i in np.lexsort((ids, ids != rows["first"].to_numpy())) if len(sets[i])]
+        found = np.array(settle_group(ids[order], [sets[i] for i in order], percent), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": np.ascontiguousarray(found[:, 0]), "b": np.ascontiguousarray(found[:, 1])})
+    return placed.select("first", "cell.i", "cell.j", "doc_id", "text").groupBy("first", "i", "j").applyInArrow(
         run, "a long, b long")
