@@ -127,8 +127,11 @@ def differences(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The fewest samples of ``sample_nearby`` that differ over a run around the place."""
     changed = one ^ other
     changed = (changed | changed >> np.uint64(1)) & np.uint64(0x5555555555555555)
-    run = np.uint64((1 << 2 * _SAMPLES) - 1)
-    return np.min([np.bitwise_count(changed >> np.uint64(2 * first) & run) for first in range(1, _SAMPLES + 1)], axis=0)
+    run = (1 << 2 * _SAMPLES) - 1
+    fewest = np.full(changed.shape, _SAMPLES, dtype=np.uint8)
+    for first in range(1, _SAMPLES + 1):
+        np.minimum(fewest, np.bitwise_count(changed & np.uint64(run << 2 * first)), out=fewest)
+    return fewest
 
 
 def _sequences(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -302,8 +305,10 @@ def shared_passages(early_words: np.ndarray, late_words: np.ndarray, width: int,
     values, first = np.unique(early, return_index=True)
     at = np.minimum(np.searchsorted(values, late), len(values) - 1)
     same = values[at] == late
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]])))
     share = 2 * similarity / (1 + similarity)
+    if np.count_nonzero(same) < share * length:
+        return []
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]])))
     runs = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
     joined: list[list[tuple[int, int]]] = []
     equal = 0
@@ -332,8 +337,8 @@ def shared_passages(early_words: np.ndarray, late_words: np.ndarray, width: int,
             theirs = place - (start - ours)
             if theirs < 0 or theirs + length > len(early):
                 continue
-            ends = [0, length + width - 2]
-            if np.array_equal(late_words[ours:][ends], early_words[theirs:][ends]):
+            last = length + width - 2
+            if late_words[ours] == early_words[theirs] and late_words[ours + last] == early_words[theirs + last]:
                 a, b = np.unique(late[ours:ours + length]), np.unique(early[theirs:theirs + length])
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 if both >= similarity * (len(a) + len(b) - both):
@@ -386,18 +391,19 @@ def repeated_passages(docs: DataFrame, width: int = 5, min_words: int = 50, simi
     early = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("early"))
     late = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("late"))
 
-    def parse(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        _, _, data, offsets = next(text_slices(text))
-        words = find_words(data, offsets, SPACED)
-        return words.hash, words.start, words.end
+    def parse(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for first, end, data, offsets in text_slices(texts):
+            words = find_words(data, offsets, SPACED)
+            bounds = np.searchsorted(words.row, np.arange(end - first + 1)).tolist()
+            for offset, low, high in zip(offsets, bounds, bounds[1:]):
+                yield words.hash[low:high], words.start[low:high] - offset, words.end[low:high] - offset
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "end", "n_words", "first_doc_id", "first_start", "first_end"]
         for batch in batches:
             found = []
-            for i, (a, b) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                one, start1, end1 = parse(batch.column(2).slice(i, 1))
-                two, start2, end2 = parse(batch.column(3).slice(i, 1))
+            ids = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            for (a, b), (one, start1, end1), (two, start2, end2) in zip(ids, parse(batch.column(2)), parse(batch.column(3))):
                 found += [(b, start2[s], end2[e + width - 2], e - s + width - 1, a, start1[p], end1[q + width - 2])
                           for s, e, p, q in shared_passages(one, two, width, length, similarity)]
             columns = np.array(found, dtype=np.int64).reshape(-1, len(names)).T
