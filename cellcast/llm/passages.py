@@ -7,7 +7,7 @@ with the same smallest shingle at the same place of the passage.  Windows are
 sorted by that shingle and what follows it, so that each text stands next to
 the one before it with the same passage.  Two texts that meet so under one of
 several orders, over intervals that overlap, are compared word by word.
-If the one before differs nearby, so is the one most alike of those further up.
+If the one before differs nearby, so is the one most alike of all further up.
 
 Where texts with different surroundings share a window, as with a phrase that
 many texts hold, the one before need not have the passage.  There, texts are
@@ -43,8 +43,11 @@ BESIDE = 8
 #: order looks a little further than the one before.
 AWAY = (12, 28)
 
-#: How many texts further up are looked at for one that is more alike than the text before.
+#: How many rows further up are looked at while sorted rows are read.  Those that find no equal
+#: surroundings among them are compared with all different surroundings under their key afterwards.
 LOOK_BACK = 64
+#: Different surroundings under one key that one task compares with as many others at a time.
+TILE = 4096
 
 _PLACE = np.uint64((1 << 28) - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -212,16 +215,25 @@ def _between_others(key: np.ndarray, around: np.ndarray) -> np.ndarray:
     return (other[1:n + 1] | other[2:n + 2]) & (before & after | before & same[:n] | after & same[3:n + 3])
 
 
-def _most_alike(rows: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows from ``first`` on that differ from the one before, and the row further up that is most like each."""
+def _most_alike(rows: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows from ``first`` on that differ from the one before, and the close row further up that is most like each.
+
+    Also returns a number for each row from ``first`` on: -1 if a row above has equal surroundings, 0 if
+    no other row can be more alike, else how many samples differ from the most similar row so far.
+    """
     key, doc, low, high = rows[:, :4].T
     nearby = rows[:, 5].view(np.uint64)
+    state = np.zeros(len(rows), dtype=np.int64)
+    if not first:
+        state[0] = _SAMPLES  # the rows before are in another partition
     at = np.arange(max(first, 1), len(rows))
     at = at[key[at] == key[at - 1]]
     least = np.where(doc[at] == doc[at - 1], _SAMPLES, differences(nearby[at], nearby[at - 1]))
     best = at - 1
     found = []
     for back in range(2, LOOK_BACK + 1):
+        unseen = (least > 0) & (at < back)
+        state[at[unseen]] = least[unseen]
         goes_on = (least > 0) & (at >= back) & (key[at] == key[at - back])
         found.append((at[~goes_on], best[~goes_on]))
         at, least, best = at[goes_on], least[goes_on], best[goes_on]
@@ -232,9 +244,26 @@ def _most_alike(rows: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
         now = np.where(meets, differences(nearby[at], nearby[other]), _SAMPLES)
         # Of equally good ones half of the keys take the nearest, the others the furthest.
         best, least = np.where(now < least + (key[at] & 1), other, best), np.minimum(now, least)
+    state[at] = least
     at, best = (np.concatenate(x) for x in zip(*found, (at, best)))
+    state[at[(nearby[at] == nearby[best])]] = -1
     further = best < at - 1
-    return at[further], best[further]
+    return at[further], best[further], state[first:]
+
+
+def _crowded(rows: np.ndarray, first: int) -> np.ndarray:
+    """Rows from ``first`` on with more than ``LOOK_BACK`` rows of one key, and those above that were held back.
+
+    The last column is the state from ``_most_alike``; rows with equal surroundings above them are left out.
+    """
+    key, state = rows[:, 0], rows[:, -1]
+    new = np.arange(first, len(rows))
+    deep = new[new >= LOOK_BACK]
+    deep = deep[key[deep] == key[deep - LOOK_BACK]]
+    begins = deep[(deep == LOOK_BACK) | (key[deep - LOOK_BACK - 1] != key[deep])]
+    above = (begins[:, None] - np.arange(1, LOOK_BACK + 1)).ravel()
+    chosen = np.concatenate([above, deep, new[state[new] > 0]])
+    return rows[np.unique(chosen[state[chosen] >= 0])]
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +272,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The first and the last row are also returned, marked with the partition, to
     be joined with those of the neighbouring partitions.  Rows with only ``b``
     and ``key`` are windows under which the text before may be the wrong one.
+    Those that also have ``low`` and ``high``, but no partition, are rows of
+    crowded keys: these columns then hold their samples and their state.
     """
     names = ["a", "b", "part", "key", "low", "high"]
     part, above = TaskContext.get().partitionId(), None
@@ -250,10 +281,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def edge(row: np.ndarray) -> pa.RecordBatch:
         key, doc, low, high = (int(x) for x in row[:4])
         return pa.RecordBatch.from_arrays([pa.array([x], type=pa.int64()) for x in (None, doc, part, key, low, high)], names=names)
+
+    def crowded(rows: np.ndarray) -> pa.RecordBatch:
+        none = pa.nulls(len(rows), pa.int64())
+        return pa.RecordBatch.from_arrays([none, pa.array(rows[:, 1]), none, *[pa.array(rows[:, c]) for c in (0, 5, 6)]], names=names)
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns])
+        rows = np.column_stack([*[c.to_numpy().astype(np.int64) for c in batch.columns], np.zeros(batch.num_rows, dtype=np.int64)])
         unsure = rows[_between_others(rows[:, 0], rows[:, 4])]
         none = pa.nulls(len(unsure), pa.int64())
         yield pa.RecordBatch.from_arrays([none, pa.array(unsure[:, 1]), none, pa.array(unsure[:, 0]), none, none], names=names)
@@ -261,21 +296,82 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield edge(rows[0])
             above = rows[:0]
         rows, known = np.vstack([above, rows]), len(above)
-        late, early = _most_alike(rows, known)
+        late, early, rows[known:, -1] = _most_alike(rows, known)
         none = pa.nulls(len(late), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(rows[early, 1]), pa.array(rows[late, 1]), *[none] * 4], names=names)
+        yield crowded(_crowded(rows, known))
         before, after = rows[max(known - 1, 0):-1], rows[max(known, 1):]
         met = ((before[:, 0] == after[:, 0]) & (before[:, 1] != after[:, 1])
                & (np.maximum(before[:, 2], after[:, 2]) <= np.minimum(before[:, 3], after[:, 3])))
         none = pa.nulls(int(met.sum()), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(before[met, 1]), pa.array(after[met, 1]), *[none] * 4], names=names)
-        above = rows[-LOOK_BACK:]
+        above = rows[-LOOK_BACK - 1:]
     if above is not None:
         yield edge(above[-1])
+        # The next partition may go on with the last key.
+        yield crowded(above[(above[:, 0] == above[-1, 0]) & (above[:, -1] >= 0)])
+
+
+def _compare_tile(tile: np.ndarray) -> np.ndarray:
+    """``a``, ``b``, ``key``, ``nearby`` and ``least`` of the rows that look for a more similar one and have one in the tile."""
+    early, late = tile[tile[:, 5] == 0], tile[tile[:, 5] > 0]
+    # Of equally similar texts half of the keys take the first, the others the last.
+    early = early[::-1] if len(early) and early[0, 0] & 1 else early
+    found = [np.zeros((0, 5), dtype=np.int64)]
+    docs, nearby = np.ascontiguousarray(early[:, 3]), np.ascontiguousarray(early[:, 4]).view(np.uint64)
+    size = max((1 << 16) // max(len(early), 1), 1)
+    for some in (late[i:i + size] for i in range(0, len(late) if len(early) else 0, size)):
+        count = differences(np.ascontiguousarray(some[:, 4]).view(np.uint64)[:, None], nearby)
+        count[docs >= some[:, 3, None]] = _SAMPLES
+        best = count.argmin(axis=1)
+        least = count[np.arange(len(some)), best]
+        found.append(np.column_stack([docs[best], some[:, 3], some[:, 0], some[:, 4], least])[least < some[:, 5]])
+    return np.concatenate(found)
+
+
+def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The results of ``_compare_tile`` for each tile of a sorted partition."""
+    names = ["a", "b", "key", "nearby", "least"]
+
+    def result(tiles: list[np.ndarray]) -> pa.RecordBatch:
+        columns = np.concatenate([_compare_tile(tile) for tile in tiles]).T
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+    rest = np.zeros((0, 6), dtype=np.int64)
+    for batch in batches:
+        rows = np.vstack([rest, np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns])])
+        *whole, rest = np.split(rows, np.flatnonzero(np.any(rows[1:, :3] != rows[:-1, :3], axis=1)) + 1)
+        if whole:
+            yield result(whole)
+    yield result([rest])
+
+
+def alike_in_crowds(crowded: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of texts with the most similar surroundings under one key, however many texts have it.
+
+    ``crowded`` has ``key``, ``doc_id``, samples of what is ``nearby``, and ``least``: how many of them differ
+    from those of the most similar text known so far, or 0 for rows that look for no other.
+    """
+    # Equal surroundings are compared once, for the first text that has them.
+    first = F.min(F.struct("doc_id", (-F.col("least")).alias("least")))
+    different = materialize(crowded.groupBy("key", "nearby").agg(first.alias("first"))
+                            .select("key", "nearby", "first.doc_id", (-F.col("first.least")).alias("least")))
+    equal = (crowded.where("least > 0").join(different.select("key", "nearby", F.col("doc_id").alias("a")), ["key", "nearby"])
+             .where("a < doc_id").select("a", F.col("doc_id").alias("b")))
+    # The surroundings under a key are dealt into parts, and each part is compared with each in a task of its own.
+    large = different.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts")).where("parts > 1")
+    dealt = different.join(F.broadcast(large), "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own, each = F.expr("pmod(hash(nearby), parts)"), F.explode(F.expr("sequence(0, parts - 1)"))
+    early = dealt.select("key", own.alias("early"), each.alias("late"), "doc_id", "nearby", F.lit(0).cast("long").alias("least"))
+    late = dealt.where("least > 0").select("key", each.alias("early"), own.alias("late"), "doc_id", "nearby", "least")
+    tile = ["key", "early", "late"]
+    found = (early.unionByName(late).repartition(*tile).sortWithinPartitions(*tile, "doc_id")
+             .mapInArrow(_compare_tiles, "a long, b long, key long, nearby long, least long"))
+    best = found.groupBy("key", "nearby", "b").agg(F.min(F.struct("least", "a")).alias("best")).select("best.a", "b")
+    return equal.unionByName(best)
 
 
 def candidate_pairs(found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a`` < ``b`` of texts that follow each other under the same window.
+    """Pairs ``a`` < ``b`` of texts that follow each other under the same window, or are most alike around it.
 
     Also returns ``doc_id`` and ``key`` of windows whose other texts differ around it.
     """
@@ -287,8 +383,10 @@ def candidate_pairs(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = met.where("part is not null").select(
         "b", "key", "part", *[F.lag(c).over(ends).alias(f"last_{c}") for c in ("b", "key", "part")])
     edges = edges.where("key = last_key and part > last_part and b > last_b").select(F.col("last_b").alias("a"), "b")
-    pairs = met.where("a is not null").select("a", "b").unionByName(edges)
-    return pairs.distinct(), met.where("a is null and part is null").select(F.col("b").alias("doc_id"), "key")
+    others = met.where("a is null and part is null").withColumnRenamed("b", "doc_id")
+    crowded = others.where("low is not null").select("key", "doc_id", F.col("low").alias("nearby"), F.col("high").alias("least"))
+    pairs = met.where("a is not null").select("a", "b").unionByName(edges).unionByName(alike_in_crowds(crowded))
+    return pairs.distinct(), others.where("low is null").select("doc_id", "key")
 
 
 def shared_passages(early_words: np.ndarray, late_words: np.ndarray, width: int, length: int,

@@ -56,3 +56,24 @@ def test_runs_of_the_least_length_begin_and_end_with_common_words(changed, simil
         common[changed] = 7
     late = np.concatenate([other[:30], common, other[30:]])
     assert passages.shared_passages(early, late, WIDTH, 46, SIMILARITY) == ([(30, 76, 40, 86)] if similar else [])
+
+
+@pytest.mark.parametrize("tile", [passages.TILE, 50])
+def test_most_similar_surroundings_are_found_among_any_number_of_texts(spark, monkeypatch, tile):
+    monkeypatch.setattr(passages, "TILE", tile)
+    rng = np.random.default_rng(7)
+    nearby = rng.integers(-2**62, 2**62, 600)  # made-up samples
+    expected = set()
+    for early, late, changed in ((3, 590, 0), (10, 300, 1 << 30), (200, 420, 1 << 34), (100, 101, 1 << 36), (50, 130, 0)):
+        nearby[late] = nearby[early] ^ changed
+        expected.add((early, late))
+    # One key for all texts, and one that a single text has many times between two that are alike.
+    rows = [(5, i, 0, 9, i, int(x)) for i, x in enumerate(nearby)]
+    other = rng.integers(-2**62, 2**62, 200)
+    rows += [(6, 1000, 0, 9, 0, int(other[0])), (6, 1002, 0, 9, 0, int(other[0]) ^ 1 << 32)]
+    rows += [(6, 1001, 0, 9, i, int(x)) for i, x in enumerate(other[1:], 1)]
+    pairs, _ = passages.candidate_pairs(spark.createDataFrame(rows, passages._WINDOWS))
+    found = [(r.a, r.b) for r in pairs.collect()]
+    assert expected | {(1000, 1002)} <= set(found)
+    assert len(found) == len(set(found)) <= 3 * len(rows)
+    assert all(a < b for a, b in found)
