@@ -228,7 +228,9 @@ def _most_alike(rows: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, n
         state[0] = _SAMPLES  # the rows before are in another partition
     at = np.arange(max(first, 1), len(rows))
     at = at[key[at] == key[at - 1]]
-    least = np.where(doc[at] == doc[at - 1], _SAMPLES, differences(nearby[at], nearby[at - 1]))
+    # A text's own rows don't count.  One with equal surroundings has found, or will find, the same partner.
+    least = np.where(doc[at] != doc[at - 1], differences(nearby[at], nearby[at - 1]),
+                     np.where(nearby[at] == nearby[at - 1], 0, _SAMPLES))
     best = at - 1
     found = []
     for back in range(2, LOOK_BACK + 1):
@@ -244,7 +246,9 @@ def _most_alike(rows: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, n
         now = np.where(meets, differences(nearby[at], nearby[other]), _SAMPLES)
         # Of equally good ones half of the keys take the nearest, the others the furthest.
         best, least = np.where(now < least + (key[at] & 1), other, best), np.minimum(now, least)
-    state[at] = least
+        own = (doc[at] == doc[other]) & (nearby[at] == nearby[other])
+        state[at[own]], least[own] = -1, 0
+    state[at[least > 0]] = least[least > 0]
     at, best = (np.concatenate(x) for x in zip(*found, (at, best)))
     state[at[(nearby[at] == nearby[best])]] = -1
     further = best < at - 1
@@ -352,9 +356,7 @@ def alike_in_crowds(crowded: DataFrame) -> DataFrame:
     from those of the most similar text known so far, or 0 for rows that look for no other.
     """
     # Equal surroundings are compared once, for the first text that has them.
-    first = F.min(F.struct("doc_id", (-F.col("least")).alias("least")))
-    different = materialize(crowded.groupBy("key", "nearby").agg(first.alias("first"))
-                            .select("key", "nearby", "first.doc_id", (-F.col("first.least")).alias("least")))
+    different = materialize(crowded.groupBy("key", "nearby").agg(F.min("doc_id").alias("doc_id"), F.max("least").alias("least")))
     equal = (crowded.where("least > 0").join(different.select("key", "nearby", F.col("doc_id").alias("a")), ["key", "nearby"])
              .where("a < doc_id").select("a", F.col("doc_id").alias("b")))
     # The surroundings under a key are dealt into parts, and each part is compared with each in a task of its own.
