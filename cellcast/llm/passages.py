@@ -50,6 +50,7 @@ LOOK_BACK = 64
 TILE = 4096
 
 _PLACE = np.uint64((1 << 28) - 1)
+_REPEATS = np.uint64(1 << 28)
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_NAMES = ["key", "doc_id", "low", "high", "around", "nearby"]
 _WINDOWS = "key long, doc_id long, low int, high int, around int, nearby long"
@@ -87,14 +88,24 @@ class Windows(NamedTuple):
     """The window of each run."""
     whole: np.ndarray
     """Whether a run holds all that its window's key is made of."""
+    around: np.ndarray
+    """A hash of all that each window covers."""
+    again: np.ndarray
+    """Whether a window equals the one before it, as inside a word or line that a text repeats."""
 
 
 def compact_windows(values: np.ndarray, row: np.ndarray, length: int) -> Iterator[Windows]:
     """Windows of all runs of ``length`` shingles within one row, for each order."""
+    hashed = stretch_hashes(values)
+    # Of equal shingles the last in a word's or phrase's repeats comes first.  Any other would lie
+    # elsewhere in each run that holds some of them, and form a window for each.
+    repeats = np.zeros(len(values), dtype=np.uint64)
+    for step in range(1, BESIDE + 1):
+        repeats[:-step] |= (values[step:] == values[:-step]) & (row[step:] == row[:-step])
     padded = np.concatenate([np.zeros(BESIDE, dtype=np.uint64), values, np.zeros(BESIDE, dtype=np.uint64)])
     for order in range(ORDERS):
         ranked = mix(values ^ np.uint64(order + 1))
-        start, least = least_places(ranked, row, length)
+        start, least = least_places(ranked & ~_REPEATS | repeats * _REPEATS, row, length)
         if not len(start):
             return
         fresh = np.concatenate([[True], least[1:] != least[:-1]])
@@ -106,8 +117,11 @@ def compact_windows(values: np.ndarray, row: np.ndarray, length: int) -> Iterato
         beside = BESIDE if order % 2 else -BESIDE
         key = mix(ranked[place] ^ mix(padded[place + BESIDE + beside]))
         within = least + beside - start
-        yield Windows(key, place, start[first] - place, start[last] - place,
-                      start, np.cumsum(fresh) - 1, (within >= 0) & (within < length))
+        low, high = start[first] - place, start[last] - place
+        around = hashed(start[first], high - low + length) ^ mix(low.astype(np.uint64))
+        again = np.zeros(len(key), dtype=bool)
+        again[1:] = (key[1:] == key[:-1]) & (around[1:] == around[:-1]) & (row[place[1:]] == row[place[:-1]])
+        yield Windows(key, place, low, high, start, np.cumsum(fresh) - 1, (within >= 0) & (within < length), around, again)
 
 
 def stretch_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
@@ -164,8 +178,10 @@ def windows(docs: DataFrame, width: int, length: int) -> DataFrame:
                 values, row = _sequences(data, offsets, width)
                 hashed, covered, nearby = stretch_hashes(values), False, sample_nearby(values, length)
                 for w in compact_windows(values, row, length):
-                    around = hashed(w.place + w.low, w.high - w.low + length) ^ mix(w.low.astype(np.uint64))
-                    yield _window_rows(w.key, ids[first + row[w.place]], w.low, w.high, around >> np.uint64(33), nearby[w.place])
+                    # What a text repeats without a break has the same runs each time, and one row for them.
+                    new = ~w.again
+                    yield _window_rows(w.key[new], ids[first + row[w.place[new]]], w.low[new], w.high[new],
+                                       w.around[new] >> np.uint64(33), nearby[w.place[new]])
                     covered, start = covered | w.whole, w.start
                 if not np.all(covered) and len(values) >= length and len(start := start[~covered]):
                     yield _window_rows(hashed(start, length), ids[first + row[start]])
@@ -188,7 +204,7 @@ def runs_of_windows(texts: DataFrame, width: int, length: int) -> DataFrame:
                 values, row = _sequences(data, offsets, width)
                 hashed, covered, nearby = stretch_hashes(values), False, sample_nearby(values, length)
                 for order, w in enumerate(compact_windows(values, row, length)):
-                    chosen = np.isin(mix(w.key ^ mix((first + row[w.place]).astype(np.uint64))), asked)
+                    chosen = ~w.again & np.isin(mix(w.key ^ mix((first + row[w.place]).astype(np.uint64))), asked)
                     # A run is sorted for the first order that can find it.
                     start = w.start[w.whole & ~np.asarray(covered) & chosen[w.window]]
                     covered = covered | w.whole

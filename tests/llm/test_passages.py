@@ -77,3 +77,23 @@ def test_most_similar_surroundings_are_found_among_any_number_of_texts(spark, mo
     assert expected | {(1000, 1002)} <= set(found)
     assert len(found) == len(set(found)) <= 3 * len(rows)
     assert all(a < b for a, b in found)
+
+
+def test_words_that_a_text_repeats_form_few_windows_and_are_found(spark):
+    rng = random.Random(11)
+
+    def words(n: int) -> list[str]:  # made-up words
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    def repeated(word: str, n: int) -> list[str]:
+        return [word] * n
+
+    passages_of_repeats = [repeated("in", 400), repeated("by", 30) + repeated("rent", 30), ["as", "of"] * 40,
+                           words(20) + repeated("to", 40), repeated("or", 40) + words(20)]
+    rows = [(i, " ".join(words(60) + passage + words(60))) for i, passage in enumerate(passages_of_repeats * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.first_doc_id for r in passages.repeated_passages(docs).collect()}
+    assert found == {i + 5: i for i in range(5)}
+    # A text of as many different words has about 20 windows under each order.
+    counts = passages.windows(docs.where("doc_id < 3"), WIDTH, LEAST - WIDTH + 1).groupBy("doc_id").count().collect()
+    assert all(r["count"] <= 25 * passages.ORDERS for r in counts), counts
