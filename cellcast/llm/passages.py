@@ -261,7 +261,7 @@ def _most_alike(rows: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, n
         meets = (doc[at] != doc[other]) & (np.maximum(low[at], low[other]) <= np.minimum(high[at], high[other]))
         now = np.where(meets, differences(nearby[at], nearby[other]), _SAMPLES)
         # Of equally good ones half of the keys take the nearest, the others the furthest.
-        best, least = np.where(now < least + (key[at] & 1), other, best), np.minimum(now, least)
+        best, least = np.where(meets & (now < least + (key[at] & 1)), other, best), np.minimum(now, least)
         own = (doc[at] == doc[other]) & (nearby[at] == nearby[other])
         state[at[own]], least[own] = -1, 0
     state[at[least > 0]] = least[least > 0]

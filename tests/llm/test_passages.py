@@ -97,3 +97,16 @@ def test_words_that_a_text_repeats_form_few_windows_and_are_found(spark):
     # A text of as many different words has about 20 windows under each order.
     counts = passages.windows(docs.where("doc_id < 3"), WIDTH, LEAST - WIDTH + 1).groupBy("doc_id").count().collect()
     assert all(r["count"] <= 25 * passages.ORDERS for r in counts), counts
+
+
+def test_repeats_within_one_text_are_not_found(spark):
+    rng = random.Random(13)
+
+    def words(n: int) -> list[str]:  # made-up words
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    rows = []
+    for i in range(20):
+        passage = words(60)
+        rows.append((i, " ".join(sum((passage + words(50) for _ in range(6)), []))))
+    assert passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
