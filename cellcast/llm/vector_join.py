op10_near_vectors: compare vectors with cheaper matrix products

Symptom: Grouping embeddings by cosine took 2021 CPU seconds per GB of input, most of them in Python.
Evidence: On 51,282 vectors the pairwise comparison used 37 of the query's task seconds. It made several passes in double precision over every pair, met each pair of a chunk twice, and each vector was sent to 19 comparisons on average.
Fix: One single-precision product per tile now tells which pairs can be close in a block, and only those are checked in full, with the same arithmetic as before. Rows are sorted by the block's first coordinate, so tiles out of reach are skipped and each pair is met once. Chunks hold twice the vectors. What a chunk is compared with is worked out per chunk, not per vector.
Effect: at 0.6 GB of input CPU 327 -> 216 s, shuffle 0.41 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 10995 -> 1913 s, shuffle 25.25 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 98 -> 55 s, peak JVM execution memory of a task 470 -> 285 MB; with hot keys, at 0.6 GB of input CPU 373 -> 316 s, shuffle 0.34 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -23,9 +23,9 @@ from cellcast.session import materialize
 
 ship_by_value(__name__)
 
-#: Vectors on either side of one comparison of all with all, and rows of it held at once.
-CHUNK_ROWS = 16_384
-STRIP_ROWS = 128
+#: Vectors on either side of one comparison, and those on either side of one product of matrices within it.
+CHUNK_ROWS = 32_768
+TILE_ROWS = 1_024
 
 
 def rotation(size: int) -> np.ndarray:
@@ -38,8 +38,9 @@ def unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as a matrix of rotated unit rows."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     x = flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(flat), -1)
-    x = x / np.abs(x).max(axis=1, keepdims=True)
-    return x / np.linalg.norm(x, axis=1, keepdims=True) @ rotation(x.shape[1])
+    x /= np.maximum(x.max(axis=1, keepdims=True), -x.min(axis=1, keepdims=True))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    return x @ rotation(x.shape[1])
 
 
 def block_edges(size: int, blocks: int) -> np.ndarray:
@@ -47,51 +48,68 @@ def block_edges(size: int, blocks: int) -> np.ndarray:
     return np.linspace(0, size, min(blocks, size) + 1).astype(int)
 
 
-def find_links(left: np.ndarray, right: np.ndarray, block: int, edges: np.ndarray, cosine: float):
-    """Strips of pairs (row on the left, row on the right) that are close and found first in ``block``."""
+def find_links(x: np.ndarray, left: np.ndarray, right: np.ndarray, block: int, edges: np.ndarray, cosine: float):
+    """Pairs of a row in ``left`` and one in ``right`` that are close and found first in ``block``, some at a time.
+
+    The rows of ``x`` are sorted by the block's first coordinate, ``left`` and ``right`` ascend.  If they are the
+    same, each pair comes once.
+    """
     share = (2 - 2 * cosine + 1e-9) * np.diff(edges) / edges[-1]
-    own = slice(edges[block], edges[block + 1])
-    right_own = np.ascontiguousarray(right[:, own])
-    right_square = (right_own ** 2).sum(axis=1)
-    for at in range(0, len(left), STRIP_ROWS):
-        strip = left[at:at + STRIP_ROWS]
-        away = (strip[:, own] ** 2).sum(axis=1)[:, None] + right_square - 2 * strip[:, own] @ right_own.T
-        i, j = np.nonzero(away <= share[block] + 1e-9)
-        for cut in range(0, len(i), 1 << 17):
-            a, b = i[cut:cut + (1 << 17)], j[cut:cut + (1 << 17)]
-            close = np.einsum("ij,ij->i", strip[a], right[b]) >= cosine
-            a, b = a[close], b[close]
-            parts = np.add.reduceat((strip[a] - right[b]) ** 2, edges[:-1], axis=1) <= share
-            first = parts[:, block] & ~parts[:, :block].any(axis=1)
-            yield at + a[first], b[first]
+    own, first = slice(edges[block], edges[block + 1]), x[:, edges[block]]
+    reach, same = np.sqrt(share[block]) + 1e-9, np.array_equal(left, right)
+    # One product in single precision gives a.b - a.a/2 - b.b/2, which is minus half of the squared distance.
+    a, b = x[left, own], x[right, own]
+    ones = np.ones((len(x), 1))
+    a = np.hstack([a, ones[:len(a)], -(a ** 2).sum(axis=1, keepdims=True) / 2]).astype(np.float32)
+    b = np.hstack([b, -(b ** 2).sum(axis=1, keepdims=True) / 2, ones[:len(b)]]).astype(np.float32)
+    least = np.float32(-share[block] / 2 - (a.shape[1] + 4) * np.finfo(np.float32).eps)
+    for at in range(0, len(left), TILE_ROWS):
+        rows = left[at:at + TILE_ROWS]
+        start, end = np.searchsorted(first[right], [first[rows[0]] - reach, first[rows[-1]] + reach])
+        for to in range(at if same else start, end, TILE_ROWS):
+            until = min(to + TILE_ROWS, end)
+            near = np.flatnonzero(a[at:at + TILE_ROWS] @ b[to:until].T >= least)
+            for cut in range(0, len(near), 1 << 16):
+                i, j = np.divmod(near[cut:cut + (1 << 16)], until - to)
+                i, j = rows[i], right[to + j]
+                if same:
+                    i, j = i[i < j], j[i < j]
+                one, other = x[i], x[j]
+                close = np.einsum("ij,ij->i", one, other) >= cosine
+                parts = np.add.reduceat((one[close] - other[close]) ** 2, edges[:-1], axis=1) <= share
+                found = parts[:, block] & ~parts[:, :block].any(axis=1)
+                yield i[close][found], j[close][found]
 
 
 def _compare(blocks: int, cosine: float) -> Callable[[pa.Table], pa.Table]:
     def run(rows: pa.Table) -> pa.Table:
-        x = unit_rows(rows["vector"])
+        x, block = unit_rows(rows["vector"]), rows["block"][0].as_py()
         edges = block_edges(x.shape[1], blocks)
-        ids, weight = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
-        side = rows["side"].to_numpy()
-        # Side 0 stands on the left, 1 on the right, 2 on both: then every pair is met once.
+        order = np.argsort(x[:, edges[block]])
+        x = x[order]
+        kinds, ids, weight, side = (rows[c].to_numpy()[order] for c in ("kind", "vec_id", "copies", "side"))
+        # Side 0 stands on the left, 1 on the right, 2 on both.
         left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         links, group = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
         joined = []
-        for a, b in find_links(x[left], x[right], rows["block"][0].as_py(), edges, cosine):
-            a, b = left[a], right[b]
-            once = (a < b) | (side[a] != 2) | (side[b] != 2)
-            a, b = a[once], b[once]
+        for a, b in find_links(x, left, right, block, edges, cosine):
             np.add.at(links, a, weight[b])
             np.add.at(links, b, weight[a])
-            # Of the links, those that connect two groups are enough.
+            # Of the links, those that connect two groups are enough: one from each group to a smaller one.
             while (apart := group[a] != group[b]).any():
                 a, b = a[apart], b[apart]
-                joined.append((ids[a[0]], ids[b[0]]))
-                group[group == group[b[0]]] = group[a[0]]
+                high, one = np.unique(np.maximum(group[a], group[b]), return_index=True)
+                joined.append(np.stack([ids[a[one]], ids[b[one]]]))
+                into = np.arange(len(ids))
+                into[high] = np.minimum(group[a[one]], group[b[one]])
+                while (further := into[into] != into).any():
+                    into[further] = into[into[further]]
+                group = into[group]
         some = np.flatnonzero(links)
-        a, b = np.array(joined, dtype=np.int64).reshape(-1, 2).T
+        a, b = np.hstack([np.empty((2, 0), dtype=np.int64), *joined])
         none = pa.nulls(len(a), pa.int64())
         return pa.table({
-            "kind": pa.concat_arrays([rows["kind"].combine_chunks().take(pa.array(some)), none]),
+            "kind": pa.concat_arrays([pa.array(kinds[some]), none]),
             "n": pa.concat_arrays([pa.array(links[some]), none]),
             "a": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(a)]),
             "b": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(b)])})
@@ -109,9 +127,11 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.95, blocks: int = 4) -> D
     own length.  Repeated rows are links of each other.
     """
     rows = rows.select(F.col("vec_id").cast("long"), "vector")
-    fine = (F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-            & F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
-            & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False)))
+    # NaN counts as the greatest number; an array without numbers has no greatest.
+    least, most = F.array_min("vector"), F.array_max("vector")
+    fine = (F.col("vec_id").isNotNull() & F.coalesce(
+        (least > -float("inf")) & (most < float("inf")) & ((least != 0) | (most != 0)), F.lit(False))
+        & F.forall("vector", lambda x: x.isNotNull()))
     # Equal vectors are compared once.
     known = rows.where(fine).select("vec_id", "vector", F.xxhash64("vector").alias("kind"))
     single = materialize(known.groupBy("kind").agg(
@@ -168,10 +188,13 @@ def _placed(single: DataFrame, blocks: int, cosine: float) -> DataFrame:
     own, slab = F.col("chunk"), F.col("slab")
     chunked = slabbed.join(bounded(counts), ["size", "block", "slab"]).withColumn(
         "chunk", F.pmod(F.xxhash64("kind", "block"), "chunks").cast("int"))
+    # What a chunk is compared with is worked out once for the chunk, not for each of its vectors.
     within = F.transform(numbers(F.col("chunks")), lambda k: cell(
         slab, F.least(own, k), F.greatest(own, k), F.when(own == k, 2).otherwise((own > k).cast("int"))))
     # Comparisons with the next lower slab are told apart by negative numbers.
     below = F.transform(numbers(F.col("lower")), lambda k: cell(slab, -1 - own, k, F.lit(0)))
     above = F.transform(numbers(F.col("upper")), lambda k: cell(slab + 1, -1 - k, own, F.lit(1)))
-    columns = ["kind", "vec_id", "copies", "vector", "size", "block"]
-    return chunked.select(*columns, F.explode(F.concat(within, below, above)).alias("c")).select(*columns, "c.*")
+    place = ["size", "block", "slab", "chunk"]
+    cells = counts.withColumn("chunk", F.explode(numbers(F.col("chunks")))).select(
+        *place, F.explode(F.concat(within, below, above)).alias("c"))
+    return chunked.join(bounded(cells), place).select("kind", "vec_id", "copies", "vector", "size", "block", "c.*")

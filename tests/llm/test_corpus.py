@@ -120,6 +120,34 @@ def test_vectors_of_every_length_are_linked(spark):
                      for size, n in ((16, 9), (5, 6), (1, 2)) for i in range(3 * n)}
 
 
+def test_close_vectors_are_found_once_across_tiles(monkeypatch):
+    monkeypatch.setattr(vector_join, "TILE_ROWS", 16)
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(150, 16))
+    x = np.vstack([x, x[:90] + rng.normal(size=(90, 16)) * 0.2])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    edges, found, between = vector_join.block_edges(16, 4), [], []
+    for block in range(4):
+        order = np.argsort(x[:, edges[block]])
+        rows, odd = np.arange(len(x)), order % 2 == 1
+        for a, b in vector_join.find_links(x[order], rows, rows, block, edges, 0.95):
+            found += [tuple(sorted(p)) for p in zip(order[a].tolist(), order[b].tolist())]
+        for a, b in vector_join.find_links(x[order], rows[odd], rows[~odd], block, edges, 0.95):
+            between += zip(order[a].tolist(), order[b].tolist())
+    close = x @ x.T >= 0.95
+    assert sorted(found) == [(a, b) for a, b in np.argwhere(close).tolist() if a < b]
+    assert sorted(between) == [(a, b) for a, b in np.argwhere(close).tolist() if a % 2 and not b % 2]
+
+
+def test_odd_vectors_have_no_links(spark):
+    inf = float("inf")
+    odd = [[1.0, None], [None, None], [1.0, inf], [-inf, 1.0], [float("nan"), 1.0], [0.0, -0.0], [], None]
+    rows = [(i, v) for i, v in enumerate(odd)] + [(None, [1.0, 0.0]), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [-1.0, 0.0])]
+    found = vector_join.similar_vectors(spark.createDataFrame(rows, "vec_id long, vector array<double>")).collect()
+    assert sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in found), key=str) == sorted(
+        [(i, 0, i, True) for i in [*range(len(odd)), 21]] + [(None, 0, None, None)] + [(20, 1, 20, True)] * 2, key=str)
+
+
 def test_passages_are_found_and_cut(spark):
     rng = random.Random(8)
     passage = prose(rng, 60, 9000)
