streaming_hourly_cell_counts: one shuffle by card id for each batch

Symptom: Counting cards per cell and hour shuffled 161 MB for 0.08 GB of input.
Evidence: The stream joined cards to their cells and shuffled them by id, then each batch was shuffled by id again to choose the latest versions. The moves between buckets joined the batch to the stored rows twice, once for the buckets that cards enter and once for those they leave, and did so even when nothing was stored yet.
Fix: Each batch is joined to the cells just before the merge, so the join and the choice of the latest version share one shuffle. Both moves of a card now come from one join, which is left out while the table is empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 466 -> 393 s, shuffle 1.58 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1336 -> 1161 s, shuffle 9.24 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 441 -> 436 s, shuffle 1.58 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -85,14 +85,16 @@ class StateTable:
         before = self._committed()
         if self.buckets:
             latest = materialize(latest)
-            self._moves_of(latest).write.parquet(join_path(self.path, folder, "moves"))
+            self._moves_of(latest, stored=bool(before)).write.parquet(join_path(self.path, folder, "moves"))
         latest.write.parquet(join_path(self.path, folder, "rows"))
         self._commit(folder, self._newest_log)
         if self.compact_every and sum(f.startswith("deltas") for f in before) + 1 >= self.compact_every:
             self.compact()
 
-    def _moves_of(self, latest: DataFrame) -> DataFrame:
-        """Signed bucket moves of a reduced batch against the committed table."""
+    def _moves_of(self, latest: DataFrame, stored: bool = True) -> DataFrame:
+        """Signed bucket moves of a reduced batch against the committed table, which is empty unless ``stored``."""
+        if not stored:
+            return self._summed(latest.select(*self.buckets, F.lit(1).alias("delta")))
         k, v = self.key, self.version
         before = self.current(only=latest.select(k)).select(
             F.col(k).alias("_pk"), F.col(v).alias("_pv"), *[F.col(b).alias(f"_old_{b}") for b in self.buckets])
@@ -100,12 +102,15 @@ class StateTable:
         # Newer than the stored version, a missing version counting as earliest.
         newer = j.where(F.col("_pk").isNull()
                         | (F.col(v).isNotNull() & (F.col("_pv").isNull() | (F.col(v) > F.col("_pv")))))
-        plus = newer.select(*[F.col(b) for b in self.buckets], F.lit(1).alias("delta"))
-        minus = newer.where(F.col("_pk").isNotNull()).select(
-            *[F.col(f"_old_{b}").alias(b) for b in self.buckets], F.lit(-1).alias("delta"))
+        # Both moves of a key come from one row, so the join runs once.  A new key has no old buckets to leave.
+        enter = F.struct(*self.buckets, F.lit(1).alias("delta"))
+        leave = F.struct(*[F.col(f"_old_{b}").alias(b) for b in self.buckets], F.lit(-1).alias("delta"))
+        return self._summed(newer.select(F.inline(F.array(enter, leave))))
+
+    def _summed(self, moves: DataFrame) -> DataFrame:
+        """Moves summed per bucket, without those that a null leaves without a bucket."""
         placed = reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in self.buckets])
-        moves = plus.unionByName(minus).where(placed)
-        return moves.groupBy(*self.buckets).agg(F.sum("delta").cast("bigint").alias("delta")).where(
+        return moves.where(placed).groupBy(*self.buckets).agg(F.sum("delta").cast("bigint").alias("delta")).where(
             F.col("delta") != 0)
 
     def moves(self) -> DataFrame:

@@ -57,11 +57,11 @@ def streaming_hourly_cell_counts(spark: SparkSession, folder: str, root: str | N
     root = root or new_run_dir(spark, "streaming_hourly_cell_counts")
     # Every micro-batch joins these, so they are placed once.
     placed = materialize(rect_join(inputs.located_points(spark, folder), inputs.cells(spark, folder),
-                                   "latitude", "longitude", boundary=False).select(F.col("id").alias("_pid"), "cell_id"))
+                                   "latitude", "longitude", boundary=False).select(
+        "id", F.col("cell_id").cast("bigint").alias("cell")))
     changes = stream_table(spark, folder, inputs.CARDS)
-    located = changes.join(placed, changes["id"] == placed["_pid"])
-    table = count_stream(located, {"cell": F.col("cell_id"), "hour": hour_number("datetime")}, root,
-                         join_path(root, "checkpoint"), create=fresh)
+    table = count_stream(changes, {"hour": hour_number("datetime")}, root, join_path(root, "checkpoint"),
+                         create=fresh, places=placed)
     return counts_from_moves(table).select(F.col("b_cell").alias("cell_id"),
                          F.timestamp_micros(F.col("b_hour") * F.lit(MICROS_PER_HOUR)).alias("hour"), "n_cards")
 

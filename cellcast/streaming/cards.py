@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellcast.functions.geometry import is_finite
 from cellcast.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, LOCAL_OFFSET_HOURS
@@ -53,7 +54,7 @@ def upsert_stream(changes: DataFrame, table: StateTable, checkpoint: str, once:
 
 
 def count_stream(changes: DataFrame, buckets: dict[str, object], root: str, checkpoint: str, once: bool = True,
-                 create: bool = False):
+                 create: bool = False, places: DataFrame | None = None):
     """Keep counts of current cards per bucket as the change log streams in.
 
     ``buckets`` maps bucket names to bigint Column expressions over the change
@@ -61,14 +62,23 @@ def count_stream(changes: DataFrame, buckets: dict[str, object], root: str, chec
     Each micro-batch is merged into a ``StateTable`` keyed by id whose rows
     hold the version and the buckets; the merge records the -1/+1 moves of
     the cards the batch changes, in the same commit.
+
+    ``places`` has further bigint buckets for an ``id``; cards without a row
+    there are skipped.  Every batch is joined to it just before the merge, as
+    the join and the choice of the latest version then share one shuffle by id.
     """
     ver = F.coalesce(F.unix_micros("modifieddatetime"), F.lit(EARLIEST))
     prepared = changes.select("id", ver.alias("ver"), *[c.cast("bigint").alias(f"b_{n}") for n, c in buckets.items()])
+    names, schema = [f"b_{n}" for n in buckets], prepared.schema
+    if places is not None:
+        further = [c for c in places.columns if c != "id"]
+        places = places.select("id", *[F.col(c).alias(f"b_{c}") for c in further])
+        names, schema = [f"b_{c}" for c in further] + names, StructType([*schema, *places.drop("id").schema])
     table = StateTable(changes.sparkSession, join_path(root, "state"), key="id", version="ver",
-                       schema=prepared.schema, buckets=[f"b_{n}" for n in buckets], create=create)
+                       schema=schema, buckets=names, create=create)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch)
+        table.merge(batch if places is None else batch.join(places, "id"))
 
     _run(prepared.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), once)
     return table

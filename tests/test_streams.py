@@ -87,6 +87,35 @@ def test_streaming_daily_counts_resume_with_late_files(spark, folders, scratch_d
     assert rows(got) == rows(want)
 
 
+def test_counts_by_place_resume_with_late_files(spark, folders, scratch_dir):
+    folder = folders["odd"]
+    cards = inputs.cards(spark, folder)
+    # Some cards have no place, some one without a bucket; a place without an id belongs to no card.
+    places = cards.select("id").distinct().where("id % 5 != 0").select(
+        "id", F.when(F.col("id") % 7 != 0, F.col("id") % 3).cast("bigint").alias("cell")).unionByName(
+        spark.createDataFrame([(None, 1)], "id bigint, cell bigint"))
+    landing = os.path.join(scratch_dir, "landing")
+    root, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
+    for piece in cards.randomSplit([1.0] * 3, seed=6):
+        piece.withColumn("id", F.when(F.col("id") % 11 != 0, F.col("id"))).repartition(2).write.mode("append").parquet(landing)
+        table = count_stream(_stream(spark, landing, "call_cards"), {"day": local_day_number("datetime")}, root, ckpt,
+                             places=places)
+    wanted = current_cards(cards.where("id % 11 != 0")).join(places.where("cell is not null"), "id").groupBy(
+        "cell", local_day_number("datetime").alias("day")).count()
+    assert rows(counts_from_moves(table)) == rows(wanted)
+
+
+def test_a_batch_joins_the_stored_rows_once(spark, folders, scratch_dir, capsys):
+    cards = inputs.cards(spark, folders["odd"]).select(
+        "id", F.unix_micros("modifieddatetime").alias("ver"), local_day_number("datetime").alias("day"))
+    table = StateTable(spark, os.path.join(scratch_dir, "state"), version="ver", schema=cards.schema, buckets=["day"])
+    table.merge(cards)
+    capsys.readouterr()
+    table._moves_of(cards.dropDuplicates(["id"])).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "LeftSemi" not in line]
+    assert len(joins) == 1
+
+
 def test_streaming_jobs_match_batch(spark, folders):
     folder = folders["sf0.001"]
     cur = current_cards(inputs.cards(spark, folder))
