@@ -197,3 +197,20 @@ def test_row_ids_and_casts(spark):
     ids = [r["row_id"] for r in with_row_id(df, ["s"]).orderBy("s").collect()]
     assert ids == [0, 1, 2]
     assert len({r["row_id"] for r in with_row_id(df).collect()}) == 3
+
+
+def test_polygon_join_shuffles_locations_once(spark, capsys):
+    square = [[[(0.0, 0.0), (0.0, 4.0), (4.0, 4.0), (4.0, 0.0), (0.0, 0.0)]]]
+    layer = spark.createDataFrame([(1, square)], "shape long, parts array<array<array<struct<x:double,y:double>>>>")
+    points = spark.createDataFrame([(1, 1.0, 1.0), (2, 4.0, 2.0), (3, 5.0, 5.0), (4, None, 1.0), (5, 1.0, float("nan")),
+                                    (None, 1.0, 1.0), (1, 1.0, 1.0)], "id long, x double, y double")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = polygon_join(points, layer, "shape", boundary=True)
+        capsys.readouterr()
+        found.explain()
+        plan = capsys.readouterr().out
+        assert sorted((r.id or 0, r.shape) for r in found.collect()) == [(0, 1), (1, 1), (1, 1), (2, 1)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum("ReusedExchange" in line and "_px" in line for line in plan.splitlines()) == 1
